@@ -6,11 +6,13 @@ summary), and the facts are then filtered with an equi semi-join on the cell
 key, which Spark plans as a hash join.
 
 Pairwise edge tests are equi-joins on a spatial bucket instead of cross
-products: edges of one shape are spread over horizontal bands of its bounding
-box for the validity self-join, and shapes are spread over square tiles of a
-fixed size for the cell/region candidate join. A pair of edges (or shapes)
-that can meet always shares a bucket, and each pair is evaluated in exactly
-one of the buckets they share, so the results are exact with no duplicates.
+products: for the validity self-join, edges of one shape are spread over the
+tiles their segments pass through (tiles about the size of a typical edge);
+for point-in-polygon tests, edges are spread over horizontal bands, since a
+ray cast along +x needs every edge straddling the point's y; and shapes are
+spread over square tiles of a fixed size for the cell/region candidate join.
+Two edges (or shapes) that can meet always share a bucket, so the results
+are exact.
 
 Validity follows the OGC Simple Features polygon rules: closed rings of at
 least four distinct consecutive points, finite coordinates, no self-crossing
@@ -33,8 +35,8 @@ from pyspark.sql import functions as F
 from catchlens.functions.geometry import Segments, on_segment, orient, ray_crosses
 from catchlens.functions.wkt import parse_wkt, region_wkt
 
-# Edges per band in the validity self-join: a band holds about this many edges
-# of one shape, so a ring of n edges costs O(n * EDGES_PER_BAND) edge pairs.
+# Edges per band of the point-in-polygon join: a shape of n edges gets
+# n / EDGES_PER_BAND horizontal bands.
 EDGES_PER_BAND = 8
 
 # Tile size, in degrees, of the cell/region candidate join.
@@ -122,7 +124,7 @@ def vertices(ring_rows: DataFrame, first_only: bool = False) -> DataFrame:
 
 
 def _band_frame(edge_rows: DataFrame) -> DataFrame:
-    """Per shape: y extent and band height for the banded self-join."""
+    """Per shape: y extent and band height for the banded point-in-polygon join."""
     return edge_rows.groupBy("gid").agg(
         F.least(F.min("y1"), F.min("y2")).alias("band_y0"),
         F.greatest(F.max("y1"), F.max("y2")).alias("band_y1"),
@@ -157,15 +159,94 @@ def _prefixed(df: DataFrame, prefix: str, keep: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(c if c in keep else f"{prefix}{c}") for c in df.columns])
 
 
-def _edge_pair_problems(edge_rows: DataFrame, bands: DataFrame) -> DataFrame:
-    """Shapes with a forbidden edge contact, or two rings touching at two points."""
-    be = banded_edges(edge_rows, bands)
-    a = _prefixed(be, "a_", ("gid", "band"))
-    b = _prefixed(be, "b_", ("gid", "band"))
+def _work_partitions(df: DataFrame) -> int:
+    """Partitions for a compute-heavy geometry join: at least one per core.
+
+    Geometry inputs are small in bytes but costly per row, so the join is
+    spread explicitly instead of letting adaptive execution coalesce it into a
+    single task.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism * 2)
+
+
+def _tile_frame(edge_rows: DataFrame) -> DataFrame:
+    """Per shape: origin and tile size for the tiled edge self-join.
+
+    Tiles are about as large as a typical edge (the median extent), and never
+    smaller than the shape's extent over the square root of its edge count.
+    """
+    dx = F.abs(F.col("x2") - F.col("x1"))
+    dy = F.abs(F.col("y2") - F.col("y1"))
+    stats = edge_rows.groupBy("gid").agg(
+        F.least(F.min("x1"), F.min("x2")).alias("tile_x0"),
+        F.least(F.min("y1"), F.min("y2")).alias("tile_y0"),
+        F.greatest(F.max("x1"), F.max("x2")).alias("max_x"),
+        F.greatest(F.max("y1"), F.max("y2")).alias("max_y"),
+        F.percentile_approx(dx, 0.5).alias("med_dx"),
+        F.percentile_approx(dy, 0.5).alias("med_dy"),
+        F.count(F.lit(1)).alias("n_edges"),
+    )
+    root = F.sqrt(F.col("n_edges").cast("double"))
+    width = F.col("max_x") - F.col("tile_x0")
+    height = F.col("max_y") - F.col("tile_y0")
+    tw = F.greatest(F.col("med_dx"), width / root)
+    th = F.greatest(F.col("med_dy"), height / root)
+    return stats.select(
+        "gid",
+        "tile_x0",
+        "tile_y0",
+        F.when(tw > 0, tw).otherwise(F.lit(1.0)).alias("tile_w"),
+        F.when(th > 0, th).otherwise(F.lit(1.0)).alias("tile_h"),
+    )
+
+
+def tiled_edges(edge_rows: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Edges repeated once per tile their segment passes through (``tx, ty``).
+
+    Each tile column the segment spans is explored for the y range of the
+    segment inside that column, widened by a hair so that a contact exactly
+    on a tile border is seen from both sides.
+    """
+    e = edge_rows.join(tiles, "gid")
+
+    def col_of(x: Column) -> Column:
+        return F.floor((x - F.col("tile_x0")) / F.col("tile_w")).cast("int")
+
+    def row_of(y: Column) -> Column:
+        return F.floor((y - F.col("tile_y0")) / F.col("tile_h")).cast("int")
+
+    lo_x = F.least("x1", "x2")
+    hi_x = F.greatest("x1", "x2")
+    with_cols = e.select("*", F.explode(F.sequence(col_of(lo_x), col_of(hi_x))).alias("tx"))
+    cx0 = F.greatest(lo_x, F.col("tile_x0") + F.col("tx") * F.col("tile_w"))
+    cx1 = F.least(hi_x, F.col("tile_x0") + (F.col("tx") + 1) * F.col("tile_w"))
+    slope = F.try_divide(F.col("y2") - F.col("y1"), F.col("x2") - F.col("x1"))
+    ya = F.when(slope.isNull(), F.col("y1")).otherwise(F.col("y1") + slope * (cx0 - F.col("x1")))
+    yb = F.when(slope.isNull(), F.col("y2")).otherwise(F.col("y1") + slope * (cx1 - F.col("x1")))
+    pad = F.col("tile_h") * 1e-9
+    ylo = F.greatest(F.least(ya, yb) - pad, F.least("y1", "y2"))
+    yhi = F.least(F.greatest(ya, yb) + pad, F.greatest("y1", "y2"))
+    return with_cols.select(
+        "*", F.explode(F.sequence(row_of(ylo), F.greatest(row_of(ylo), row_of(yhi)))).alias("ty")
+    ).drop("tile_x0", "tile_y0", "tile_w", "tile_h")
+
+
+def _edge_pair_problems(edge_rows: DataFrame) -> DataFrame:
+    """Shapes with a forbidden edge contact, or two rings touching at two points.
+
+    Edge pairs are found through an equi-join on (shape, tile); a pair seen in
+    several shared tiles gives the same verdict each time, and every result
+    below is a distinct set, so repeats cost only work.
+    """
+    te = tiled_edges(edge_rows, _tile_frame(edge_rows))
+    te = te.repartition(_work_partitions(te), "gid", "tx", "ty")
+    a = _prefixed(te, "a_", ("gid", "tx", "ty"))
+    b = _prefixed(te, "b_", ("gid", "tx", "ty"))
     ordered = F.struct("a_part", "a_ring", "a_seq") < F.struct("b_part", "b_ring", "b_seq")
-    pairs = a.join(b, ["gid", "band"]).where(
+    pairs = a.join(b, ["gid", "tx", "ty"]).where(
         ordered
-        & (F.col("band") == F.greatest("a_b_lo", "b_b_lo"))
         & (F.greatest(F.least("a_x1", "a_x2"), F.least("b_x1", "b_x2")) <= F.least(F.greatest("a_x1", "a_x2"), F.greatest("b_x1", "b_x2")))
         & (F.greatest(F.least("a_y1", "a_y2"), F.least("b_y1", "b_y2")) <= F.least(F.greatest("a_y1", "a_y2"), F.greatest("b_y1", "b_y2")))
     )
@@ -257,29 +338,48 @@ def _containment_problems(ring_rows: DataFrame, edge_rows: DataFrame, bands: Dat
     return hole_outside.unionByName(nested).unionByName(other_parts)
 
 
-def validity(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
-    """``id_col, is_valid`` for every row of a table of WKT polygons."""
-    shaped = df.select(F.col(id_col).alias("gid"), parse_wkt(F.col(wkt_col)).alias("shape"))
-    shaped = shaped.withColumn("structural", structurally_valid(F.col("shape")))
-    candidates = shaped.where("structural").select("gid", "shape")
+def shape_table(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
+    """``gid, shape, structural`` for a table of WKT polygons, parsed once.
+
+    Parsing runs interpreted array lambdas, and every later geometry step
+    reads the shapes several times, so the parsed table (dimension-sized) is
+    written to the session's reliable checkpoint folder and read back from
+    there instead of being parsed again in each branch.
+    """
+    from catchlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    spread = df.repartition(_work_partitions(df))
+    shaped = spread.select(F.col(id_col).alias("gid"), parse_wkt(F.col(wkt_col)).alias("shape"))
+    shaped = shaped.withColumn("structural", structurally_valid(F.col("shape"))).persist()
+    try:
+        return shaped.checkpoint(eager=True)
+    finally:
+        shaped.unpersist()
+
+
+def validity_of(shapes: DataFrame) -> DataFrame:
+    """``gid, is_valid`` for a shape table made by :func:`shape_table`."""
+    candidates = shapes.where("structural").select("gid", "shape")
     ring_rows = rings(candidates)
     edge_rows = edges(ring_rows)
     bands = _band_frame(edge_rows)
     problems = (
-        _edge_pair_problems(edge_rows, bands)
+        _edge_pair_problems(edge_rows)
         .unionByName(_containment_problems(ring_rows, edge_rows, bands))
         .distinct()
         .withColumn("problem", F.lit(True))
     )
-    return (
-        shaped.join(problems, "gid", "left")
-        .select(
-            F.col("gid").alias(id_col),
-            (F.col("structural") & F.col("problem").isNull()).alias("is_valid"),
-        )
+    return shapes.join(problems, "gid", "left").select(
+        "gid", (F.col("structural") & F.col("problem").isNull()).alias("is_valid")
     )
 
 
+def validity(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
+    """``id_col, is_valid`` for every row of a table of WKT polygons."""
+    return validity_of(shape_table(df, id_col, wkt_col)).withColumnRenamed("gid", id_col)
+
+
 # ---------------------------------------------------------------- intersection
 
 
@@ -407,12 +507,10 @@ def region_shapes(spark: SparkSession, regions: Sequence[str]) -> DataFrame:
 def cells_meeting_regions(cells: DataFrame, id_col: str, wkt_col: str, regions: Sequence[str]) -> DataFrame:
     """``id_col, region_id`` for each valid cell meeting each region."""
     spark = cells.sparkSession
-    valid = validity(cells, id_col, wkt_col).where("is_valid").select(id_col)
-    shaped = (
-        cells.join(valid, id_col, "left_semi")
-        .select(F.col(id_col).alias("gid"), parse_wkt(F.col(wkt_col)).alias("shape"))
-    )
-    hits = meeting_pairs(shaped, region_shapes(spark, regions))
+    shapes = shape_table(cells, id_col, wkt_col)
+    valid = validity_of(shapes).where("is_valid").select("gid")
+    left = shapes.join(valid, "gid", "left_semi").select("gid", "shape")
+    hits = meeting_pairs(left, region_shapes(spark, regions))
     return hits.select(F.col("gid").alias(id_col), F.col("rid").alias("region_id"))
 
 
