@@ -48,17 +48,38 @@ def species_pairs(records: DataFrame) -> DataFrame:
     )
 
 
-def cell_record_counts(records: DataFrame) -> DataFrame:
-    """Records per cell WKT; a NULL polygon forms its own group."""
-    return records.groupBy("polygon").agg(F.count(F.lit(1)).alias("freq"))
+def cell_record_counts(records: DataFrame, geoms: DataFrame | None = None) -> DataFrame:
+    """Records per cell WKT; a NULL polygon forms its own group.
+
+    With ``geoms`` (``id_area, geom``, one row per area) the records are
+    counted per numeric area key first and the cell text is attached to the
+    small result, so the shuffle never carries geometry text; areas sharing
+    one text are then merged.
+    """
+    if geoms is None:
+        return records.groupBy("polygon").agg(F.count(F.lit(1)).alias("freq"))
+    by_area = records.groupBy("id_area").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        by_area.join(geoms.select("id_area", F.col("geom").alias("polygon")), "id_area")
+        .groupBy("polygon")
+        .agg(F.sum("n").cast("long").alias("freq"))
+    )
 
 
-def cell_catch_by_year(records: DataFrame) -> DataFrame:
-    """Catch per (year, cell), NULL cells dropped."""
+def cell_catch_by_year(records: DataFrame, geoms: DataFrame | None = None) -> DataFrame:
+    """Catch per (year, cell), NULL cells dropped; ``geoms`` as in :func:`cell_record_counts`."""
+    if geoms is None:
+        return (
+            records.where(F.col("polygon").isNotNull())
+            .groupBy("year", "polygon")
+            .agg(F.sum("catch_weight").alias("catch_weight"))
+        )
+    by_area = records.groupBy("year", "id_area").agg(F.sum("catch_weight").alias("w"))
+    cells = geoms.where(F.col("geom").isNotNull()).select("id_area", F.col("geom").alias("polygon"))
     return (
-        records.where(F.col("polygon").isNotNull())
+        by_area.join(cells, "id_area")
         .groupBy("year", "polygon")
-        .agg(F.sum("catch_weight").alias("catch_weight"))
+        .agg(F.sum("w").alias("catch_weight"))
     )
 
 

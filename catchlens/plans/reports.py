@@ -35,21 +35,32 @@ def catch_records_with_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.catch_records(_wh(spark, source_dir), gear_key=GEAR_ATLAS, with_cells=True)
 
 
-def filtered_records(
-    spark: SparkSession,
-    source_dir: str,
+def _kept_records(
+    wh: Warehouse,
     start: int = DEFAULT_START,
     end: int = DEFAULT_END,
     species_codes: Sequence[str] | None = None,
     regions: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Catch records with cells kept by the report filters (and regions, when given)."""
+    """Filtered records still carrying ``id_area`` for id-keyed cell work."""
     from catchlens.operators.spatial import keep_facts_in_regions
 
-    wh = _wh(spark, source_dir)
     kept = records.filtered_records(wh, start, end, species_codes)
     if regions:
         kept = keep_facts_in_regions(kept, wh.dim("areas_with_geom"), regions)
+    return kept
+
+
+def filtered_records(
+    spark: SparkSession,
+    source_dir: str,
+    start: int = DEFAULT_START,
+    end: int = DEFAULT_END,
+    species_codes: Sequence[str] | None = None,
+    regions: Sequence[str] | None = None,
+) -> DataFrame:
+    """Catch records with cells kept by the report filters (and regions, when given)."""
+    kept = _kept_records(_wh(spark, source_dir), start, end, species_codes, regions)
     return kept.select(*records.record_columns(with_cells=True))
 
 
@@ -136,8 +147,9 @@ def cell_record_counts(
     regions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Located records per map cell."""
-    kept = filtered_records(spark, source_dir, start, end, species_codes, regions)
-    return aggregates.cell_record_counts(kept)
+    wh = _wh(spark, source_dir)
+    kept = _kept_records(wh, start, end, species_codes, regions)
+    return aggregates.cell_record_counts(kept, wh.dim("areas_with_geom"))
 
 
 def cell_catch_by_year(
@@ -149,8 +161,10 @@ def cell_catch_by_year(
     regions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Located catch per year and cell, largest first within a year."""
-    kept = filtered_records(spark, source_dir, start, end, species_codes, regions)
-    return aggregates.cell_catch_by_year(kept).orderBy("year", F.desc("catch_weight"), "polygon")
+    wh = _wh(spark, source_dir)
+    kept = _kept_records(wh, start, end, species_codes, regions)
+    cells = aggregates.cell_catch_by_year(kept, wh.dim("areas_with_geom"))
+    return cells.orderBy("year", F.desc("catch_weight"), "polygon")
 
 
 def top_species_per_year(spark: SparkSession, source_dir: str, n: int = 11) -> DataFrame:
