@@ -16,6 +16,14 @@ def tonnes_label(name: Column, tonnes: Column) -> Column:
     return F.concat(name, F.lit(":"), tonnes.cast("long").cast("string"))
 
 
+# Decimal places a summed weight is rounded to before truncation. Weights are
+# declared to the kilogram (three decimals), so anything past the sixth is
+# floating-point noise from the order of summation, which would otherwise
+# turn an exact 1418 into 1417 on one cluster and 1418 on another.
+TONNES_ROUNDING_PLACES = 6
+
+
 def truncated_tonnes(weight: Column) -> Column:
-    """A weight truncated toward zero to whole tonnes."""
-    return F.when(weight >= 0, F.floor(weight)).otherwise(F.ceil(weight)).cast("long")
+    """A weight truncated toward zero to whole tonnes (after removing summation noise)."""
+    w = F.bround(weight, TONNES_ROUNDING_PLACES)
+    return F.when(w >= 0, F.floor(w)).otherwise(F.ceil(w)).cast("long")
