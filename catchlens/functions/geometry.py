@@ -7,7 +7,7 @@ compared with zero, never with a tolerance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,33 +30,54 @@ def within_box(ax: Column, ay: Column, bx: Column, by: Column, px: Column, py: C
     )
 
 
+def with_orientations(df: DataFrame, a: str = "a_", b: str = "b_") -> DataFrame:
+    """Add the orientation signs ``o1..o4`` of segments ``a`` (``{a}x1..{a}y2``) and ``b``.
+
+    The signs are materialised as columns so that the predicates built on
+    them stay small expressions over column references, which keeps the
+    generated code compact.
+    """
+    p1x, p1y, p2x, p2y = (F.col(f"{a}{c}") for c in ("x1", "y1", "x2", "y2"))
+    q1x, q1y, q2x, q2y = (F.col(f"{b}{c}") for c in ("x1", "y1", "x2", "y2"))
+    return df.select(
+        "*",
+        sign(orient(p1x, p1y, p2x, p2y, q1x, q1y)).alias("o1"),
+        sign(orient(p1x, p1y, p2x, p2y, q2x, q2y)).alias("o2"),
+        sign(orient(q1x, q1y, q2x, q2y, p1x, p1y)).alias("o3"),
+        sign(orient(q1x, q1y, q2x, q2y, p2x, p2y)).alias("o4"),
+    )
+
+
 class Segments:
-    """Predicates between segment p = (p1, p2) and segment q = (q1, q2)."""
+    """Predicates between segment p (columns ``{a}x1..{a}y2``) and q (``{b}x1..``).
 
-    def __init__(self, p1x, p1y, p2x, p2y, q1x, q1y, q2x, q2y):
-        self.p = (p1x, p1y, p2x, p2y)
-        self.q = (q1x, q1y, q2x, q2y)
-        self.o1 = sign(orient(p1x, p1y, p2x, p2y, q1x, q1y))
-        self.o2 = sign(orient(p1x, p1y, p2x, p2y, q2x, q2y))
-        self.o3 = sign(orient(q1x, q1y, q2x, q2y, p1x, p1y))
-        self.o4 = sign(orient(q1x, q1y, q2x, q2y, p2x, p2y))
+    Expects the orientation columns added by :func:`with_orientations`.
+    """
+
+    def __init__(self, a: str = "a_", b: str = "b_"):
+        self.p = tuple(F.col(f"{a}{c}") for c in ("x1", "y1", "x2", "y2"))
+        self.q = tuple(F.col(f"{b}{c}") for c in ("x1", "y1", "x2", "y2"))
+        self.o1, self.o2, self.o3, self.o4 = (F.col(c) for c in ("o1", "o2", "o3", "o4"))
 
     def proper_cross(self) -> Column:
         """The segments cross at a single point interior to both."""
         return (self.o1 * self.o2 < 0) & (self.o3 * self.o4 < 0)
 
-    def touch(self) -> Column:
-        """The closed segments share at least one point."""
+    def _ends_on(self) -> tuple[Column, Column, Column, Column]:
         p1x, p1y, p2x, p2y = self.p
         q1x, q1y, q2x, q2y = self.q
         return (
-            self.proper_cross()
-            | ((self.o1 == 0) & within_box(p1x, p1y, p2x, p2y, q1x, q1y))
-            | ((self.o2 == 0) & within_box(p1x, p1y, p2x, p2y, q2x, q2y))
-            | ((self.o3 == 0) & within_box(q1x, q1y, q2x, q2y, p1x, p1y))
-            | ((self.o4 == 0) & within_box(q1x, q1y, q2x, q2y, p2x, p2y))
+            (self.o1 == 0) & within_box(p1x, p1y, p2x, p2y, q1x, q1y),
+            (self.o2 == 0) & within_box(p1x, p1y, p2x, p2y, q2x, q2y),
+            (self.o3 == 0) & within_box(q1x, q1y, q2x, q2y, p1x, p1y),
+            (self.o4 == 0) & within_box(q1x, q1y, q2x, q2y, p2x, p2y),
         )
 
+    def touch(self) -> Column:
+        """The closed segments share at least one point."""
+        q1_on_p, q2_on_p, p1_on_q, p2_on_q = self._ends_on()
+        return self.proper_cross() | q1_on_p | q2_on_p | p1_on_q | p2_on_q
+
     def collinear_overlap(self) -> Column:
         """The segments lie on one line and share a piece of positive length."""
         p1x, p1y, p2x, p2y = self.p
@@ -70,17 +91,15 @@ class Segments:
         return (self.o1 == 0) & (self.o2 == 0) & (F.least(pb, qb) > F.greatest(pa, qa))
 
     def contact_point(self) -> Column:
-        """A point the touching segments share (an endpoint when they touch at one)."""
+        """A shared point of segments that touch without crossing: an end point on the other."""
         p1x, p1y, p2x, p2y = self.p
-        q1x, q1y, q2x, q2y = self.q
-        denom = (p2x - p1x) * (q2y - q1y) - (p2y - p1y) * (q2x - q1x)
-        t = F.try_divide((q1x - p1x) * (q2y - q1y) - (q1y - p1y) * (q2x - q1x), denom)
-        crossing = F.struct((p1x + t * (p2x - p1x)).alias("x"), (p1y + t * (p2y - p1y)).alias("y"))
+        q1x, q1y, _, _ = self.q
+        q2x, q2y = self.q[2], self.q[3]
+        q1_on_p, q2_on_p, p1_on_q, _ = self._ends_on()
         return (
-            F.when(self.proper_cross(), crossing)
-            .when((self.o1 == 0) & within_box(p1x, p1y, p2x, p2y, q1x, q1y), F.struct(q1x.alias("x"), q1y.alias("y")))
-            .when((self.o2 == 0) & within_box(p1x, p1y, p2x, p2y, q2x, q2y), F.struct(q2x.alias("x"), q2y.alias("y")))
-            .when((self.o3 == 0) & within_box(q1x, q1y, q2x, q2y, p1x, p1y), F.struct(p1x.alias("x"), p1y.alias("y")))
+            F.when(q1_on_p, F.struct(q1x.alias("x"), q1y.alias("y")))
+            .when(q2_on_p, F.struct(q2x.alias("x"), q2y.alias("y")))
+            .when(p1_on_q, F.struct(p1x.alias("x"), p1y.alias("y")))
             .otherwise(F.struct(p2x.alias("x"), p2y.alias("y")))
         )
 

@@ -32,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchlens.functions.geometry import Segments, on_segment, orient, ray_crosses
+from catchlens.functions.geometry import Segments, on_segment, orient, ray_crosses, with_orientations
 from catchlens.functions.wkt import parse_wkt, region_wkt
 
 # Edges per band of the point-in-polygon join: a shape of n edges gets
@@ -250,7 +250,8 @@ def _edge_pair_problems(edge_rows: DataFrame) -> DataFrame:
         & (F.greatest(F.least("a_x1", "a_x2"), F.least("b_x1", "b_x2")) <= F.least(F.greatest("a_x1", "a_x2"), F.greatest("b_x1", "b_x2")))
         & (F.greatest(F.least("a_y1", "a_y2"), F.least("b_y1", "b_y2")) <= F.least(F.greatest("a_y1", "a_y2"), F.greatest("b_y1", "b_y2")))
     )
-    s = Segments(*(F.col(c) for c in ("a_x1", "a_y1", "a_x2", "a_y2", "b_x1", "b_y1", "b_x2", "b_y2")))
+    pairs = with_orientations(pairs)
+    s = Segments()
     same_part = F.col("a_part") == F.col("b_part")
     same_ring = same_part & (F.col("a_ring") == F.col("b_ring"))
     follows = F.col("b_seq") == F.col("a_seq") + 1
@@ -460,17 +461,15 @@ def meeting_pairs(left: DataFrame, right: DataFrame, tile: float = TILE_DEGREES)
     re_ = edges(rr)
     a = le.select("gid", *[F.col(c).alias(f"a_{c}") for c in ("x1", "y1", "x2", "y2")])
     b = re_.select(F.col("gid").alias("rid"), *[F.col(c).alias(f"b_{c}") for c in ("x1", "y1", "x2", "y2")])
-    s = Segments(*(F.col(c) for c in ("a_x1", "a_y1", "a_x2", "a_y2", "b_x1", "b_y1", "b_x2", "b_y2")))
-    touching = (
+    boxed = (
         a.join(pairs, "gid")
         .join(b, "rid")
         .where(
             (F.greatest(F.least("a_x1", "a_x2"), F.least("b_x1", "b_x2")) <= F.least(F.greatest("a_x1", "a_x2"), F.greatest("b_x1", "b_x2")))
             & (F.greatest(F.least("a_y1", "a_y2"), F.least("b_y1", "b_y2")) <= F.least(F.greatest("a_y1", "a_y2"), F.greatest("b_y1", "b_y2")))
-            & s.touch()
         )
-        .select("gid", "rid")
     )
+    touching = with_orientations(boxed).where(Segments().touch()).select("gid", "rid")
     left_in_right = _inside_or_on(vertices(lr, first_only=True), re_, pairs, "gid")
     right_in_left = _inside_or_on(vertices(rr, first_only=True), le, pairs, "rid")
     return touching.unionByName(left_in_right).unionByName(right_in_left).distinct()
