@@ -168,7 +168,7 @@ def _work_partitions(df: DataFrame) -> int:
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism * 2)
+    return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
 def _tile_frame(edge_rows: DataFrame) -> DataFrame:
@@ -362,8 +362,8 @@ def shape_table(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
 def validity_of(shapes: DataFrame) -> DataFrame:
     """``gid, is_valid`` for a shape table made by :func:`shape_table`."""
     candidates = shapes.where("structural").select("gid", "shape")
-    ring_rows = rings(candidates)
-    edge_rows = edges(ring_rows)
+    ring_rows = rings(candidates).checkpoint(eager=True)
+    edge_rows = edges(ring_rows).checkpoint(eager=True)
     bands = _band_frame(edge_rows)
     problems = (
         _edge_pair_problems(edge_rows)
@@ -510,7 +510,10 @@ def cells_meeting_regions(cells: DataFrame, id_col: str, wkt_col: str, regions:
     valid = validity_of(shapes).where("is_valid").select("gid")
     left = shapes.join(valid, "gid", "left_semi").select("gid", "shape")
     hits = meeting_pairs(left, region_shapes(spark, regions))
-    return hits.select(F.col("gid").alias(id_col), F.col("rid").alias("region_id"))
+    # The matches are dimension-sized; writing them to the checkpoint folder
+    # keeps the geometry plan out of every fact query that filters on them.
+    matched = hits.select(F.col("gid").alias(id_col), F.col("rid").alias("region_id"))
+    return matched.checkpoint(eager=True)
 
 
 def keep_rows_in_regions(rows: DataFrame, regions: Sequence[str], cell_col: str = "polygon") -> DataFrame:
