@@ -26,6 +26,8 @@ def grid_records(
     ``year`` bounds and the name list are plain column predicates, so they reach
     the Parquet scan (and prune year partitions of a partitioned lake table).
     """
+    if positive_only:
+        grid = grid.where(F.col("value") > 0.0)
     rows = grid.select(
         "year",
         "month",

@@ -141,8 +141,14 @@ def filtered_records(
     gear_key: str = GEAR_ATLAS,
     with_cells: bool = True,
 ) -> DataFrame:
-    """Catch records kept by the report filters: year range, tonnes units, positive weight."""
-    records = catch_records(wh, gear_key=gear_key, with_cells=with_cells, keep=("id_catchunit", "id_area"))
+    """Catch records kept by the report filters: year range, tonnes units, positive weight.
+
+    The unit and weight predicates are also stated on the raw fact columns so
+    that Parquet can skip row groups; NaN weights (which compare greater than
+    zero) are removed by the record-level predicate.
+    """
+    facts = wh.catches.where(F.col("id_catchunit").isin(list(TONNES_UNITS)) & (F.col("v_catch") > 0.0))
+    records = catch_records(wh, facts=facts, gear_key=gear_key, with_cells=with_cells, keep=("id_catchunit", "id_area"))
     kept = records.where(report_filter(start, end, species_codes))
     return kept.drop("id_catchunit")
 
