@@ -62,11 +62,12 @@ def _key_counts(wh: Warehouse, dim: str, key: str, alias: str) -> DataFrame:
 
 
 def _dimension_small(wh: Warehouse, dim: str) -> bool:
-    from catchlens.sources.schemas import DIMENSION_BROADCAST_MAX_ROWS
-    from catchlens.sources.tables import row_count, table_path
+    from catchlens.sources.schemas import DIMENSION_BROADCAST_MAX_BYTES, DIMENSION_BROADCAST_MAX_ROWS
+    from catchlens.sources.tables import measured_size, table_path
 
     df = read_table(wh.spark, wh.source_dir, dim)
-    return row_count(wh.spark, df, table_path(wh.source_dir, dim)) <= DIMENSION_BROADCAST_MAX_ROWS
+    n_rows, n_bytes = measured_size(wh.spark, df, table_path(wh.source_dir, dim))
+    return n_rows <= DIMENSION_BROADCAST_MAX_ROWS and n_bytes <= DIMENSION_BROADCAST_MAX_BYTES
 
 
 def _with_species_code(wh: Warehouse, facts: DataFrame) -> DataFrame:

@@ -55,11 +55,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
     On a cluster the folder comes from ``spark.checkpoint.dir`` and must be on
-    shared storage. Only when a session names none (a local run or a test) is
-    a fresh local folder created for it.
+    shared storage; a cluster session without it is an error. Only a local
+    session that names none (a local run or a test) gets a fresh local folder.
     """
     root = checkpoint_root(spark)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder on shared storage for checkpoints and job output"
+            )
         root = tempfile.mkdtemp(prefix="catchlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -17,8 +17,24 @@ from catchlens.sources import schemas
 from catchlens.sources.tables import Warehouse, clean_measure, read_table
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier table; return it read back."""
+# Files written per value of the partition column: rows of one year are spread
+# over this many tasks by a hash of the whole row, so a year never lands in a
+# single task and every task writes few files.
+FILES_PER_PARTITION = 4
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), files_per_partition: int = FILES_PER_PARTITION
+) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, replacing any earlier table; return it read back.
+
+    With ``partition_by``, rows are first clustered on the partition columns
+    plus a deterministic hash bucket (stable under task retries), so each
+    output folder gets about ``files_per_partition`` files.
+    """
+    if partition_by:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_partition)))
+        df = df.repartition(*[F.col(c) for c in partition_by], bucket)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -90,9 +90,11 @@ FACT_TABLES = ("catches", "total_catches", "grid_catches")
 DIMENSION_TABLES = tuple(name for name in TABLES if name not in FACT_TABLES)
 
 # Dimensions are broadcast to every task. They are fixed-size reference lists
-# (thousands of rows at most); this bound is checked before each broadcast and
-# a dimension above it falls back to a shuffled join.
+# (thousands of rows at most); their rows and bytes are measured once and
+# checked against these bounds before each broadcast, and a dimension above
+# either bound falls back to a shuffled join.
 DIMENSION_BROADCAST_MAX_ROWS = 2_000_000
+DIMENSION_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 # Catch records as the star join labels them.
 CATCH_RECORD_COLUMNS = (

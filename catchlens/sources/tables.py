@@ -2,7 +2,7 @@
 
 One Parquet file (or folder) per table under a source folder. Every read is
 checked against the declared schema; dimensions are broadcast only after their
-row count has been checked against a bound.
+rows and bytes have been measured and checked against a bound.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ class SchemaMismatchError(ValueError):
     """A source file's columns or types differ from the declared schema."""
 
 
-_count_cache: dict[tuple[str, str], int] = {}
+_count_cache: dict[tuple[str, str], tuple[int, int]] = {}
 _checked_paths: set[tuple[str, str]] = set()
 _lock = threading.Lock()
 
@@ -66,30 +66,49 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(source_dir, name), schemas.TABLES[name], name)
 
 
-def row_count(spark: SparkSession, df: DataFrame, key: str) -> int:
-    """Row count of a small input, cached per application and key."""
+def _value_bytes(field: T.StructField) -> F.Column:
+    """Bytes a value of the column takes in memory, roughly; text counts its UTF-8 length."""
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + F.lit(8)
+    return F.lit(8)
+
+
+def measured_size(spark: SparkSession, df: DataFrame, key: str) -> tuple[int, int]:
+    """``(rows, bytes)`` of a small input, measured once per application and key."""
     cache_key = (_app_key(spark), key)
     if cache_key not in _count_cache:
-        n = df.count()
+        per_row = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
+        row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(per_row).alias("b")).first()
         with _lock:
-            _count_cache[cache_key] = n
+            _count_cache[cache_key] = (int(row["n"]), int(row["b"] or 0))
     return _count_cache[cache_key]
 
 
-def checked_broadcast(df: DataFrame, n_rows: int, max_rows: int = schemas.DIMENSION_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its checked row count is within ``max_rows``.
+def row_count(spark: SparkSession, df: DataFrame, key: str) -> int:
+    """Row count of a small input, measured once per application and key."""
+    return measured_size(spark, df, key)[0]
+
+
+def checked_broadcast(
+    df: DataFrame,
+    n_rows: int,
+    n_bytes: int = 0,
+    max_rows: int = schemas.DIMENSION_BROADCAST_MAX_ROWS,
+    max_bytes: int = schemas.DIMENSION_BROADCAST_MAX_BYTES,
+) -> DataFrame:
+    """Broadcast ``df`` when its measured rows and bytes are within the bounds.
 
-    Above the bound the frame is returned as is, so the planner falls back to a
-    shuffled join instead of shipping an oversized table to every task.
+    Above either bound the frame is returned as is, so the planner falls back
+    to a shuffled join instead of shipping an oversized table to every task.
     """
-    return F.broadcast(df) if n_rows <= max_rows else df
+    return F.broadcast(df) if n_rows <= max_rows and n_bytes <= max_bytes else df
 
 
 def dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A dimension table, broadcast-hinted once its size bound is verified."""
     df = read_table(spark, source_dir, name)
-    n = row_count(spark, df, table_path(source_dir, name))
-    return checked_broadcast(df, n)
+    n_rows, n_bytes = measured_size(spark, df, table_path(source_dir, name))
+    return checked_broadcast(df, n_rows, n_bytes)
 
 
 def clean_measure(column: str) -> F.Column:
