@@ -19,11 +19,11 @@ def zero_filled_series(
 ) -> DataFrame:
     """One row per (year in start..end, species present), weight 0 where none.
 
-    The totals are aggregated first (one shuffle on (year, name) after a
-    map-side combine); the year spine is generated per species with
-    ``sequence`` rather than joined, and the totals are looked up with an
-    equi-join on (year, name). Both sides are aggregates whose size is bounded
-    by species x years, never by the number of facts.
+    Totals per (year, name) are aggregated first, with a map-side combine, so
+    a hot species costs one partial row per task. Each species then gathers
+    its yearly totals into a map, whose size is bounded by the year span, not
+    by the number of facts, and the year spine is generated from it with
+    ``sequence``: no join and no second pass over the totals.
     """
     if start > end:
         return records.sparkSession.createDataFrame(
@@ -33,15 +33,17 @@ def zero_filled_series(
     totals = kept.groupBy(F.col("year"), F.col(name_col).alias("scientific_name")).agg(
         F.sum(weight_col).alias("total")
     )
-    species = totals.select("scientific_name").distinct()
-    spine = species.select(
-        F.explode(F.sequence(F.lit(int(start)), F.lit(int(end)))).alias("year"), "scientific_name"
+    in_range = F.when(F.col("year").between(int(start), int(end)), F.struct("year", "total"))
+    per_name = totals.groupBy("scientific_name").agg(
+        F.map_from_entries(F.filter(F.collect_list(in_range), lambda e: e.isNotNull())).alias("by_year")
     )
-    in_range = totals.where(F.col("year").between(int(start), int(end)))
-    return spine.join(in_range, ["year", "scientific_name"], "left").select(
+    spine = per_name.select(
+        "scientific_name", "by_year", F.explode(F.sequence(F.lit(int(start)), F.lit(int(end)))).alias("year")
+    )
+    return spine.select(
         F.col("year").cast("int").alias("year"),
         "scientific_name",
-        F.coalesce(F.col("total"), F.lit(0.0)).alias("catch_weight"),
+        F.coalesce(F.element_at("by_year", F.col("year")), F.lit(0.0)).alias("catch_weight"),
     )
 
 
