@@ -80,13 +80,14 @@ def heatmap(records: DataFrame) -> DataFrame:
 def density_classes(records: DataFrame) -> DataFrame:
     """Rows per cell with a colour class scaled over all cells.
 
-    The global extent is a scalar subquery: Spark evaluates it once and ships
-    two numbers to the tasks.
+    The global extent is one scalar subquery: Spark evaluates it once and
+    ships two numbers to the tasks.
     """
     cells = records.groupBy("polygon").agg(F.count(F.lit(1)).alias("freq"))
-    lo = cells.select(F.min("freq")).scalar()
-    hi = cells.select(F.max("freq")).scalar()
-    return cells.select("polygon", "freq", colour_class(F.col("freq"), lo, hi).alias("color"))
+    extent = cells.select(F.struct(F.min("freq").alias("lo"), F.max("freq").alias("hi"))).scalar()
+    return cells.select(
+        "polygon", "freq", colour_class(F.col("freq"), extent.getField("lo"), extent.getField("hi")).alias("color")
+    )
 
 
 def density_extent(cells: DataFrame) -> DataFrame:

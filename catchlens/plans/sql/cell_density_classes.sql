@@ -6,4 +6,4 @@ WITH kept AS (
 ),
 cells AS (SELECT polygon, count(*) AS freq FROM kept GROUP BY 1),
 ext AS (SELECT min(freq) AS lo, max(freq) AS hi FROM cells)
-SELECT polygon, freq, CASE WHEN lo <> hi THEN CAST(round_even(((1 - 30) / (sqrt(lo) - sqrt(hi))) * sqrt(freq) + (30 - ((1 - 30) / (sqrt(lo) - sqrt(hi))) * sqrt(hi)), 0) AS INTEGER) END AS color FROM cells, ext
+SELECT polygon, freq, CASE WHEN (SELECT lo FROM ext) <> (SELECT hi FROM ext) THEN CAST(round_even(((1 - 30) / (sqrt((SELECT lo FROM ext)) - sqrt((SELECT hi FROM ext)))) * sqrt(freq) + (30 - ((1 - 30) / (sqrt((SELECT lo FROM ext)) - sqrt((SELECT hi FROM ext)))) * sqrt((SELECT hi FROM ext))), 0) AS INTEGER) END AS color FROM cells

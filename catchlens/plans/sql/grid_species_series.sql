@@ -8,8 +8,10 @@ totals AS (
   SELECT year, scientific_name AS scientific_name, sum(catch_weight) AS total
   FROM kept WHERE scientific_name IS NOT NULL GROUP BY 1, 2
 ),
-names AS (SELECT DISTINCT scientific_name FROM totals),
-years AS (SELECT CAST(range AS INTEGER) AS year FROM range(1946, 2014 + 1))
-SELECT y.year, n.scientific_name, coalesce(t.total, 0.0) AS catch_weight
-FROM names n CROSS JOIN years y
-LEFT JOIN totals t ON t.year = y.year AND t.scientific_name = n.scientific_name
+spine AS (
+  SELECT scientific_name, CAST(unnest(range(1946, 2014 + 1)) AS INTEGER) AS year
+  FROM (SELECT DISTINCT scientific_name FROM totals)
+)
+SELECT s.year, s.scientific_name, coalesce(t.total, 0.0) AS catch_weight
+FROM spine s
+LEFT JOIN totals t ON t.year = s.year AND t.scientific_name = s.scientific_name
