@@ -41,11 +41,17 @@ def stream_table(
     return reader.parquet(table_path(source_dir, name) + "*")
 
 
+# Version of the streaming jobs' state layout. Progress and state saved by a
+# job are only resumed by the same layout; raising the version starts the
+# jobs afresh in new folders instead of failing on incompatible state.
+STATE_VERSION = 1
+
+
 def stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     """Checkpoint and result-table locations of one streaming job for one source."""
     from catchlens.session import source_tag, work_path
 
-    base = work_path(spark, "streams", source_tag(source_dir), name)
+    base = work_path(spark, "streams", f"v{STATE_VERSION}", source_tag(source_dir), name)
     return f"{base}/checkpoint", f"{base}/table"
 
 
