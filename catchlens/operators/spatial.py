@@ -364,13 +364,14 @@ def validity_of(shapes: DataFrame) -> DataFrame:
     candidates = shapes.where("structural").select("gid", "shape")
     ring_rows = rings(candidates).checkpoint(eager=True)
     edge_rows = edges(ring_rows).checkpoint(eager=True)
-    bands = _band_frame(edge_rows)
-    problems = (
-        _edge_pair_problems(edge_rows)
-        .unionByName(_containment_problems(ring_rows, edge_rows, bands))
-        .distinct()
-        .withColumn("problem", F.lit(True))
-    )
+    problems = _edge_pair_problems(edge_rows)
+    # Holes and further parts only exist in shapes of two or more rings; when
+    # there are none (a grid of plain cells), the containment checks are skipped.
+    if ring_rows.where(F.col("ring") > 0).limit(1).count() or (
+        ring_rows.where(F.col("part") > 0).limit(1).count()
+    ):
+        problems = problems.unionByName(_containment_problems(ring_rows, edge_rows, _band_frame(edge_rows)))
+    problems = problems.distinct().withColumn("problem", F.lit(True))
     return shapes.join(problems, "gid", "left").select(
         "gid", (F.col("structural") & F.col("problem").isNull()).alias("is_valid")
     )

@@ -1,7 +1,7 @@
 """Declared schemas of the catch warehouse tables.
 
 Every table is read against one of these schemas, so a file whose columns or
-types drift from the warehouse contract is rejected instead of silently
+types drift from the warehouse's declared layout is rejected instead of silently
 producing NULL columns.
 """
 
