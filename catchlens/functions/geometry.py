@@ -114,3 +114,45 @@ def ray_crosses(px: Column, py: Column, x1: Column, y1: Column, x2: Column, y2:
 def on_segment(px: Column, py: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """p lies on the closed segment."""
     return (orient(x1, y1, x2, y2, px, py) == 0) & within_box(x1, y1, x2, y2, px, py)
+
+
+def segments_touch(p1x, p1y, p2x, p2y, q1x, q1y, q2x, q2y) -> Column:
+    """Closed segments p and q share at least one point (for use inside array lambdas)."""
+    o1 = sign(orient(p1x, p1y, p2x, p2y, q1x, q1y))
+    o2 = sign(orient(p1x, p1y, p2x, p2y, q2x, q2y))
+    o3 = sign(orient(q1x, q1y, q2x, q2y, p1x, p1y))
+    o4 = sign(orient(q1x, q1y, q2x, q2y, p2x, p2y))
+    return (
+        ((o1 * o2 < 0) & (o3 * o4 < 0))
+        | ((o1 == 0) & within_box(p1x, p1y, p2x, p2y, q1x, q1y))
+        | ((o2 == 0) & within_box(p1x, p1y, p2x, p2y, q2x, q2y))
+        | ((o3 == 0) & within_box(q1x, q1y, q2x, q2y, p1x, p1y))
+        | ((o4 == 0) & within_box(q1x, q1y, q2x, q2y, p2x, p2y))
+    )
+
+
+def shape_edges(shape: Column) -> Column:
+    """All edges of a shape as ``array<struct<x1, y1, x2, y2>>`` (rings of two or more points)."""
+    rings = F.filter(F.flatten(shape), lambda r: F.size(r) >= 2)
+    return F.flatten(
+        F.transform(
+            rings,
+            lambda r: F.transform(
+                F.sequence(F.lit(0), F.size(r) - 2),
+                lambda i: F.struct(
+                    r[i]["x"].alias("x1"), r[i]["y"].alias("y1"), r[i + 1]["x"].alias("x2"), r[i + 1]["y"].alias("y2")
+                ),
+            ),
+        )
+    )
+
+
+def inside_or_on(px: Column, py: Column, edge_list: Column) -> Column:
+    """Point p lies on an edge of the list, or inside it by the even-odd rule."""
+    crossings = F.aggregate(
+        edge_list,
+        F.lit(0),
+        lambda acc, e: acc + ray_crosses(px, py, e["x1"], e["y1"], e["x2"], e["y2"]).cast("int"),
+    )
+    on_edge = F.exists(edge_list, lambda e: on_segment(px, py, e["x1"], e["y1"], e["x2"], e["y2"]))
+    return on_edge | (crossings % 2 == 1)

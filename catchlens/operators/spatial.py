@@ -32,7 +32,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchlens.functions.geometry import Segments, on_segment, orient, ray_crosses, with_orientations
+from catchlens.functions.geometry import (
+    Segments,
+    inside_or_on,
+    on_segment,
+    orient,
+    ray_crosses,
+    segments_touch,
+    shape_edges,
+    with_orientations,
+)
 from catchlens.functions.wkt import parse_wkt, region_wkt
 
 # Edges per band of the point-in-polygon join: a shape of n edges gets
@@ -504,16 +513,85 @@ def region_shapes(spark: SparkSession, regions: Sequence[str]) -> DataFrame:
     return df.select("gid", parse_wkt(F.col("wkt")).alias("shape"))
 
 
+# Regions are inlined into the cell test as literal arrays; this bounds their
+# total size so the expression stays small (larger region sets use the join).
+MAX_INLINE_REGION_EDGES = 10_000
+
+
+def _region_rings(text: str) -> list[list[tuple[float, float]]]:
+    rings = []
+    for part in re.split(r"\)\s*\)\s*,\s*\(\s*\(", check_region(text)):
+        for ring in re.split(r"\)\s*,\s*\(", part):
+            rings.append([tuple(float(v) for v in p.split()) for p in ring.split(",")])
+    return rings
+
+
+def _edge_literal(rings: list[list[tuple[float, float]]]) -> Column:
+    edges = [
+        F.struct(F.lit(a[0]).alias("x1"), F.lit(a[1]).alias("y1"), F.lit(b[0]).alias("x2"), F.lit(b[1]).alias("y2"))
+        for ring in rings
+        for a, b in zip(ring, ring[1:])
+    ]
+    return F.array(*edges)
+
+
+def regions_met(shapes: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """``gid, region_id`` for each shape meeting each drawn region, in one pass over the shapes.
+
+    Each region's edges are inlined as a literal array, so every shape is
+    tested map-side with no join: first against the region's bounding box,
+    then by edge contact, a shape vertex inside or on the region, or a region
+    vertex inside the shape (even-odd over all rings, so holes are outside).
+    """
+    parsed = [_region_rings(t) for t in regions]
+    n_edges = sum(len(r) - 1 for rings in parsed for r in rings)
+    if n_edges > MAX_INLINE_REGION_EDGES:
+        hits = meeting_pairs(shapes, region_shapes(shapes.sparkSession, regions))
+        return hits.select("gid", F.col("rid").alias("region_id"))
+    pts = F.flatten(F.flatten("shape"))
+    cells = shapes.select(
+        "gid",
+        shape_edges(F.col("shape")).alias("edges"),
+        F.transform(F.filter(F.flatten("shape"), lambda r: F.size(r) >= 1), lambda r: r[0]).alias("firsts"),
+        F.array_min(F.transform(pts, lambda p: p["x"])).alias("min_x"),
+        F.array_min(F.transform(pts, lambda p: p["y"])).alias("min_y"),
+        F.array_max(F.transform(pts, lambda p: p["x"])).alias("max_x"),
+        F.array_max(F.transform(pts, lambda p: p["y"])).alias("max_y"),
+    )
+    hits = []
+    for k, rings in enumerate(parsed, start=1):
+        xs = [p[0] for r in rings for p in r]
+        ys = [p[1] for r in rings for p in r]
+        region_edges = _edge_literal(rings)
+        boxes_meet = (
+            (F.col("min_x") <= max(xs)) & (F.col("max_x") >= min(xs)) & (F.col("min_y") <= max(ys)) & (F.col("max_y") >= min(ys))
+        )
+        touch = F.exists(
+            "edges",
+            lambda e: F.exists(
+                region_edges,
+                lambda f: segments_touch(e["x1"], e["y1"], e["x2"], e["y2"], f["x1"], f["y1"], f["x2"], f["y2"]),
+            ),
+        )
+        shape_in_region = F.exists("firsts", lambda v: inside_or_on(v["x"], v["y"], region_edges))
+        region_in_shape = F.lit(False)
+        for ring in rings:
+            region_in_shape = region_in_shape | inside_or_on(F.lit(ring[0][0]), F.lit(ring[0][1]), F.col("edges"))
+        meets = F.when(boxes_meet, touch | shape_in_region | region_in_shape).otherwise(F.lit(False))
+        hits.append(F.when(meets, F.lit(k)))
+    met = cells.select("gid", F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("region_id"))
+    return met
+
+
 def cells_meeting_regions(cells: DataFrame, id_col: str, wkt_col: str, regions: Sequence[str]) -> DataFrame:
     """``id_col, region_id`` for each valid cell meeting each region."""
-    spark = cells.sparkSession
     shapes = shape_table(cells, id_col, wkt_col)
     valid = validity_of(shapes).where("is_valid").select("gid")
     left = shapes.join(valid, "gid", "left_semi").select("gid", "shape")
-    hits = meeting_pairs(left, region_shapes(spark, regions))
+    hits = regions_met(left, regions)
     # The matches are dimension-sized; writing them to the checkpoint folder
     # keeps the geometry plan out of every fact query that filters on them.
-    matched = hits.select(F.col("gid").alias(id_col), F.col("rid").alias("region_id"))
+    matched = hits.select(F.col("gid").alias(id_col), F.col("region_id"))
     return matched.checkpoint(eager=True)
 
 

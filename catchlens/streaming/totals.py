@@ -209,7 +209,10 @@ def streaming_load_day_totals(spark: SparkSession, source_dir: str) -> DataFrame
     checkpoint, path = stream_paths(spark, source_dir, "load_day_totals")
     facts = stream_table(spark, source_dir, "catches")
     tonnes = F.when(F.col("id_catchunit").isin(1, 3), clean_measure("v_catch"))
-    per_day = facts.groupBy(F.date_trunc("day", F.col("loaded_at")).alias("day_start")).agg(
+    # The day of the wall-clock time as written, kept zone-free so the
+    # session time zone cannot move a row to another day.
+    day_start = F.to_date(F.col("loaded_at")).cast("timestamp_ntz")
+    per_day = facts.groupBy(day_start.alias("day_start")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(tonnes).alias("t")
     )
 
