@@ -348,6 +348,208 @@ def _containment_problems(ring_rows: DataFrame, edge_rows: DataFrame, bands: Dat
     return hole_outside.unionByName(nested).unionByName(other_parts)
 
 
+# Shapes with at most this many edges are checked inside their row with array
+# functions (all edge pairs, so at most about SMALL_SHAPE_EDGES**2 / 2 tests);
+# larger shapes go through the tiled edge join.
+SMALL_SHAPE_EDGES = 64
+
+
+def _edge(e: Column) -> tuple[Column, Column, Column, Column]:
+    return e["x1"], e["y1"], e["x2"], e["y2"]
+
+
+def _pair_signs(a: Column, b: Column) -> tuple[Column, Column, Column, Column]:
+    p1x, p1y, p2x, p2y = _edge(a)
+    q1x, q1y, q2x, q2y = _edge(b)
+    return (
+        F.signum(orient(p1x, p1y, p2x, p2y, q1x, q1y)),
+        F.signum(orient(p1x, p1y, p2x, p2y, q2x, q2y)),
+        F.signum(orient(q1x, q1y, q2x, q2y, p1x, p1y)),
+        F.signum(orient(q1x, q1y, q2x, q2y, p2x, p2y)),
+    )
+
+
+def _pair_is_bad(a: Column, b: Column) -> Column:
+    """Edge ``a`` (earlier in the shape) and edge ``b`` break a validity rule."""
+    o1, o2, _, _ = _pair_signs(a, b)
+    p1x, p1y, p2x, p2y = _edge(a)
+    q1x, q1y, q2x, q2y = _edge(b)
+    touch = segments_touch(p1x, p1y, p2x, p2y, q1x, q1y, q2x, q2y)
+    o3, o4 = _pair_signs(a, b)[2:]
+    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
+    use_x = F.abs(p2x - p1x) >= F.abs(p2y - p1y)
+    pa = F.when(use_x, F.least(p1x, p2x)).otherwise(F.least(p1y, p2y))
+    pb = F.when(use_x, F.greatest(p1x, p2x)).otherwise(F.greatest(p1y, p2y))
+    qa = F.when(use_x, F.least(q1x, q2x)).otherwise(F.least(q1y, q2y))
+    qb = F.when(use_x, F.greatest(q1x, q2x)).otherwise(F.greatest(q1y, q2y))
+    overlap = (o1 == 0) & (o2 == 0) & (F.least(pb, qb) > F.greatest(pa, qa))
+    same_part = a["part"] == b["part"]
+    same_ring = same_part & (a["ring"] == b["ring"])
+    follows = b["seq"] == a["seq"] + 1
+    wraps = (a["seq"] == 0) & (b["seq"] == a["m"] - 1)
+    sx = F.when(follows, p2x).otherwise(p1x)
+    sy = F.when(follows, p2y).otherwise(p1y)
+    ax = F.when(follows, p1x).otherwise(p2x)
+    ay = F.when(follows, p1y).otherwise(p2y)
+    cx = F.when(follows, q2x).otherwise(q1x)
+    cy = F.when(follows, q2y).otherwise(q1y)
+    spike = (orient(ax, ay, sx, sy, cx, cy) == 0) & ((ax - sx) * (cx - sx) + (ay - sy) * (cy - sy) > 0)
+    return (
+        F.when(same_ring & (follows | wraps), spike)
+        .when(same_ring, touch)
+        .otherwise(proper | overlap)
+    )
+
+
+def _contact(a: Column, b: Column) -> Column:
+    """A shared point of touching, non-crossing edges: an end point lying on the other edge."""
+    p1x, p1y, p2x, p2y = _edge(a)
+    q1x, q1y, q2x, q2y = _edge(b)
+    return (
+        F.when(on_segment(q1x, q1y, p1x, p1y, p2x, p2y), F.struct(q1x.alias("x"), q1y.alias("y")))
+        .when(on_segment(q2x, q2y, p1x, p1y, p2x, p2y), F.struct(q2x.alias("x"), q2y.alias("y")))
+        .when(on_segment(p1x, p1y, q1x, q1y, q2x, q2y), F.struct(p1x.alias("x"), p1y.alias("y")))
+        .otherwise(F.struct(p2x.alias("x"), p2y.alias("y")))
+    )
+
+
+def _strictly_inside(x: Column, y: Column, edge_list: Column) -> Column:
+    on_edge = F.exists(edge_list, lambda e: on_segment(x, y, e["x1"], e["y1"], e["x2"], e["y2"]))
+    crossings = F.aggregate(
+        edge_list, F.lit(0), lambda acc, e: acc + ray_crosses(x, y, e["x1"], e["y1"], e["x2"], e["y2"]).cast("int")
+    )
+    return ~on_edge & (crossings % 2 == 1)
+
+
+def ring_list_of(shape: Column) -> Column:
+    """The rings of a shape as ``array<struct<part, ring, pts>>``, repeated points dropped."""
+    return F.flatten(
+        F.transform(
+            shape,
+            lambda p, pi: F.transform(
+                p, lambda r, ri: F.struct(pi.alias("part"), ri.alias("ring"), _dedupe(r).alias("pts"))
+            ),
+        )
+    )
+
+
+def edge_list_from_rings(ring_list: Column) -> Column:
+    """The edges of a ring list as ``array<struct<part, ring, seq, m, x1, y1, x2, y2>>``."""
+    return F.flatten(
+        F.transform(
+            ring_list,
+            lambda rr: F.transform(
+                F.when(F.size(rr["pts"]) >= 2, F.sequence(F.lit(0), F.size(rr["pts"]) - 2)).otherwise(
+                    F.array().cast("array<int>")
+                ),
+                lambda i: F.struct(
+                    rr["part"].alias("part"),
+                    rr["ring"].alias("ring"),
+                    i.alias("seq"),
+                    (F.size(rr["pts"]) - 1).alias("m"),
+                    rr["pts"][i]["x"].alias("x1"),
+                    rr["pts"][i]["y"].alias("y1"),
+                    rr["pts"][i + 1]["x"].alias("x2"),
+                    rr["pts"][i + 1]["y"].alias("y2"),
+                ),
+            ),
+        )
+    )
+
+
+def small_shape_problem(ring_list: Column, edge_list: Column) -> Column:
+    """True when a structurally sound shape breaks a rule checked over its edge pairs.
+
+    Takes the arrays of :func:`ring_list_of` and :func:`edge_list_from_rings` as columns (so each is
+    built once per row, not once per element access). Runs inside the row
+    with array functions: every pair of edges (same rules as the tiled join),
+    ring pairs touching at two or more points, holes outside their shell or
+    inside another hole, and vertices of one part strictly inside another
+    part.
+    """
+    n = F.size(edge_list)
+    # Indexes 0..n-2 of the edges; empty for shapes of fewer than two edges
+    # (``sequence`` would count down).
+    firsts = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>"))
+
+    def later(i: Column) -> Column:
+        return F.sequence(i + 1, n - 1)
+    bad_pair = F.exists(
+        firsts,
+        lambda i: F.exists(later(i), lambda j: _pair_is_bad(edge_list[i], edge_list[j])),
+    )
+
+    def ring_touch(i, j):
+        a, b = edge_list[i], edge_list[j]
+        p1x, p1y, p2x, p2y = _edge(a)
+        q1x, q1y, q2x, q2y = _edge(b)
+        return (a["part"] == b["part"]) & (a["ring"] != b["ring"]) & segments_touch(p1x, p1y, p2x, p2y, q1x, q1y, q2x, q2y)
+
+    touches = F.array_distinct(
+        F.flatten(
+            F.transform(
+                firsts,
+                lambda i: F.transform(
+                    F.filter(later(i), lambda j: ring_touch(i, j)),
+                    lambda j: F.struct(
+                        edge_list[i]["part"].alias("part"),
+                        F.least(edge_list[i]["ring"], edge_list[j]["ring"]).alias("ra"),
+                        F.greatest(edge_list[i]["ring"], edge_list[j]["ring"]).alias("rb"),
+                        _contact(edge_list[i], edge_list[j]).alias("at"),
+                    ),
+                ),
+            )
+        )
+    )
+    split_interior = F.exists(
+        touches,
+        lambda t: F.size(
+            F.filter(touches, lambda u: (u["part"] == t["part"]) & (u["ra"] == t["ra"]) & (u["rb"] == t["rb"]))
+        )
+        >= 2,
+    )
+
+    def ring_edges(part, ring):
+        return F.filter(edge_list, lambda e: (e["part"] == part) & (e["ring"] == ring))
+
+    def body(rr):
+        return F.slice(rr["pts"], 1, F.size(rr["pts"]) - 1)
+
+    hole_outside = F.exists(
+        ring_list,
+        lambda rr: (rr["ring"] > 0)
+        & F.exists(
+            body(rr),
+            lambda v: ~F.exists(ring_edges(rr["part"], F.lit(0)), lambda e: on_segment(v["x"], v["y"], e["x1"], e["y1"], e["x2"], e["y2"]))
+            & ~_strictly_inside(v["x"], v["y"], ring_edges(rr["part"], F.lit(0))),
+        ),
+    )
+    nested_hole = F.exists(
+        ring_list,
+        lambda rr: (rr["ring"] > 0)
+        & F.exists(
+            ring_list,
+            lambda oo: (oo["part"] == rr["part"])
+            & (oo["ring"] > 0)
+            & (oo["ring"] != rr["ring"])
+            & F.exists(body(rr), lambda v: _strictly_inside(v["x"], v["y"], ring_edges(oo["part"], oo["ring"]))),
+        ),
+    )
+    parts = F.array_distinct(F.transform(ring_list, lambda rr: rr["part"]))
+    parts_overlap = F.exists(
+        ring_list,
+        lambda rr: F.exists(
+            F.filter(parts, lambda q: q != rr["part"]),
+            lambda q: F.exists(
+                body(rr),
+                lambda v: _strictly_inside(v["x"], v["y"], F.filter(edge_list, lambda e: e["part"] == q)),
+            ),
+        ),
+    )
+    multi_ring = F.size(ring_list) > 1
+    return bad_pair | split_interior | (multi_ring & (hole_outside | nested_hole | parts_overlap))
+
+
 def shape_table(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
     """``gid, shape, structural`` for a table of WKT polygons, parsed once.
 
@@ -369,8 +571,29 @@ def shape_table(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
 
 
 def validity_of(shapes: DataFrame) -> DataFrame:
-    """``gid, is_valid`` for a shape table made by :func:`shape_table`."""
-    candidates = shapes.where("structural").select("gid", "shape")
+    """``gid, is_valid`` for a shape table made by :func:`shape_table`.
+
+    Small shapes are checked inside their rows; only shapes with more than
+    ``SMALL_SHAPE_EDGES`` edges go through the tiled edge join, which is
+    skipped entirely when there are none.
+    """
+    sound = shapes.where("structural").select("gid", "shape", ring_list_of(F.col("shape")).alias("ring_list"))
+    # The ring and edge arrays are written out once: array lambdas that read
+    # them element by element must find them as stored values, not as
+    # expressions to rebuild on every access.
+    listed = sound.select(
+        "gid", "shape", "ring_list", edge_list_from_rings(F.col("ring_list")).alias("edge_list")
+    ).checkpoint(eager=True)
+    small = listed.where(F.size("edge_list") <= SMALL_SHAPE_EDGES).select(
+        "gid", small_shape_problem(F.col("ring_list"), F.col("edge_list")).alias("bad")
+    )
+    small_problems = small.where("bad").select("gid")
+    candidates = listed.where(F.size("edge_list") > SMALL_SHAPE_EDGES).select("gid", "shape")
+    if not candidates.limit(1).count():
+        flagged = small_problems.distinct().withColumn("problem", F.lit(True))
+        return shapes.join(flagged, "gid", "left").select(
+            "gid", (F.col("structural") & F.col("problem").isNull()).alias("is_valid")
+        )
     ring_rows = rings(candidates).checkpoint(eager=True)
     edge_rows = edges(ring_rows).checkpoint(eager=True)
     problems = _edge_pair_problems(edge_rows)
@@ -380,7 +603,7 @@ def validity_of(shapes: DataFrame) -> DataFrame:
         ring_rows.where(F.col("part") > 0).limit(1).count()
     ):
         problems = problems.unionByName(_containment_problems(ring_rows, edge_rows, _band_frame(edge_rows)))
-    problems = problems.distinct().withColumn("problem", F.lit(True))
+    problems = problems.unionByName(small_problems).distinct().withColumn("problem", F.lit(True))
     return shapes.join(problems, "gid", "left").select(
         "gid", (F.col("structural") & F.col("problem").isNull()).alias("is_valid")
     )

@@ -46,7 +46,11 @@ def test_oracle_agrees_with_hand_made_verdicts():
         assert oracle.is_valid(wkt) == expected, name
 
 
-def test_validity_of_hand_made_shapes(spark):
+@pytest.mark.parametrize("small_edges", [spatial.SMALL_SHAPE_EDGES, 0], ids=["in-row", "edge-join"])
+def test_validity_of_hand_made_shapes(spark, monkeypatch, small_edges):
+    # Both paths must agree: small shapes are checked in their rows, larger
+    # ones through the tiled edge join; a bound of 0 sends every shape there.
+    monkeypatch.setattr(spatial, "SMALL_SHAPE_EDGES", small_edges)
     rows = [(i, wkt) for i, (_, wkt, _) in enumerate(VALIDITY_CASES)]
     df = spark.createDataFrame(rows, "id long, geom string")
     got = {r.id: r.is_valid for r in spatial.validity(df, "id", "geom").collect()}
