@@ -5,14 +5,17 @@ Geometry work never touches the fact tables. It runs on the distinct cells
 summary), and the facts are then filtered with an equi semi-join on the cell
 key, which Spark plans as a hash join.
 
-Pairwise edge tests are equi-joins on a spatial bucket instead of cross
-products: for the validity self-join, edges of one shape are spread over the
-tiles their segments pass through (tiles about the size of a typical edge);
-for point-in-polygon tests, edges are spread over horizontal bands, since a
-ray cast along +x needs every edge straddling the point's y; and shapes are
-spread over square tiles of a fixed size for the cell/region candidate join.
-Two edges (or shapes) that can meet always share a bucket, so the results
-are exact.
+Small shapes (up to ``SMALL_SHAPE_EDGES`` edges: map cells and most drawn
+areas) are checked inside their own row with array functions. Larger shapes
+are checked with equi-joins on a spatial bucket instead of cross products:
+for the validity self-join, edges of one shape are spread over the tiles
+their segments pass through (tiles about the size of a typical edge); for
+point-in-polygon tests, edges are spread over horizontal bands, since a ray
+cast along +x needs every edge straddling the point's y. Two edges that can
+meet always share a bucket, so the results are exact. Drawn regions are few
+and small, so their edges are inlined into a single map-only pass over the
+cells; many-to-many tests (cells touching cells) use a tile join of the
+shapes' bounding boxes.
 
 Validity follows the OGC Simple Features polygon rules: closed rings of at
 least four distinct consecutive points, finite coordinates, no self-crossing

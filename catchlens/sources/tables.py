@@ -104,9 +104,36 @@ def checked_broadcast(
     return F.broadcast(df) if n_rows <= max_rows and n_bytes <= max_bytes else df
 
 
+def measure_dimensions(spark: SparkSession, source_dir: str) -> None:
+    """Measure rows and bytes of every dimension of a source in one job, once per application."""
+    todo = [
+        name
+        for name in schemas.DIMENSION_TABLES
+        if (_app_key(spark), table_path(source_dir, name)) not in _count_cache
+    ]
+    if not todo:
+        return
+    parts = []
+    for name in todo:
+        df = read_table(spark, source_dir, name)
+        per_row = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
+        parts.append(
+            df.agg(F.count(F.lit(1)).alias("n"), F.sum(per_row).cast("long").alias("b")).select(
+                F.lit(name).alias("name"), "n", "b"
+            )
+        )
+    measured = parts[0]
+    for part in parts[1:]:
+        measured = measured.unionByName(part)
+    with _lock:
+        for row in measured.collect():
+            _count_cache[(_app_key(spark), table_path(source_dir, row["name"]))] = (int(row["n"]), int(row["b"] or 0))
+
+
 def dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A dimension table, broadcast-hinted once its size bound is verified."""
     df = read_table(spark, source_dir, name)
+    measure_dimensions(spark, source_dir)
     n_rows, n_bytes = measured_size(spark, df, table_path(source_dir, name))
     return checked_broadcast(df, n_rows, n_bytes)
 
