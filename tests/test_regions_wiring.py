@@ -46,3 +46,34 @@ def test_star_cell_counts_in_regions(spark, sf001):
     want = _restricted(sf001, reference_sql()["cell_record_counts"], kept, "areas_with_geom", "geom")
     got = [tuple(r) for r in geometry.cell_record_counts_in_regions(spark, sf001).collect()]
     assert_same_rows(got, want)
+
+
+def _areas_kept(spark, source_dir, regions):
+    areas = {r.id_area: r.geom for r in read_table(spark, source_dir, "areas_with_geom").collect()}
+    return _oracle_cells(set(areas.values()), regions)
+
+
+def test_star_series_in_regions(spark, sf001):
+    kept = _areas_kept(spark, sf001, geometry.TWO_REGIONS)
+    want = _restricted(sf001, reference_sql()["species_series"], kept, "areas_with_geom", "geom")
+    got = [tuple(r) for r in geometry.species_series_in_regions(spark, sf001).collect()]
+    assert_same_rows(got, want)
+
+
+def test_star_cells_by_year_in_a_region_with_a_hole(spark, sf001):
+    kept = _areas_kept(spark, sf001, [geometry.REGION_WITH_HOLE])
+    want = _restricted(sf001, reference_sql()["cell_catch_by_year"], kept, "areas_with_geom", "geom")
+    got = [tuple(r) for r in geometry.cell_catch_by_year_in_regions(spark, sf001).collect()]
+    assert_same_rows(got, want)
+
+
+def test_grid_series_and_densities_in_regions(spark, sf001):
+    grid_cells = {r.geom for r in read_table(spark, sf001, "grid_catches").select("geom").distinct().collect()}
+    one = _oracle_cells(grid_cells, geometry.TWO_REGIONS[:1])
+    want = _restricted(sf001, reference_sql()["grid_species_series"], one, "grid_catches", "geom")
+    got = [tuple(r) for r in geometry.grid_species_series_in_regions(spark, sf001).collect()]
+    assert_same_rows(got, want)
+    two = _oracle_cells(grid_cells, geometry.TWO_REGIONS)
+    want = _restricted(sf001, reference_sql()["cell_density_classes"], two, "grid_catches", "geom")
+    got = [tuple(r) for r in geometry.cell_density_classes_in_regions(spark, sf001).collect()]
+    assert_same_rows(got, want)
