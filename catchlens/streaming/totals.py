@@ -27,13 +27,19 @@ from catchlens.sources import schemas
 from catchlens.sources.tables import Warehouse, clean_measure, table_path
 
 
+# New files taken per micro-batch: bounds a batch's input when a stream
+# catches up on a large backlog, without turning it into thousands of tiny
+# batches that each rewrite the result table.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(
-    spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """A fact table of the export as a stream, with its declared schema.
 
     The table may be one Parquet file or a folder of them; each trigger takes
-    at most ``max_files_per_trigger`` new files.
+    at most ``max_files_per_trigger`` new files, oldest first.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
