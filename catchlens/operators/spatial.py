@@ -171,16 +171,21 @@ def _prefixed(df: DataFrame, prefix: str, keep: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(c if c in keep else f"{prefix}{c}") for c in df.columns])
 
 
-def _work_partitions(df: DataFrame) -> int:
-    """Partitions for a compute-heavy geometry join: at least one per core.
+# Edges per partition of the edge self-join, and WKT shapes per partition of
+# parsing: the amount of geometry work an explicitly spread step gives a task.
+GEOMETRY_ROWS_PER_PARTITION = 20_000
+SHAPES_PER_PARTITION = 500
 
-    Geometry inputs are small in bytes but costly per row, so the join is
-    spread explicitly instead of letting adaptive execution coalesce it into a
-    single task.
+
+def _work_partitions(df: DataFrame, rows: int, rows_per_partition: int = GEOMETRY_ROWS_PER_PARTITION) -> int:
+    """Partitions for a compute-heavy geometry step: one per share of the work, at most one per core.
+
+    Geometry inputs are small in bytes but costly per row, so the step is
+    spread explicitly (adaptive execution would coalesce it into one task);
+    the count follows the amount of work, not the shuffle setting.
     """
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, -(-rows // rows_per_partition)))
 
 
 def _tile_frame(edge_rows: DataFrame) -> DataFrame:
@@ -253,7 +258,7 @@ def _edge_pair_problems(edge_rows: DataFrame) -> DataFrame:
     below is a distinct set, so repeats cost only work.
     """
     te = tiled_edges(edge_rows, _tile_frame(edge_rows))
-    te = te.repartition(_work_partitions(te), "gid", "tx", "ty")
+    te = te.repartition(_work_partitions(te, edge_rows.count() * 4), "gid", "tx", "ty")
     a = _prefixed(te, "a_", ("gid", "tx", "ty"))
     b = _prefixed(te, "b_", ("gid", "tx", "ty"))
     ordered = F.struct("a_part", "a_ring", "a_seq") < F.struct("b_part", "b_ring", "b_seq")
@@ -564,7 +569,7 @@ def shape_table(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
     from catchlens.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
-    spread = df.repartition(_work_partitions(df))
+    spread = df.repartition(_work_partitions(df, df.count(), SHAPES_PER_PARTITION))
     shaped = spread.select(F.col(id_col).alias("gid"), parse_wkt(F.col(wkt_col)).alias("shape"))
     shaped = shaped.withColumn("structural", structurally_valid(F.col("shape"))).persist()
     try:
