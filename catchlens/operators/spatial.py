@@ -171,21 +171,24 @@ def _prefixed(df: DataFrame, prefix: str, keep: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(c if c in keep else f"{prefix}{c}") for c in df.columns])
 
 
-# Edges per partition of the edge self-join, and WKT shapes per partition of
-# parsing: the amount of geometry work an explicitly spread step gives a task.
-GEOMETRY_ROWS_PER_PARTITION = 20_000
-SHAPES_PER_PARTITION = 500
+# Edges per partition of the edge self-join: the amount of geometry work an
+# explicitly spread step gives a task.
+GEOMETRY_ROWS_PER_PARTITION = 5_000
+# Partitions over which WKT texts are parsed (fewer when there are fewer cores).
+PARSE_PARTITIONS = 64
 
 
 def _work_partitions(df: DataFrame, rows: int, rows_per_partition: int = GEOMETRY_ROWS_PER_PARTITION) -> int:
-    """Partitions for a compute-heavy geometry step: one per share of the work, at most one per core.
+    """Partitions for a compute-heavy geometry step: one per share of the work, at most two per core.
 
     Geometry inputs are small in bytes but costly per row, so the step is
     spread explicitly (adaptive execution would coalesce it into one task);
     the count follows the amount of work, not the shuffle setting.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, -(-rows // rows_per_partition)))
+    # Two partitions per core at most, so a few very large shapes do not
+    # leave the other cores idle.
+    slots = 2 * df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(slots, -(-rows // rows_per_partition)))
 
 
 def _tile_frame(edge_rows: DataFrame) -> DataFrame:
@@ -569,7 +572,7 @@ def shape_table(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
     from catchlens.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
-    spread = df.repartition(_work_partitions(df, df.count(), SHAPES_PER_PARTITION))
+    spread = df.repartition(min(PARSE_PARTITIONS, 2 * df.sparkSession.sparkContext.defaultParallelism))
     shaped = spread.select(F.col(id_col).alias("gid"), parse_wkt(F.col(wkt_col)).alias("shape"))
     shaped = shaped.withColumn("structural", structurally_valid(F.col("shape"))).persist()
     try:
