@@ -1,7 +1,8 @@
 """Token ids of many texts, with the public tokenizer file that the caller names.
 
 A byte-level tokenizer cuts a text before every space that a visible character
-follows, so the pieces between such cuts can be encoded on their own. Each
+follows, between a letter and a stop, and after a line end before a visible
+character. So the pieces between such cuts can be encoded on their own. Each
 worker encodes a piece once and looks it up afterwards; most of a corpus is
 words it has met before.
 """
@@ -17,12 +18,17 @@ import pyarrow as pa
 from catchlens.llm.rolling import Texts, slices
 
 # Pieces that a worker remembers before it starts afresh, which bounds its memory.
-REMEMBERED = 600_000
+REMEMBERED = 900_000
 
 # First bytes of characters that can be white space beyond ASCII, and the ASCII controls that some definitions count.
 _BLANKS = np.zeros(256, dtype=bool)
 _BLANKS[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = True
+_STOPS = np.zeros(256, dtype=bool)
+_STOPS[[ord(x) for x in ".,;:!?)\n"]] = True
+
 
 class Encoder:
     """Encodes texts, remembering the ids of their pieces by hash."""
@@ -46,6 +52,7 @@ class Encoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         cut = np.zeros(n + 1, dtype=bool)
         cut[: n - 1] = (data[:-1] == 0x20) & ~_BLANKS[data[1:]]
+        cut[1:n] |= (_LETTERS[data[:-1]] & _STOPS[data[1:]]) | ((data[:-1] == 0x0A) & ~_BLANKS[data[1:]])
         cut[texts.offsets] = True
         cut[n] = False
         start = np.flatnonzero(cut)
