@@ -41,10 +41,14 @@ def levels(window: int) -> list[int]:
     return lengths
 
 
+def dealt_to(df: DataFrame) -> int:
+    """Into how many chunks documents are dealt, and into how many ranges their hashes."""
+    return 2 * shuffle_partitions(df)
+
+
 def in_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with the chunk that each document belongs to."""
-    count = 4 * shuffle_partitions(docs)
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("chunk"))
+    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(dealt_to(docs))).cast("int").alias("chunk"))
 
 
 def parts_of_windows(prefix: Prefix, starts: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +119,7 @@ def repeated_hashes(chunks: DataFrame, windows: Windows, window: int, lengths: l
     ``windows`` gives the hash prefixes of a chunk's texts and the starts of
     their windows.
     """
-    parts = 4 * shuffle_partitions(chunks)
+    parts = dealt_to(chunks)
     known = None
     for part, length in pairwise([0, *lengths]):
         first, later = _posting(windows, window, part, length, parts)

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes, which bounds a
 # task's memory; a longer text forms a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_BASE = 0xD1342543DE82EF95

@@ -13,15 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchlens.llm.repeats import among, in_chunks, parts_of_windows, repeated_hashes, told
-from catchlens.llm.rolling import Prefix, Texts, joined, mixed, slices, window_starts
-from catchlens.llm.storage import shuffle_partitions
+from catchlens.llm.repeats import among, dealt_to, in_chunks, parts_of_windows, repeated_hashes, told
+from catchlens.llm.rolling import Prefix, joined, mixed, slices, window_starts
 from catchlens.llm.suffixes import sorted_suffixes
 
 LENGTH = 200
 PART = 64
 
-STRETCHES = "chunk int, part int, hashes binary, counts binary, copies binary, content binary"
+# Suffixes that are sorted in one go.
+SORTED = 500_000
+
+STRETCHES = "chunk int, part int, hashes binary, names binary, counts binary, copies binary, content binary"
 HITS = "chunk int, part int, hits binary"
 
 
@@ -40,7 +42,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
     Other columns are ignored.
     """
     chunks = in_chunks(docs)
-    parts = 4 * shuffle_partitions(docs)
+    parts = dealt_to(docs)
     id_type = dict(docs.dtypes)["doc_id"]
     width = length - PART + 1
 
@@ -66,8 +68,8 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
             found.append((texts, start, counts, hashes[first], content))
         return found
 
-    def distinct(found: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Of all stretches of a chunk: the first of each content, by part; each stretch's place there; how many it stands for."""
+    def distinct(found: list[tuple]) -> tuple[np.ndarray, ...]:
+        """Of all stretches of a chunk: the first of each content, by part; each one's place there; copies, parts and names."""
         part = joined([x[3] for x in found])
         content, index, inverse, copies = np.unique(
             mixed(part) ^ joined([x[4] for x in found]), return_index=True, return_inverse=True, return_counts=True
@@ -75,11 +77,11 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
         order = np.argsort(part[index], kind="stable")
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.arange(len(order))
-        return index[order], place[inverse], copies[order], part[index[order]]
+        return index[order], place[inverse], copies[order], part[index[order]], content[order]
 
     def post(table: pa.Table, known: pa.Table) -> pa.Table:
         found = stretches(table, told(known))
-        index, _, copies, hashes = distinct(found)
+        index, _, copies, hashes, names = distinct(found)
         counts = joined([x[2] for x in found], np.int64)[index]
         ends = np.cumsum([0, *(len(x[1]) for x in found)])
         content = np.empty(len(index), dtype=object)
@@ -97,6 +99,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
                 "chunk": pa.array([known["chunk"][0].as_py()] * len(part) if len(part) else [], pa.int32()),
                 "part": pa.array(part, pa.int32()),
                 "hashes": binary(hashes),
+                "names": binary(names),
                 "counts": binary(counts.astype(np.uint16)),
                 "copies": binary(np.minimum(copies, 2).astype(np.uint8)),
                 "content": pa.array([b"".join(content[a:b]) for a, b in cuts], pa.binary()),
@@ -111,9 +114,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
         copies, data = np.concatenate(read("copies", np.uint8)), np.concatenate(read("content", np.uint8))
         sizes = counts + length - 1
         begin = np.cumsum(sizes) - sizes
-        whole = Texts(data, np.array([0, len(data)]), 0).bytes_prefix()
-        content = mixed(whole.spans(begin, begin + sizes) + counts.astype(np.uint64))
-        _, index, inverse = np.unique(mixed(hashes) ^ content, return_index=True, return_inverse=True)
+        _, index, inverse = np.unique(np.concatenate(read("names", np.uint64)), return_index=True, return_inverse=True)
         again = np.bincount(inverse, copies) > 1
         # Where every stretch is repeated whole, nothing is left to find out.
         _, member = np.unique(hashes[index], return_inverse=True)
@@ -121,18 +122,20 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
         chosen = index[open_part[member]]
         first = np.cumsum(counts) - counts
         hits = np.repeat(again[inverse], counts)
-        if len(chosen):
-            n = counts[chosen]
+        chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
+        found = np.zeros(len(data), dtype=bool)
+        # Equal strings share their part, so cuts between parts separate none.
+        cuts = np.flatnonzero(np.diff(hashes[chosen])) + 1
+        total = np.r_[0, np.cumsum(counts[chosen])]
+        cuts = cuts[np.flatnonzero(np.diff(total[np.r_[0, cuts]] // SORTED))]
+        for some in np.split(chosen, cuts) if len(chosen) else []:
+            n = counts[some]
             within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            starts = np.repeat(begin[chosen], n) + within
-            order, same = sorted_suffixes(data, starts, length)
-            same |= np.r_[same[1:], False]
-            found = np.zeros(len(data), dtype=bool)
-            found[order[same]] = True
-            # What holds for a stretch holds for its copies.
-            source = index[inverse]
-            within = np.arange(len(hits)) - np.repeat(first, counts)
-            hits |= found[np.repeat(begin[source], counts) + within]
+            order, same = sorted_suffixes(data, np.repeat(begin[some], n) + within, length)
+            found[order[same | np.r_[same[1:], False]]] = True
+        # What holds for a stretch holds for its copies.
+        within = np.arange(len(hits)) - np.repeat(first, counts)
+        hits |= found[np.repeat(begin[index[inverse]], counts) + within]
         bounds = np.r_[first, len(hits)][np.cumsum([0, *map(len, each)])]
         blobs = [np.packbits(hits[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         return pa.table({"chunk": table["chunk"], "part": table["part"], "hits": pa.array(blobs, pa.binary())})
@@ -140,7 +143,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
     def cut(table: pa.Table, known: pa.Table) -> pa.Table:
         replies = known.filter(known["hits"].is_valid()).sort_by("part") if len(known) else known
         found = stretches(table, told(known.filter(known["hashes"].is_valid())))
-        index, place, _, hashes = distinct(found)
+        index, place, _, hashes, _ = distinct(found)
         counts = joined([x[2] for x in found], np.int64)[index]
         to = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         sizes = np.bincount(np.unique(to, return_inverse=True)[1], counts).astype(np.int64) if len(to) else []

@@ -17,7 +17,7 @@ SHALLOW_WORDS = 3
 class BlindTrie:
     """Suffixes of ``data`` by their first ``depth`` bytes; equal ones share a leaf."""
 
-    def __init__(self, data: bytes, depth: int):
+    def __init__(self, data: memoryview, depth: int):
         self.data, self.depth, self.root = data, depth, None
 
     def add(self, start: int) -> None:
@@ -91,7 +91,7 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[n
         starts[swap], starts[swap + 1] = starts[swap + 1], starts[swap].copy()
         same[pairs[undecided[apart]] + 1] = False
         undecided = undecided[~apart]
-    text = data.tobytes()
+    text = memoryview(np.ascontiguousarray(data))
     for at, n in zip(first[size > 2].tolist(), size[size > 2].tolist(), strict=True):
         trie = BlindTrie(text, depth)
         for start in starts[at : at + n].tolist():

@@ -20,6 +20,8 @@ from catchlens.llm.rolling import Texts, slices
 # Pieces that a worker remembers before it starts afresh, which bounds its memory.
 REMEMBERED = 900_000
 
+SLICE_BYTES = 2_000_000
+
 # First bytes of characters that can be white space beyond ASCII, and the ASCII controls that some definitions count.
 _BLANKS = np.zeros(256, dtype=bool)
 _BLANKS[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20), 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -92,6 +94,6 @@ encoder = lru_cache(maxsize=1)(Encoder)
 
 def encoded(column: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[tuple[Texts, np.ndarray, np.ndarray]]:
     """Slices of a string column with the ids of their texts, each closed by ``end_id``, and where each text's begin."""
-    for texts in slices(column):
+    for texts in slices(column, SLICE_BYTES):
         ids, first = encoder(tokenizer_file).encode(texts)
         yield texts, np.insert(ids, first[1:], end_id).astype(np.uint32), first + np.arange(len(first))
