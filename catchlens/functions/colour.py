@@ -15,9 +15,10 @@ def colour_class(value: Column, lo: Column, hi: Column, n_colours: int = N_COLOU
     class is rounded half to even. The order of operations is kept fixed so
     that ties at .5 fall the same way everywhere:
     a = (1 - n) / (sqrt(lo) - sqrt(hi)), b = n - a * sqrt(hi),
-    class = round_half_even(a * sqrt(value) + b). NULL when lo equals hi.
+    class = round_half_even(a * sqrt(value) + b). NULL when lo equals hi, or
+    differs from it so little that their roots are equal.
     """
-    a = F.lit(float(1 - n_colours)) / (F.sqrt(lo) - F.sqrt(hi))
+    a = F.try_divide(F.lit(float(1 - n_colours)), F.sqrt(lo) - F.sqrt(hi))
     b = F.lit(float(n_colours)) - a * F.sqrt(hi)
     scaled = a * F.sqrt(value) + b
     return F.when(lo != hi, F.bround(scaled, 0).cast("int"))

@@ -25,7 +25,7 @@ def country_records(countries: DataFrame) -> DataFrame:
     )
 
 
-def cells_by_year(heat: DataFrame) -> DataFrame:
+def cells_by_year(heat: DataFrame, colour: bool = True) -> DataFrame:
     """One row per year: ``year, json`` with the year's cells as an ordered JSON array.
 
     Cells are ordered by catch descending, then cell text ascending, by
@@ -36,14 +36,13 @@ def cells_by_year(heat: DataFrame) -> DataFrame:
         (-F.col("catch_weight")).alias("k"),
         F.col("polygon").alias("Polygon"),
         F.col("catch_weight").alias("CatchWeightT"),
-        F.col("color").alias("color"),
+        *([F.col("color")] if colour else []),
     )
+    shown = ["Polygon", "CatchWeightT", *(["color"] if colour else [])]
     per_year = heat.groupBy("year").agg(F.sort_array(F.collect_list(keyed)).alias("cells"))
     return per_year.select(
         "year",
-        F.to_json(
-            F.transform("cells", lambda c: F.struct(c["Polygon"].alias("Polygon"), c["CatchWeightT"].alias("CatchWeightT"), c["color"].alias("color")))
-        ).alias("json"),
+        F.to_json(F.transform("cells", lambda c: F.struct(*(c[name].alias(name) for name in shown)))).alias("json"),
     )
 
 

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, group_col: str, max_rounds: int = 1000
-) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, group_col: str) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has ``group_col, node``; ``links`` has ``group_col, src, dst``
@@ -23,7 +21,7 @@ def connected_components(
     )
     edges = edges.checkpoint(eager=True)
     labels = nodes.select(group_col, "node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(
             labels.select(group_col, F.col("node").alias("src"), F.col("label").alias("offer")),
             [group_col, "src"],
@@ -41,5 +39,4 @@ def connected_components(
         )
         labels = updated.select(group_col, "node", "label")
         if not updated.where("changed").limit(1).count():
-            break
-    return labels
+            return labels

@@ -820,9 +820,10 @@ def regions_met(shapes: DataFrame, regions: Sequence[str]) -> DataFrame:
 def cells_meeting_regions(cells: DataFrame, id_col: str, wkt_col: str, regions: Sequence[str]) -> DataFrame:
     """``id_col, region_id`` for each valid cell meeting each region."""
     shapes = shape_table(cells, id_col, wkt_col)
-    valid = validity_of(shapes).where("is_valid").select("gid")
-    left = shapes.join(valid, "gid", "left_semi").select("gid", "shape")
-    hits = regions_met(left, regions)
+    # Few cells meet a region, so only those are checked for validity.
+    hits = regions_met(shapes.select("gid", "shape"), regions).checkpoint(eager=True)
+    met = shapes.join(hits.select("gid").distinct(), "gid", "left_semi")
+    hits = hits.join(validity_of(met).where("is_valid").select("gid"), "gid", "left_semi")
     # The matches are dimension-sized; writing them to the checkpoint folder
     # keeps the geometry plan out of every fact query that filters on them.
     matched = hits.select(F.col("gid").alias(id_col), F.col("region_id"))

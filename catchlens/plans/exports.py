@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catchlens.operators import export
 from catchlens.plans import reports
+from catchlens.plans.geometry import TWO_REGIONS
 
 
 def _out(spark: SparkSession, source_dir: str, name: str, out_dir: str | None) -> str:
@@ -27,35 +30,94 @@ def country_json_export(spark: SparkSession, source_dir: str, out_dir: str | Non
     return _write_lines(docs, _out(spark, source_dir, "country_json", out_dir))
 
 
-def heatmap_json_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the heat map keyed by year: one line ``{"<year>": [cells...]}`` per year.
+def _write_document(items: DataFrame, path: str, opening: str, closing: str, between: str = "") -> None:
+    """Write items as one JSON text, spread over part files that are joined in the order of their names.
 
-    Returns ``year, json`` with the year's ordered cell array.
+    ``items`` has ``part`` (from 0), ``position`` and ``json``; it is sorted by
+    both. ``between`` separates two parts.
     """
-    per_year = export.cells_by_year(reports.catch_heatmap(spark, source_dir))
-    keyed = per_year.select(
-        "year",
-        F.concat(F.lit('{"'), F.col("year").cast("string"), F.lit('":'), F.col("json"), F.lit("}")).alias("doc"),
-    )
-    path = _out(spark, source_dir, "heatmap_json", out_dir)
-    keyed.select(F.col("doc").alias("json")).write.mode("overwrite").text(path)
+    marks = [(-1, 0, opening), (0, 1 << 30, between), (9, 0, closing)]
+    marks = items.sparkSession.createDataFrame(marks, "part int, position int, json string")
+    firsts = items.groupBy("part").agg(F.min("position").alias("first"))
+    comma = F.when(F.col("position") > F.col("first"), ",").otherwise("")
+    lines = items.join(firsts, "part").select("part", "position", F.concat(comma, "json").alias("json"))
+    lines.unionByName(marks).orderBy("part", "position").select("json").write.mode("overwrite").text(path)
+
+
+def _written_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once, for writing it and returning it."""
+    return df.checkpoint(eager=True)
+
+
+def _year_keyed(spark: SparkSession, cells: DataFrame, path: str) -> DataFrame:
+    """Write ``year, json`` rows as one document keyed by year text, years ascending, and return them."""
+    per_year = _written_once(cells)
+    entry = F.concat(F.lit('"'), F.col("year").cast("string"), F.lit('":'), F.col("json"))
+    _write_document(per_year.select(F.lit(0).alias("part"), F.col("year").alias("position"), entry.alias("json")), path, "{", "}")
     return per_year
 
 
-def series_and_cells_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the wide species series and the cell record counts as the two-part answer.
+def heatmap_json_export(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, regions: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the heat map as one JSON document: each year's cells, the largest catch first."""
+    heat = reports.catch_heatmap(spark, source_dir, regions=regions)
+    path = _out(spark, source_dir, "heatmap_in_regions_json" if regions else "heatmap_json", out_dir)
+    return _year_keyed(spark, export.cells_by_year(heat), path)
+
+
+def heatmap_json_in_regions_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the heat map of two drawn regions as one JSON document."""
+    return heatmap_json_export(spark, source_dir, out_dir, TWO_REGIONS)
 
-    Rows are ``part, json`` with ``part`` 'series' (one per year) then 'cells'
-    (one per cell). The two parts are written as ``part=series`` and
-    ``part=cells`` folders of JSON lines.
+
+def located_cells_json_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the located catch of each year's cells as one JSON document, the largest catch first."""
+    cells = export.cells_by_year(reports.cell_catch_by_year(spark, source_dir), colour=False)
+    return _year_keyed(spark, cells, _out(spark, source_dir, "located_cells_json", out_dir))
+
+
+def species_lists_json_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lists of both species pickers, each as one JSON array in the order shown.
+
+    Returns ``list`` ('catch' or 'grid'), ``position`` from 1 and ``json``.
     """
-    series = export.wide_series_records(reports.species_series(spark, source_dir)).select(
-        F.lit("series").alias("part"), F.lit(0).alias("ord"), "json"
-    )
-    cells = export.cell_count_records(reports.cell_record_counts(spark, source_dir)).select(
-        F.lit("cells").alias("part"), F.lit(1).alias("ord"), "json"
-    )
-    both = series.unionByName(cells)
-    path = _out(spark, source_dir, "series_and_cells", out_dir)
-    both.select("part", "json").write.mode("overwrite").partitionBy("part").text(path)
-    return both.orderBy("ord").select("part", "json")
+    found = []
+    pickers = {
+        "catch": (reports.species_with_catch(spark, source_dir), ["name", "id"]),
+        "grid": (reports.species_in_grid(spark, source_dir), ["name", "scientific_name"]),
+    }
+    for name, (species, order) in pickers.items():
+        place = F.row_number().over(Window.orderBy(*(F.col(c).asc_nulls_last() for c in order)))  # a row for each species
+        fields = {c: F.col(c).cast("string") for c in species.columns}
+        listed = species.select(F.lit(name).alias("list"), place.alias("position"), F.to_json(F.struct(*(v.alias(c) for c, v in fields.items()))).alias("json"))
+        listed = _written_once(listed)
+        path = _out(spark, source_dir, f"species_{name}_json", f"{out_dir}/{name}" if out_dir else None)
+        _write_document(listed.select(F.lit(0).alias("part"), "position", "json"), path, "[", "]")
+        found.append(listed)
+    return found[0].unionByName(found[1])
+
+
+def _pair(series: DataFrame, cells: DataFrame, path: str) -> DataFrame:
+    """Write the two-part answer of a chart as one JSON pair: the series by year first, the cells second."""
+    years = series.select(F.lit(0).alias("part"), F.get_json_object("json", "$.SeasonYear").cast("int").alias("position"), "json")
+    place = F.row_number().over(Window.orderBy("json"))  # a row for each map cell
+    both = _written_once(years.unionByName(cells.select(F.lit(1).alias("part"), place.alias("position"), "json")))
+    _write_document(both, path, "[[", "]]", "],[")
+    named = F.when(F.col("part") == 0, "series").otherwise("cells")
+    return both.orderBy("part", "position").select(named.alias("part"), "json")
+
+
+def series_and_cells_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the located species series in wide form and the record counts of the cells."""
+    series = export.wide_series_records(reports.species_series(spark, source_dir))
+    cells = export.cell_count_records(reports.cell_record_counts(spark, source_dir))
+    return _pair(series, cells, _out(spark, source_dir, "series_and_cells", out_dir))
+
+
+def grid_series_and_cells_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the grid species series in wide form and the coloured cells."""
+    series = export.wide_series_records(reports.grid_species_series(spark, source_dir))
+    dense = reports.cell_density_classes(spark, source_dir)
+    cells = export.json_records(dense, {"polygons": F.col("polygon"), "freq": F.col("freq"), "color": F.col("color")})
+    return _pair(series, cells, _out(spark, source_dir, "grid_series_and_cells", out_dir))

@@ -112,7 +112,8 @@ def catch_by_country_for_species(spark: SparkSession, source_dir: str) -> DataFr
 def species_with_catch(spark: SparkSession, source_dir: str, end: int = DEFAULT_END) -> DataFrame:
     """Code and scientific name of every species with a positive tonnes total catch up to ``end``."""
     wh = _wh(spark, source_dir)
-    recs = records.catch_records(wh, facts=wh.total_catches, gear_key=GEAR_ATLAS, keep=("id_catchunit",))
+    caught = wh.total_catches.where("v_catch > 0")  # reaches the scan; NaN passes and is sorted out below
+    recs = records.catch_records(wh, facts=caught, gear_key=GEAR_ATLAS, keep=("id_catchunit",))
     kept = recs.where(records.report_filter(None, end))
     return aggregates.species_pairs(kept)
 
@@ -410,3 +411,12 @@ def star_mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         grid_w.alias("grid_weight"),
         (star_w - grid_w).alias("difference"),
     )
+
+
+# Species codes of the cell report for chosen species; one of them has no catch.
+CELL_REPORT_SPECIES = ("EVS", "PVN", "AAX", "ZZZ")
+
+
+def cell_catch_by_year_for_species(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Located catch per year and cell for chosen species codes over 1990-2005."""
+    return cell_catch_by_year(spark, source_dir, 1990, 2005, CELL_REPORT_SPECIES)

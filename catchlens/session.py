@@ -87,4 +87,5 @@ def source_tag(source_dir: str) -> str:
     """A short stable tag for a source folder, to keep per-source state apart."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    where = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(where.encode()).hexdigest()[:12]

@@ -14,28 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchlens.sources import schemas
-from catchlens.sources.tables import Warehouse, clean_measure, read_table
+from catchlens.sources.tables import Warehouse, check_every_file, clean_measure, read_table, table_path
 
 
-# Files written per value of the partition column: rows of one year are spread
-# over this many tasks by a hash of the whole row, so a year never lands in a
-# single task and every task writes few files.
-FILES_PER_PARTITION = 4
-
-
-def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), files_per_partition: int = FILES_PER_PARTITION
-) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing any earlier table; return it read back.
 
-    With ``partition_by``, rows are first clustered on the partition columns
-    plus a deterministic hash bucket (stable under task retries), so each
-    output folder gets about ``files_per_partition`` files.
+    With ``partition_by``, rows of one value come together in few files, and
+    values with many rows are split over as many tasks as their size needs.
     """
-    if partition_by:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_partition)))
-        df = df.repartition(*[F.col(c) for c in partition_by], bucket)
-    writer = df.write.mode("overwrite")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -65,6 +53,7 @@ def land_table(
 ) -> DataFrame:
     """Land one export table into the lake with its declared schema, NaN measures as NULL."""
     path = out_path or lake_path(spark, source_dir, name)
+    check_every_file(spark, table_path(source_dir, name), schemas.TABLES[name], name)
     return write_table(_typed_facts(spark, source_dir, name), path, partition_by)
 
 

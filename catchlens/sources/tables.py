@@ -8,6 +8,7 @@ rows and bytes have been measured and checked against a bound.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,18 @@ def read_path(spark: SparkSession, path: str, declared: T.StructType, what: str
     return spark.read.schema(declared).parquet(path)
 
 
+def check_every_file(spark: SparkSession, path: str, declared: T.StructType, what: str) -> None:
+    """Raise when any file at ``path`` differs from the declared schema.
+
+    Spark takes a folder's schema from one of its files, and a column that
+    another one lacks is read as NULL. Only the files' footers are read here.
+    """
+    with ThreadPoolExecutor(16) as pool:
+        files = spark.read.schema(declared).parquet(path).inputFiles()
+        for file, schema in zip(files, pool.map(lambda file: spark.read.parquet(file).schema, files), strict=True):
+            check_schema(schema, declared, f"{what} ({file})")
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one warehouse table with its declared schema."""
     return read_path(spark, table_path(source_dir, name), schemas.TABLES[name], name)

@@ -31,6 +31,7 @@ from catchlens.sources.tables import Warehouse, clean_measure, table_path
 # catches up on a large backlog, without turning it into thousands of tiny
 # batches that each rewrite the result table.
 MAX_FILES_PER_TRIGGER = 1000
+MAX_FILE_AGE = "100000d"
 
 
 def stream_table(
@@ -41,10 +42,13 @@ def stream_table(
     The table may be one Parquet file or a folder of them; each trigger takes
     at most ``max_files_per_trigger`` new files, oldest first.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    # Copied files keep old times; by default those older than a week would be skipped.
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(table_path(source_dir, name) + "*")
+    # A pattern that matches this name alone: a plain path to a single file is refused.
+    path = table_path(source_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 # Version of the streaming jobs' state layout. Progress and state saved by a
@@ -165,7 +169,9 @@ def streaming_country_year_upsert(spark: SparkSession, source_dir: str) -> DataF
         merge(_strict_total(changed), batch_id)
 
     run_until_caught_up(totals, "update", sink, checkpoint, "country_year_upsert_stream")
-    return read_latest_version(spark, path)
+    latest = read_latest_version(spark, path)
+    empty = "year int, country string, catch_weight double"
+    return spark.createDataFrame([], empty) if latest is None else latest
 
 
 def streaming_cell_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
