@@ -177,7 +177,7 @@ def scored(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFram
     known = known.orderBy(F.xxhash64("doc_id")).limit(sample)
     fitting = rows.join(F.broadcast(known), "doc_id").select("quality", "features").toArrow()  # at most ``sample`` labels
     anyone = rows.where(~held_out()).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(sample).select("features").toArrow()
-    matrix = lambda table: np.array(table["features"].to_pylist(), dtype=np.float32).reshape(len(table), -1)
+    matrix = lambda table: np.array(table["features"].to_pylist(), dtype=np.float32)
     quality = np.asarray(fitting["quality"])
     positive = matrix(fitting)[quality == 1]
     model = Classifier(positive, matrix(anyone), float(np.mean(quality == 1))) if len(positive) else None

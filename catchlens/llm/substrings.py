@@ -8,6 +8,8 @@ are sorted. Equal strings end up as neighbours.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +94,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
                 content[i] = data[a:b]
         to = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         part, first = np.unique(to, return_index=True)
-        cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(to)], strict=True))
+        cuts = list(pairwise([*first.tolist(), len(to)]))
         binary = lambda values: pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary())
         return pa.table(
             {
