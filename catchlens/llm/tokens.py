@@ -1,16 +1,19 @@
 """Token ids of many texts, with the public tokenizer file that the caller names.
 
 A byte-level tokenizer cuts a text before every space that a visible character
-follows, between a letter and a stop, and after a line end before a visible
-character. So the pieces between such cuts can be encoded on their own. Each
+follows, between a letter and a stop, and on both sides of a line end before a
+visible character. So the pieces between such cuts can be encoded on their own. Each
 worker encodes a piece once and looks it up afterwards; most of a corpus is
-words it has met before.
+words it has met before. New pieces that start with such a space are strung
+together again, because the tokenizer handles a few longer texts in less time.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +39,16 @@ class Encoder:
     """Encodes texts, remembering the ids of their pieces by hash."""
 
     def __init__(self, tokenizer_file: str):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.token_bytes[i] = len(token)  # byte-level tokens are written with one character for each byte
         self.forget()
 
     def forget(self) -> None:
@@ -53,8 +62,11 @@ class Encoder:
         if not n:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         cut = np.zeros(n + 1, dtype=bool)
-        cut[: n - 1] = (data[:-1] == 0x20) & ~_BLANKS[data[1:]]
-        cut[1:n] |= (_LETTERS[data[:-1]] & _STOPS[data[1:]]) | ((data[:-1] == 0x0A) & ~_BLANKS[data[1:]])
+        visible = ~_BLANKS[data[1:]]
+        visible[texts.offsets[(texts.offsets > 0) & (texts.offsets < n)] - 1] = False  # nothing follows the end of a text
+        line_end = (data[:-1] == 0x0A) & visible
+        cut[: n - 1] = ((data[:-1] == 0x20) & visible) | line_end
+        cut[1:n] |= (_LETTERS[data[:-1]] & _STOPS[data[1:]]) | line_end
         cut[texts.offsets] = True
         cut[n] = False
         start = np.flatnonzero(cut)
@@ -67,10 +79,7 @@ class Encoder:
         places = list(map(self.places.get, keys))
         new = [k for k, place in enumerate(places) if place is None]
         if new:
-            raw = data.tobytes()
-            spans = zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)
-            encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)
-            self._remember([keys[k] for k in new], [x.ids for x in encoded])
+            self._remember([keys[k] for k in new], *self._encoded(data, start[first[new]], end[first[new]]))
             places = list(map(self.places.get, keys))
         place = np.array(places)[piece]
         begin = self.bounds[place]
@@ -79,13 +88,24 @@ class Encoder:
         ids = self.ids[np.arange(to[-1]) + np.repeat(begin - to + count, count)]
         return ids, np.r_[0, to][np.searchsorted(start, texts.offsets)]
 
-    def _remember(self, keys: list[int], ids: list[list[int]]) -> None:
+    def _encoded(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces of ``data`` from ``start`` to ``end``, and where each piece's end among them."""
+        spaced = (end - start > 1) & (data[start] == 0x20) & ~_BLANKS[data[np.minimum(start + 1, len(data) - 1)]]
+        raw = data.tobytes()
+        pieces = [raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+        cuts = [0, *(np.flatnonzero(~spaced[1:]) + 1).tolist(), len(pieces)]
+        texts = [b"".join(pieces[a:b]).decode() for a, b in pairwise(cuts)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in encoded), dtype=np.uint32)
+        return ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(end - start)) + 1
+
+    def _remember(self, keys: list[int], ids: np.ndarray, ends: np.ndarray) -> None:
         at = len(self.places)
-        ends = self.bounds[at] + np.cumsum([len(x) for x in ids])
-        while ends[-1] > len(self.ids):
+        begin = self.bounds[at]
+        while begin + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.bounds[at] : ends[-1]] = [i for x in ids for i in x]
-        self.bounds[at + 1 : at + 1 + len(ids)] = ends
+        self.ids[begin : begin + len(ids)] = ids
+        self.bounds[at + 1 : at + 1 + len(ends)] = begin + ends
         self.places.update(zip(keys, range(at, at + len(keys)), strict=True))
 
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from catchlens.llm.benchmark_leaks import leaks
@@ -23,6 +24,7 @@ from catchlens.llm.secrets import secret_spans, with_secrets, without_secrets
 from catchlens.llm.substrings import without_repeated_strings
 from catchlens.llm.suffixes import sorted_suffixes
 from catchlens.llm.token_files import read_tokens, write_tokens
+from catchlens.llm.tokens import encoded
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, chunk string, part int, length int"  # the last three clash with inner names
@@ -120,6 +122,19 @@ def test_token_files_round_trip(spark, docs, tokenizer_file, tmp_path):
         before += len(ids)
 
 
+def test_ids_equal_the_tokenizers_own_around_blanks_and_stops(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    rng, whole = random.Random(4), Tokenizer.from_file(tokenizer_file)
+    whole.encode_special_tokens = True
+    signs = [*"  \n\n\t\r\x0b\x1c\x85\xa0\u2003aBé1'.,:!?)", "'s", "23", "<|endoftext|>", "\U0001f600"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(14))) for _ in range(5000)]
+    for part, ids, first in encoded(pa.array(texts), tokenizer_file, end_id=0):
+        for k in range(len(part)):
+            own = whole.encode(texts[part.first + k], add_special_tokens=False).ids
+            assert ids[first[k] : first[k + 1]].tolist() == [*own, 0]
+
+
 def test_packing_keeps_every_token(docs, tokenizer_file):
     pieces = token_pieces(docs, tokenizer_file, capacity=256)
     rows = packed(pieces, 256)
