@@ -17,13 +17,18 @@ from catchlens.sources import schemas
 from catchlens.sources.tables import Warehouse, check_every_file, clean_measure, read_table, table_path
 
 
+def spread(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of one partition value together, split over as many tasks as their size needs."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing any earlier table; return it read back.
 
-    With ``partition_by``, rows of one value come together in few files, and
-    values with many rows are split over as many tasks as their size needs.
+    With ``partition_by``, each value gets a folder; ``spread`` the rows first
+    to keep the number of files small.
     """
-    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -54,7 +59,8 @@ def land_table(
     """Land one export table into the lake with its declared schema, NaN measures as NULL."""
     path = out_path or lake_path(spark, source_dir, name)
     check_every_file(spark, table_path(source_dir, name), schemas.TABLES[name], name)
-    return write_table(_typed_facts(spark, source_dir, name), path, partition_by)
+    facts = _typed_facts(spark, source_dir, name)
+    return write_table(spread(facts, partition_by) if partition_by else facts, path, partition_by)
 
 
 def catch_facts_snapshot(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
@@ -84,15 +90,15 @@ def grid_mart_from_star(wh: Warehouse) -> DataFrame:
     """Tonnes per cell, year, month, gear, flag and species, rebuilt from the star.
 
     Facts in tonnes units are joined to time, geometry, gear (atlas key), flag
-    and species, and left-joined to the scientific names. The first
-    aggregation groups on the numeric area key; cell texts (up to tens of
-    kilobytes) are attached afterwards and a second, much smaller
-    aggregation merges areas that share one text.
+    and species, and left-joined to the scientific names. Cell texts take up
+    to tens of kilobytes, so a hash stands for each text while rows are
+    summed and spread for writing; the text itself joins last, in place.
     """
     facts = wh.catches.where(F.col("id_catchunit").isin(1, 3))
+    areas = wh.dim("areas_with_geom").where(F.col("geom").isNotNull()).withColumn("cell", F.xxhash64("geom"))
     joined = (
         facts.join(wh.dim("time_dim"), "id_time")
-        .join(wh.dim("areas_with_geom").where(F.col("geom").isNotNull()).select("id_area"), "id_area")
+        .join(areas.select("id_area", "cell"), "id_area")
         .join(wh.dim("gear_labels").withColumnRenamed("id_gear", "id_geargroup_atlas"), "id_geargroup_atlas")
         .join(wh.dim("flag_labels").withColumnRenamed("id_flag", "id_flag_standard"), "id_flag_standard")
         .join(wh.dim("species").withColumnRenamed("id_species", "id_species_standard"), "id_species_standard")
@@ -102,21 +108,17 @@ def grid_mart_from_star(wh: Warehouse) -> DataFrame:
             "left",
         )
     )
-    by_area = joined.groupBy(
+    by_cell = joined.groupBy(
         "year",
         "month",
-        "id_area",
+        "cell",
         F.col("codesource_gear").alias("gear"),
         F.col("codesource_flag").alias("flag"),
         F.col("codesource_species").alias("species"),
         F.col("scientific_name").alias("species_scientific_name"),
     ).agg(F.sum(clean_measure("v_catch")).alias("value"), F.count(F.lit(1)).alias("n_records"))
-    geoms = wh.dim("areas_with_geom").where(F.col("geom").isNotNull())
-    return (
-        by_area.join(geoms, "id_area")
-        .groupBy(*MART_GRAIN)
-        .agg(F.sum("value").alias("value"), F.sum("n_records").cast("long").alias("n_records"))
-    )
+    texts = areas.select("cell", "geom").distinct()
+    return spread(by_cell, ["year"]).join(texts, "cell").select(*MART_GRAIN, "value", "n_records")
 
 
 def build_grid_mart(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from catchlens.plans import reports
+from catchlens.sources.lake import grid_mart_from_star
+from catchlens.sources.tables import Warehouse
 
 
 def _plan(df) -> str:
@@ -49,3 +51,11 @@ def test_grid_year_filter_reaches_the_scan(spark, sf001):
 def test_country_report_reads_only_needed_columns(spark, sf001):
     text = _plan(reports.catch_by_country(spark, sf001))
     assert "loaded_at" not in text
+
+
+def test_grid_rebuild_never_shuffles_cell_texts(spark, sf001):
+    """Only the distinct texts themselves are exchanged, never the summed rows with a text each."""
+    plan = grid_mart_from_star(Warehouse(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("REBALANCE")]
+    assert "BroadcastHashJoin [cell" in above
+    assert "Exchange" not in above.rsplit("\n", 1)[0]
