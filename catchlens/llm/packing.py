@@ -134,8 +134,9 @@ def sequences(pieces: DataFrame) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of ``docs`` with a checksum of its ids and its place in the training sequences."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(docs, tokenizer_file)
-    return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    pieces = token_pieces(docs, tokenizer_file).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    # Written first, so that a task needs one Python worker at a time and few of them hold a tokenizer.
+    return packed(stored(pieces, "token_pieces"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
