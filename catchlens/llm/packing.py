@@ -24,6 +24,48 @@ from catchlens.llm.tokens import encoded
 CAPACITY = 1024
 DOCUMENT_END = 2
 
+RANKS = "_task int, _rank long"
+
+
+def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts, ids, first in encoded(batch["text"], tokenizer_file, end_id):
+            sizes = np.diff(first)
+            pieces = -(-sizes // capacity)
+            text = np.repeat(np.arange(len(texts)), pieces)
+            piece = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            length = np.minimum(sizes[text] - start, capacity)
+            raw, at = ids.astype("<u4").tobytes(), 4 * (first[text] + start)
+            blobs = [raw[a:b] for a, b in zip(at.tolist(), (at + 4 * length).tolist(), strict=True)]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": batch["doc_id"].take(pa.array(text + texts.first)),
+                    "piece": pa.array(piece, pa.int32()),
+                    "start": start,
+                    "length": length,
+                    "ids": pa.array(blobs, pa.binary()),
+                }
+            )
+
+
+def _ranked(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Adds the task and each piece's rank among the task's pieces of its length."""
+    task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
+    for batch in batches:
+        length = np.asarray(batch["length"])
+        order = np.argsort(length, kind="stable")
+        found, first, count = np.unique(length[order], return_index=True, return_counts=True)
+        rank = np.empty(len(length), dtype=np.int64)
+        rank[order] = np.arange(len(length)) - np.repeat(first - seen[found], count)
+        seen[found] += count
+        tasks = pa.array(np.full(len(length), task), pa.int32())
+        yield pa.RecordBatch.from_arrays([*batch.columns, tasks, pa.array(rank)], [*batch.schema.names, "_task", "_rank"])
+
+
+def _piece_fields(docs: DataFrame) -> str:
+    return f"doc_id {dict(docs.dtypes)['doc_id']}, piece int, start long, length long, ids binary"
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = DOCUMENT_END) -> DataFrame:
     """The token ids of every document, closed by ``end_id``, in pieces of at most ``capacity``.
@@ -33,31 +75,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     integers. All pieces but the last are full. Null and empty texts hold
     ``end_id`` alone; other columns are ignored.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts, ids, first in encoded(batch["text"], tokenizer_file, end_id):
-                sizes = np.diff(first)
-                pieces = -(-sizes // capacity)
-                text = np.repeat(np.arange(len(texts)), pieces)
-                piece = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                start = piece * capacity
-                length = np.minimum(sizes[text] - start, capacity)
-                raw, at = ids.astype("<u4").tobytes(), 4 * (first[text] + start)
-                blobs = [raw[a:b] for a, b in zip(at.tolist(), (at + 4 * length).tolist(), strict=True)]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch["doc_id"].take(pa.array(text + texts.first)),
-                        "piece": pa.array(piece, pa.int32()),
-                        "start": start,
-                        "length": length,
-                        "ids": pa.array(blobs, pa.binary()),
-                    }
-                )
-
-    id_type = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    cut = lambda batches: _cut(batches, tokenizer_file, capacity, end_id)
+    return docs.select("doc_id", "text").mapInArrow(cut, _piece_fields(docs))
 
 
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -68,21 +87,15 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     two new ones must not be among them.
     """
 
-    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
-            length = np.asarray(batch["length"])
-            order = np.argsort(length, kind="stable")
-            found, first, count = np.unique(length[order], return_index=True, return_counts=True)
-            rank = np.empty(len(length), dtype=np.int64)
-            rank[order] = np.arange(len(length)) - np.repeat(first - seen[found], count)
-            seen[found] += count
-            tasks = pa.array(np.full(len(length), task), pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, tasks, pa.array(rank)], [*batch.schema.names, "_task", "_rank"])
-
-    columns = pieces.columns
     fields = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    rows = stored(pieces.mapInArrow(ranked, f"{fields}, _task int, _rank long"), "pieces")
+    return _placed(pieces.mapInArrow(lambda batches: _ranked(batches, capacity), f"{fields}, {RANKS}"), capacity)
+
+
+def _placed(ranked: DataFrame, capacity: int) -> DataFrame:
+    """The places of pieces that carry their task and rank."""
+    rows = stored(ranked, "pieces", compression="zstd")
+    columns = [name for name in rows.columns if name not in ("_task", "_rank")]
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in rows.select(columns).dtypes)
     counts = stored(rows.groupBy("_task", "length").agg(F.count("*").alias("n")), "piece_counts")
     histogram = np.zeros(capacity + 1, dtype=np.int64)
     for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():  # a row for each length
@@ -125,20 +138,26 @@ def _places(histogram: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """The token ids of each sequence, from packed pieces that still carry their ``ids``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit(b""), lambda whole, part: F.concat(whole, part["ids"]))
-    return pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("ids"))
+    """The training sequences that packed pieces with their ``ids`` make up.
+
+    Returns ``sequence_id``, ``length``, ``ids`` and ``pieces``: the offset,
+    document, piece, start and length of everything in the sequence, in order.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
+    whole = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
+    return whole.select("sequence_id", "length", joined.alias("ids"), F.transform("parts", lambda x: x.dropFields("ids")).alias("pieces"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece of ``docs`` with a checksum of its ids and its place in the training sequences."""
+    """Every piece of ``docs`` with its ids and its place in the training sequences."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(docs, tokenizer_file).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    # Written first, so that a task needs one Python worker at a time and few of them hold a tokenizer.
-    return packed(stored(pieces, "token_pieces"))
+    # Cut and ranked in one go, so that a task needs one Python worker at a time and few of them hold a tokenizer.
+    cut = lambda batches: _ranked(_cut(batches, tokenizer_file, CAPACITY, DOCUMENT_END), CAPACITY)
+    return _placed(docs.select("doc_id", "text").mapInArrow(cut, f"{_piece_fields(docs)}, {RANKS}"), CAPACITY)
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The documents of a source folder, packed into sequences of 1,024 tokens."""
-    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    """The documents of a source folder, packed into sequences of 1,024 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -10,7 +10,8 @@ Each stage works on everything that the one before it kept:
 
 Stages take the session, the documents and the source folder, which also holds
 ``labels`` and ``benchmark``. All but the last return documents with the
-columns they came with. Documents without a ``doc_id`` pass the filters, since
+columns they came with; the last returns a row for each sequence, with its
+token ids and what it holds of which document. Documents without a ``doc_id`` pass the filters, since
 nothing can be told about them; so do empty results.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from catchlens.llm.benchmark_leaks import leaks
 from catchlens.llm.near_duplicates import near_duplicate_groups
-from catchlens.llm.packing import pack_documents
+from catchlens.llm.packing import pack_documents, sequences
 from catchlens.llm.quality import scored
 from catchlens.llm.secrets import without_secrets
 from catchlens.llm.storage import stored
@@ -53,7 +54,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return pack_documents(docs)
+    return sequences(pack_documents(docs))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from catchlens.llm.benchmark_leaks import leaks
 from catchlens.llm.chats import rendered
 from catchlens.llm.configurations import configurations
@@ -146,6 +147,20 @@ def test_packing_keeps_every_token(docs, tokenizer_file):
     assert len(whole) <= -(-sum(r.length for r in whole.values()) // 256) + 1
 
 
+def test_the_pipeline_ends_in_token_ids(spark, docs, tokenizer_file, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer_file))
+    encode, found = Tokenizer.from_file(tokenizer_file).encode, {}
+    for row in corpus_pipeline.pack(spark, docs, "").collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(ids) == row.length == sum(x.length for x in row.pieces) <= 1024
+        found |= {(x.doc_id, x.start): ids[x.offset : x.offset + x.length] for x in row.pieces}
+    for i, text in enumerate(_texts()):
+        own = [x for key in sorted(found) if key[0] == i for x in found[key]]
+        assert own == [*encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def test_configurations_use_every_piece_once():
     counts = np.bincount(np.random.default_rng(1).integers(1, 65, 5000), minlength=65)
     used, total = configurations(counts), np.zeros(65, dtype=int)
