@@ -170,7 +170,8 @@ def scored(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFram
 
     Returns for each row ``doc_id``, ``held_out``, ``score`` (0 to 1) and
     ``predicted``, 1 from a score of 0.7. Null and empty texts are scored like
-    any other. Other columns are ignored. Without any positive, all score 0.5.
+    any other. Other columns are ignored. Without any positive nothing can be
+    learnt: all score 0.5, and ``predicted`` is null.
     """
     rows = stored(with_features(docs), "features")
     known = labels.where("quality IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -190,7 +191,8 @@ def scored(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFram
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64())})
 
     result = rows.mapInArrow(score, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
-    return result.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= GOOD if model else F.lit(None)).cast("int")
+    return result.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

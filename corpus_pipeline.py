@@ -11,8 +11,9 @@ Each stage works on everything that the one before it kept:
 Stages take the session, the documents and the source folder, which also holds
 ``labels`` and ``benchmark``. All but the last return documents with the
 columns they came with; the last returns a row for each sequence, with its
-token ids and what it holds of which document. Documents without a ``doc_id`` pass the filters, since
-nothing can be told about them; so do empty results.
+token ids and what it holds of which document. Documents without a ``doc_id``
+pass the filters, since nothing can be told about them; so do empty results.
+Without labels to learn from, ``quality`` keeps all documents.
 """
 
 from __future__ import annotations

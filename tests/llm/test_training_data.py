@@ -217,6 +217,11 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.9
 
 
+def test_without_labels_all_documents_are_kept(spark, docs, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == len(_texts())
+
+
 def test_empty_tables(spark, tokenizer_file):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = none.withColumnRenamed("doc_id", "item_id")
