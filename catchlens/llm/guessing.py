@@ -29,17 +29,16 @@ _WORD = re.compile(r"[^\W\d_][^\W\d_A-Z]{2,}")
 ANY_WORD, ANY_DATE, ONE_CHARACTER = 5.0, 4.9, 1.3
 
 
-def guesses(value: str) -> float:
-    """The power of ten of the guesses that ``value`` withstands; 0 for an empty one."""
+def guesses(value: str, enough: float = float("inf")) -> float:
+    """The power of ten of the guesses that ``value`` withstands; 0 for an empty one.
+
+    Once it is certain to reach ``enough``, a number from there on is returned
+    without a look at the rest.
+    """
     n, lower = len(value), value.lower()
     if len(lower) != n:
         lower = value
     parts: list[list[tuple[int, float]]] = [[] for _ in range(n)]  # by start: end and cost
-    for start in range(n):
-        for end in range(start + 3, min(n, start + _LONGEST) + 1):
-            if rank := _RANKS.get(lower[start:end]):
-                capitals = value[start:end] != lower[start:end]
-                parts[start].append((end, log10(rank + 1) + 0.3 * capitals))
     for pattern, cost in ((_DATE, ANY_DATE), (_WORD, ANY_WORD)):
         for match in pattern.finditer(value):
             parts[match.start()].append((match.end(), cost))
@@ -50,8 +49,15 @@ def guesses(value: str) -> float:
                 if i - start >= 3:
                     parts[start].append((i, cost + log10(i - start)))
                 start = i
-    best = [0.0] + [float("inf")] * n
+    best, reach = [0.0] + [float("inf")] * n, 0
     for start in range(n):
+        # Every split passes one of the ends from here to the furthest one reached.
+        if start % 64 == 63 and reach - start < 64 and (least := min(best[start : reach + 1])) >= enough:
+            return least
+        for end in range(start + 3, min(n, start + _LONGEST) + 1):
+            if rank := _RANKS.get(lower[start:end]):
+                capitals = value[start:end] != lower[start:end]
+                parts[start].append((end, log10(rank + 1) + 0.3 * capitals))
         for end, cost in [(start + 1, ONE_CHARACTER), *parts[start]]:
-            best[end] = min(best[end], best[start] + cost)
+            best[end], reach = min(best[end], best[start] + cost), max(reach, end)
     return best[n]

@@ -25,7 +25,7 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]+")
 CONTEXT = re.compile(
     r"""\b(?:password|passwd|passphrase|passcode|pwd|credentials?|bearer|secret|token|api[ _-]?key|private[ _-]?key)["']?"""
-    r"""(?:\x20*[:=]\x20*|\x20+is:?\x20+|\x20+)["']?([^\s"'<>]{8,200})""",
+    r"""(?:\x20*[:=]\x20*|\x20+is:?\x20+|\x20+)["']?([^\s"'<>。，、；：！？]{8,})""",
     re.IGNORECASE | re.ASCII,
 )
 # Values that withstand this power of ten of guesses are secrets.
@@ -44,7 +44,7 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
     known = list(found)
     for match in CONTEXT.finditer(text):
         start, end = match.start(1), match.start(1) + len(match[1].rstrip(".,;:!?)"))
-        if end - start >= 8 and all(end <= a or b <= start for a, b, _ in known) and guesses(text[start:end]) >= STRONG:
+        if end - start >= 8 and all(end <= a or b <= start for a, b, _ in known) and guesses(text[start:end], STRONG) >= STRONG:
             found.append((start, end, "guess"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 

@@ -194,6 +194,11 @@ def test_secrets_are_found_and_redacted(spark):
     assert secret_spans("é " + "0123456789abcdef" * 2) == [(2, 34, "hex")]
 
 
+def test_long_credentials_are_found_to_their_end():
+    value = "".join(random.Random(6).choices("abcXYZ0123456789+/", k=800))  # made up for the test
+    assert secret_spans(f"Authorization: Bearer {value} end") == [(22, 822, "guess")]
+
+
 def test_fingerprints_follow_edits(docs):
     rows = {r.doc_id: r for r in fingerprinted_edits(docs).collect()}
     assert rows[9].fingerprint == rows[10].fingerprint
