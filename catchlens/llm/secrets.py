@@ -8,7 +8,9 @@ them counts only if it would take too many guesses to be an ordinary word.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,18 +35,35 @@ STRONG = 11.0
 # A text without any of these holds nothing that the patterns above could find.
 _ANY = r"(?i)passw|passphrase|passcode|pwd|credential|bearer|secret|token|api[ _-]?key|private[ _-]?key|akia|[0-9a-f]{24}"
 
+# All that a credential can hold, up to a blank or quote.
+VALUE = re.compile(r"""[^\s"'<>。，、；：！？]+""", re.ASCII)
+
 REDACTED = "[secret]"
 
 
+def _value_end(text: str, start: int) -> int:
+    """Where the credential at ``start`` ends, without the punctuation of the sentence around it."""
+    return start + len(VALUE.match(text, start)[0].rstrip(".,;:!?)"))
+
+
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all secrets, in order of start, then of kind."""
-    found = [(*m.span(), "assign") for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+    assigned = [m for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+    found = [(*m.span(), "assign") for m in assigned]
     found += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     found += [(*m.span(), "hex") for m in HEXADECIMAL.finditer(text) if len(m[0]) >= 24]
-    known = list(found)
+    # The patterns stop at the first sign that they don't know; the rest of such a value is as secret.
+    at = 0
+    for match in assigned:
+        if match.end() > at and (end := _value_end(text, match.start(2))) > match.end():
+            found.append((match.start(2), end, "guess"))
+            at = end
+    known = sorted(found)
+    starts, ends = [a for a, _, _ in known], [0, *accumulate((b for _, b, _ in known), max)]
     for match in CONTEXT.finditer(text):
-        start, end = match.start(1), match.start(1) + len(match[1].rstrip(".,;:!?)"))
-        if end - start >= 8 and all(end <= a or b <= start for a, b, _ in known) and guesses(text[start:end], STRONG) >= STRONG:
+        start = match.start(1)
+        end = _value_end(text, start)
+        if end - start >= 8 and end > ends[bisect_right(starts, start)] and guesses(text[start:end], STRONG) >= STRONG:
             found.append((start, end, "guess"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 

@@ -199,6 +199,14 @@ def test_long_credentials_are_found_to_their_end():
     assert secret_spans(f"Authorization: Bearer {value} end") == [(22, 822, "guess")]
 
 
+def test_credentials_are_redacted_beyond_the_first_symbol(spark):
+    texts = ["password: Xk9abc$Qm2!zT ok", "password=abc123$ ok", "password: abcdef1. Then"]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in without_secrets(docs).orderBy("doc_id").collect()]
+    assert clean == ["[secret] ok", "[secret] ok", "[secret] Then"]
+    assert secret_spans(texts[0]) == [(0, 16, "assign"), (10, 23, "guess")]
+
+
 def test_fingerprints_follow_edits(docs):
     rows = {r.doc_id: r for r in fingerprinted_edits(docs).collect()}
     assert rows[9].fingerprint == rows[10].fingerprint
