@@ -8,6 +8,7 @@ Random keys have no cheap split; prose and placeholders do.
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 from math import log10
 
 # Words that passwords and placeholders are made of, most common first.
@@ -23,12 +24,30 @@ KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "
 _STEPS = {row[i : i + 2][::way] for row in KEYBOARD_ROWS for i in range(len(row) - 1) for way in (1, -1)}
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?\d\d?[-/.]?\d\d?)?|\d\d?[-/.]\d\d?[-/.](?:19|20)?\d\d", re.ASCII)
-_WORD = re.compile(r"[^\W\d_][^\W\d_A-Z]{2,}")
+_WORD = re.compile(r"[^\W\d_][^\W\d_A-Z]{2,}|[A-Z]{3,}")
+_LONGEST_WORD = 24
+
+# The letters that follow each letter from a to z in at least one of 1,000 English, German, French or Spanish words.
+_FOLLOWERS = (
+    "abcdefghiklmnoprstuvwy aeilorsu acehiklorstu abdehilnorstuwy abcdefghiklmnopqrstuvwxyz aefilorstuy abeghilnorstuw "
+    "abceghiklmnoprstuvwz abcdefghiklmnopqrstvwxz aeou aehilosu acdeilmostuvy abeimopsu abcdefghiklmnopqrstuvwyz "
+    "abcdefghiklmnoprstuvwy aefhiloprstuy u abcdefghiklmnoprstuvwyz abcdeghiklmnopqrstuwy abceghilmnoprstuvwyz "
+    "abcdefghiklmnoprstvwx aeio aehinors aceiopt abehilnoprstw aeiu"
+).split()
+_PAIRS = {chr(97 + i) + letter for i, letters in enumerate(_FOLLOWERS) for letter in letters}
 
 # Powers of ten: any word of a language, any day of two centuries, one more character by brute force.
 ANY_WORD, ANY_DATE, ONE_CHARACTER = 5.0, 4.9, 1.3
 
 
+def _is_word(letters: str) -> bool:
+    """Whether ``letters`` follow each other as they do in words; not judged beyond the letters from a to z."""
+    if not letters.isascii():
+        return True
+    odd = sum(a + b not in _PAIRS for a, b in pairwise(letters.lower()))
+    return len(letters) <= _LONGEST_WORD and (odd < 2 or 8 * odd <= len(letters))
+
+
 def guesses(value: str, enough: float = float("inf")) -> float:
     """The power of ten of the guesses that ``value`` withstands; 0 for an empty one.
 
@@ -41,7 +60,8 @@ def guesses(value: str, enough: float = float("inf")) -> float:
     parts: list[list[tuple[int, float]]] = [[] for _ in range(n)]  # by start: end and cost
     for pattern, cost in ((_DATE, ANY_DATE), (_WORD, ANY_WORD)):
         for match in pattern.finditer(value):
-            parts[match.start()].append((match.end(), cost))
+            if pattern is _DATE or _is_word(match[0]):
+                parts[match.start()].append((match.end(), cost))
     for alike, cost in ((lambda i: lower[i] == lower[i - 1], 1.0), (lambda i: lower[i - 1 : i + 1] in _STEPS, 1.7)):
         start = 0
         for i in range(1, n + 1):

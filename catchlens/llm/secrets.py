@@ -30,8 +30,8 @@ CONTEXT = re.compile(
     r"""(?:\x20*[:=]\x20*|\x20+is:?\x20+|\x20+)["']?([^\s"'<>。，、；：！？]{8,})""",
     re.IGNORECASE | re.ASCII,
 )
-# Values that withstand this power of ten of guesses are secrets.
-STRONG = 11.0
+# Values that withstand this power of ten of guesses are secrets: more than two words, or eight random characters.
+STRONG = 10.1
 # A text without any of these holds nothing that the patterns above could find.
 _ANY = r"(?i)passw|passphrase|passcode|pwd|credential|bearer|secret|token|api[ _-]?key|private[ _-]?key|akia|[0-9a-f]{24}"
 

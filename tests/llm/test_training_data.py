@@ -207,6 +207,13 @@ def test_credentials_are_redacted_beyond_the_first_symbol(spark):
     assert secret_spans(texts[0]) == [(0, 16, "assign"), (10, 23, "guess")]
 
 
+def test_random_values_of_every_form_are_found():
+    for value in ("qzkwvjxrmtpbhdgn", "xK9$mQ2v"):  # made up for the test
+        assert secret_spans(f"the passphrase is {value} ok") == [(18, 18 + len(value), "guess")]
+    for word in ("important", "REQUIRED", "unvollständig", "verification", "BasicAuth"):
+        assert secret_spans(f"the passphrase is {word} ok") == []
+
+
 def test_fingerprints_follow_edits(docs):
     rows = {r.doc_id: r for r in fingerprinted_edits(docs).collect()}
     assert rows[9].fingerprint == rows[10].fingerprint
