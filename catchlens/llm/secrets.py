@@ -25,9 +25,10 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]+")
+# What follows a keyword is only looked at, since it may be the next keyword.
 CONTEXT = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|credentials?|bearer|secret|token|api[ _-]?key|private[ _-]?key)["']?"""
-    r"""(?:\x20*[:=]\x20*|\x20+is:?\x20+|\x20+)["']?([^\s"'<>。，、；：！？]{8,})""",
+    r"""\b(?:password|passwd|passphrase|passcode|pwd|credentials?|bearer|secret|token|api[ _-]?key|private[ _-]?key)"""
+    r"""(?=["']?(?:\x20*[:=]\x20*|\x20+is:?\x20+|\x20+)["']?([^\s"'<>。，、；：！？]{8}))""",
     re.IGNORECASE | re.ASCII,
 )
 # Values that withstand this power of ten of guesses are secrets: more than two words, or eight random characters.
@@ -60,11 +61,16 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
             at = end
     known = sorted(found)
     starts, ends = [a for a, _, _ in known], [0, *accumulate((b for _, b, _ in known), max)]
+    at = end = 0
     for match in CONTEXT.finditer(text):
         start = match.start(1)
-        end = _value_end(text, start)
+        if start < at:  # inside the value found last
+            continue
+        if start >= end:  # else it ends with the value before
+            end = _value_end(text, start)
         if end - start >= 8 and end > ends[bisect_right(starts, start)] and guesses(text[start:end], STRONG) >= STRONG:
             found.append((start, end, "guess"))
+            at = end
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 

@@ -214,6 +214,11 @@ def test_random_values_of_every_form_are_found():
         assert secret_spans(f"the passphrase is {word} ok") == []
 
 
+def test_a_keyword_does_not_hide_the_next_one():
+    text = "the secret password is Xy$9!kQz7 ok"  # made up for the test
+    assert secret_spans(text) == [(23, 32, "guess")]
+
+
 def test_fingerprints_follow_edits(docs):
     rows = {r.doc_id: r for r in fingerprinted_edits(docs).collect()}
     assert rows[9].fingerprint == rows[10].fingerprint
