@@ -2,10 +2,13 @@
 
 A configuration is a multiset of lengths that fits one sequence. The linear
 program asks for the least number of sequences, split over configurations,
-that covers every length as often as it occurs. Multiplicative weights solve
-it: lengths that lag behind become dearer, and a knapsack dynamic program
-finds the dearest filling for every room at once. Whole multiples of each
-configuration are then taken, and best fit places the few pieces left over.
+that covers every length as often as it occurs. One greedy pass often comes
+close. Where it doesn't, rounds of multiplicative weights go on: each adds a
+small step of the dearest configurations, which a knapsack dynamic program
+finds for every room at once, and lengths that lag behind become dearer. Any
+prices also give a lower bound, so the rounds end at a known gap. Whole
+multiples of each configuration are then taken, and best fit places the few
+pieces left over.
 
 The work depends on the capacity alone, not on how many pieces there are.
 """
@@ -18,11 +21,17 @@ import numpy as np
 
 LEARNING_RATE = 4.0
 
+# The rounds end within this share of the lower bound, or after so many.
+GAP = 0.005
+ROUNDS = 600
+# The most of any length that a round covers, and how fast its price falls with what is covered.
+STEP, FALL = 0.05, 0.5
+
 Configuration = tuple[tuple[int, int], ...]
 
 
-def best_fillings(prices: np.ndarray) -> np.ndarray:
-    """For every room, a length that the dearest filling of it holds; 0 where it stays empty.
+def best_fillings(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every room, what the dearest filling of it is worth and a length that it holds; 0 where it stays empty.
 
     ``prices`` has an entry for each length from 0 to the capacity; lengths
     priced 0 are not used.
@@ -36,11 +45,11 @@ def best_fillings(prices: np.ndarray) -> np.ndarray:
             worth = prices[lengths] + value[room - lengths]
             best = int(np.argmax(worth))
             value[room], choice[room] = worth[best], lengths[best]
-    return choice
+    return value, choice
 
 
-def fractional(counts: np.ndarray) -> dict[Configuration, float]:
-    """A near-optimal fractional cover of ``counts`` (an entry for each length from 0) by configurations.
+def greedy(counts: np.ndarray) -> dict[Configuration, float]:
+    """A fractional cover of ``counts`` (an entry for each length from 0) by configurations, in one pass.
 
     The weight of a length shrinks exponentially with the share of it that is
     covered. Fillings are priced anew whenever one of their lengths runs out.
@@ -53,7 +62,7 @@ def fractional(counts: np.ndarray) -> dict[Configuration, float]:
             if not all(missing[own] > 0 for own in held):
                 share = np.divide(missing, counts, out=np.zeros(capacity + 1), where=counts > 0)
                 weights = np.exp(-LEARNING_RATE * (1 - share) / capacity)
-                choice = best_fillings(np.where(share > 0, np.arange(capacity + 1) * weights, 0))
+                _, choice = best_fillings(np.where(share > 0, np.arange(capacity + 1) * weights, 0))
                 held = _filling(choice, length, capacity)
             amount = min(missing[own] / times for own, times in held.items())
             uses[tuple(sorted(held.items()))] += amount
@@ -94,13 +103,59 @@ def best_fit(left: np.ndarray) -> Counter[Configuration]:
     return Counter(tuple(sorted(held.items())) for held in (x for bins in open_bins for x in bins))
 
 
-def configurations(counts: np.ndarray) -> Counter[Configuration]:
-    """How often each configuration is used, so that every length occurs exactly ``counts`` times."""
-    left, used = counts.astype(np.int64).copy(), Counter()
-    for configuration, amount in fractional(counts).items():
-        times = int(amount)
+def fractional(counts: np.ndarray, most: float) -> dict[Configuration, float]:
+    """A cover of ``counts`` within ``GAP`` of the fewest sequences; empty if ``most`` are already that few."""
+    capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
+    covered, uses, total, bound = np.zeros(capacity + 1), Counter(), 0.0, 0.0
+    for _ in range(ROUNDS):
+        prices = np.zeros(capacity + 1)
+        prices[lengths] = lengths * np.exp(-FALL * (covered[lengths] - covered[lengths].min()))
+        value, choice = best_fillings(prices)
+        bound = max(bound, counts @ prices / value[capacity])
+        if most <= (1 + GAP) * bound:
+            return {}
+        if 0 < total <= (1 + GAP) * bound * covered[lengths].min():
+            break
+        worth = prices[lengths] + value[capacity - lengths]
+        dearest = {}
+        for length in lengths[worth >= (1 - GAP / 4) * value[capacity]].tolist():
+            held = tuple(sorted(_filling(choice, length, capacity).items()))
+            dearest[held] = max(dearest.get(held, 0), min(counts[own] / n for own, n in held))
+        added = np.zeros(capacity + 1)
+        for held, amount in dearest.items():
+            for own, n in held:
+                added[own] += n * amount
+        step = STEP / (added[lengths] / counts[lengths]).max()
+        for held, amount in dearest.items():
+            uses[held] += step * amount
+            total += step * amount
+        covered[lengths] += step * added[lengths] / counts[lengths]
+    least = covered[lengths].min()
+    return {held: amount / least for held, amount in uses.items()} if least else {}
+
+
+def _whole(counts: np.ndarray, cover: dict[Configuration, float]) -> tuple[Counter[Configuration], np.ndarray]:
+    """Whole multiples of the configurations in ``cover``, most used first, and the pieces that they leave."""
+    left, used = counts.copy(), Counter()
+    for configuration, amount in sorted(cover.items(), key=lambda x: -x[1]):
+        times = min(int(amount + 1e-6), *(int(left[length]) // n for length, n in configuration))
         if times:
             used[configuration] += times
             for length, n in configuration:
                 left[length] -= times * n
-    return used + best_fit(left)
+    return used, left
+
+
+def configurations(counts: np.ndarray) -> Counter[Configuration]:
+    """How often each configuration is used, so that every length occurs exactly ``counts`` times."""
+    counts = counts.astype(np.int64)
+    if not counts.any():
+        return Counter()
+
+    def packed(used: Counter[Configuration], left: np.ndarray) -> Counter[Configuration]:
+        more, left = _whole(left, greedy(left))
+        return used + more + best_fit(left)
+
+    first = packed(Counter(), counts)
+    cover = fractional(counts, first.total())
+    return min(first, packed(*_whole(counts, cover)), key=Counter.total) if cover else first

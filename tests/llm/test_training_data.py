@@ -172,6 +172,13 @@ def test_configurations_use_every_piece_once():
     assert sum(used.values()) <= 1.005 * (counts @ np.arange(65)) / 64 + 1
 
 
+def test_configurations_suit_a_few_frequent_lengths():
+    counts = np.zeros(1025, dtype=int)
+    counts[[600, 424, 256, 168]] = 1200
+    # 600 + 424, 4 * 256 and 6 * 168 fill 1,200, 300 and 200 sequences.
+    assert configurations(counts).total() <= 1.005 * 1700
+
+
 def test_leaks_are_found_in_long_documents(spark):
     rng = random.Random(5)
     write = lambda n: " ".join(f"v{rng.randrange(5000)}" for _ in range(n))
