@@ -29,6 +29,8 @@ LEAST = 10
 BEST = 2000
 # A phrase is dropped if a longer one around it makes up this share of its occurrences, in percent.
 HELD = 50
+# Parts in which the phrases of a language are ranked first.
+PARTS = 32
 
 NO_LANGUAGE = "und"
 
@@ -71,6 +73,8 @@ def _edges(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.Recor
                 for k in range(1, min(longest, n + 1)):
                     phrase.append(np.r_[np.where(piece[k:] == piece[:-k], hashes[k:], np.uint64(0)), np.zeros(k, np.uint64)])
                 phrase += [np.zeros(n, np.uint64)] * (longest - len(phrase))
+                order = np.lexsort(phrase[1::-1])  # neighbours that begin alike compress well
+                phrase = [x[order] for x in phrase]
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in phrase], [f"w{k}" for k in range(longest)])
 
 
@@ -180,8 +184,11 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, be
     spelt = scored.select("phrase", "n", "cut", F.posexplode("phrase").alias("at", "word")).join(words.drop("times"), "word")
     spelling = F.array_join(F.sort_array(F.collect_list(F.struct("at", "spelling")))["spelling"], " ")
     spelt = spelt.groupBy("phrase", "lang", "n", "cut").agg(spelling.alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("n"), "text"))
-    top = spelt.withColumn("rank", rank).where(F.col("rank") <= best).join(total, "lang").join(fixed, "phrase", "left")
+    spelt = spelt.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):  # the best of every part first, so that no task ranks a whole language
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("n"), "text")
+        spelt = spelt.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    top = spelt.join(total, "lang").join(fixed, "phrase", "left")
     return top.select(
         "lang",
         F.col("rank").cast("long").alias("rank"),
