@@ -147,7 +147,8 @@ def filtered_records(
     that Parquet can skip row groups; NaN weights (which compare greater than
     zero) are removed by the record-level predicate.
     """
-    facts = wh.catches.where(F.col("id_catchunit").isin(list(TONNES_UNITS)) & (F.col("v_catch") > 0.0))
+    facts = wh.facts_between("catches", start, end)
+    facts = facts.where(F.col("id_catchunit").isin(list(TONNES_UNITS)) & (F.col("v_catch") > 0.0))
     records = catch_records(wh, facts=facts, gear_key=gear_key, with_cells=with_cells, keep=("id_catchunit", "id_area"))
     kept = records.where(report_filter(start, end, species_codes))
     return kept.drop("id_catchunit")

@@ -1,7 +1,8 @@
 """The atlas reports as jobs over a warehouse export folder.
 
 Each job takes a session and the folder holding the exported tables and
-returns a lazy DataFrame; nothing runs until the caller acts on it. Report
+returns a lazy DataFrame; nothing runs until the caller acts on it. In place
+of the folder it takes a ``Warehouse``, such as one of landed tables. Report
 parameters (years, species, regions) are keyword arguments with the atlas's
 defaults.
 """
@@ -18,8 +19,8 @@ from catchlens.operators.records import DEFAULT_END, DEFAULT_START, GEAR_ATLAS,
 from catchlens.sources.tables import Warehouse
 
 
-def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir)
+def _wh(spark: SparkSession, source_dir: str | Warehouse) -> Warehouse:
+    return source_dir if isinstance(source_dir, Warehouse) else Warehouse(spark, source_dir)
 
 
 # ---------------------------------------------------------------- star records
@@ -71,7 +72,8 @@ def _country_records(
     spark: SparkSession, source_dir: str, start: int, end: int, species_codes: Sequence[str] | None
 ) -> DataFrame:
     wh = _wh(spark, source_dir)
-    recs = records.catch_records(wh, gear_key=GEAR_STANDARD, keep=("id_catchunit",))
+    facts = wh.facts_between("catches", start, end)
+    recs = records.catch_records(wh, facts, gear_key=GEAR_STANDARD, keep=("id_catchunit",))
     return recs.where(records.report_filter(start, end, species_codes, positive_only=False))
 
 
@@ -112,7 +114,7 @@ def catch_by_country_for_species(spark: SparkSession, source_dir: str) -> DataFr
 def species_with_catch(spark: SparkSession, source_dir: str, end: int = DEFAULT_END) -> DataFrame:
     """Code and scientific name of every species with a positive tonnes total catch up to ``end``."""
     wh = _wh(spark, source_dir)
-    caught = wh.total_catches.where("v_catch > 0")  # reaches the scan; NaN passes and is sorted out below
+    caught = wh.facts_between("total_catches", None, end).where("v_catch > 0")  # reaches the scan; NaN passes and is sorted out below
     recs = records.catch_records(wh, facts=caught, gear_key=GEAR_ATLAS, keep=("id_catchunit",))
     kept = recs.where(records.report_filter(None, end))
     return aggregates.species_pairs(kept)

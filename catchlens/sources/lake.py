@@ -1,9 +1,8 @@
-"""Typed lake tables: landing the warehouse export and rebuilding the grid summary.
+"""Typed lake tables: landing the warehouse export, and keeping the grid summary up to date.
 
-Tables are written with Spark's file commit protocol in overwrite mode: task
-output is staged and only published when the whole job commits, so a stopped
-job never leaves a partial table behind, and a re-run replaces the table
-instead of adding a second copy.
+Facts land in folders by catch year, so a report on a few years reads only
+those. All tables are versioned: a job that stops midway leaves the table as
+it was, and a re-run replaces it instead of adding a second copy.
 """
 
 from __future__ import annotations
@@ -15,6 +14,10 @@ from pyspark.sql import functions as F
 
 from catchlens.sources import schemas
 from catchlens.sources.tables import Warehouse, check_every_file, clean_measure, read_table, table_path
+from catchlens.sources.versions import VersionedTable
+
+# The folder column of landed facts: the year of their period, NULL where it is unknown.
+CATCH_YEAR = "catch_year"
 
 
 def spread(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -22,18 +25,13 @@ def spread(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier table; return it read back.
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path``; return it read back.
 
     With ``partition_by``, each value gets a folder; ``spread`` the rows first
     to keep the number of files small.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return VersionedTable(df.sparkSession, path).write(df, partition_by)
 
 
 def lake_path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -49,55 +47,79 @@ def _typed_facts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*[clean_measure(c).alias(c) if c == measure else F.col(c) for c in df.columns])
 
 
-def land_table(
-    spark: SparkSession,
-    source_dir: str,
-    name: str,
-    out_path: str | None = None,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Land one export table into the lake with its declared schema, NaN measures as NULL."""
+def _with_catch_year(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """Facts with the year of their period; NULL where the period is unknown or listed with several years."""
+    years = wh.dim("time_dim").where("id_time IS NOT NULL").groupBy("id_time")
+    years = years.agg(F.when(F.min("year") == F.max("year"), F.min("year")).alias(CATCH_YEAR))
+    return facts.join(F.broadcast(years) if wh.small("time_dim") else years, "id_time", "left").select(*facts.columns, CATCH_YEAR)
+
+
+def land_table(spark: SparkSession, source_dir: str, name: str, out_path: str | None = None) -> DataFrame:
+    """Land one fact table of the export with its declared schema, by year, NaN measures as NULL."""
     path = out_path or lake_path(spark, source_dir, name)
     check_every_file(spark, table_path(source_dir, name), schemas.TABLES[name], name)
-    facts = _typed_facts(spark, source_dir, name)
-    return write_table(spread(facts, partition_by) if partition_by else facts, path, partition_by)
+    facts, year = _typed_facts(spark, source_dir, name), "year"
+    if name != "grid_catches":
+        facts, year = _with_catch_year(Warehouse(spark, source_dir), facts), CATCH_YEAR
+    return write_table(spread(facts, [year]), path, year).select(*schemas.TABLES[name].names)
 
 
 def catch_facts_snapshot(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
-    """Land the located catch facts as a typed lake table."""
+    """Land the located catch facts as a typed lake table, by catch year."""
     return land_table(spark, source_dir, "catches", out_path)
 
 
 def total_catch_snapshot(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
-    """Land the nominal catch totals as a typed lake table."""
+    """Land the nominal catch totals as a typed lake table, by catch year."""
     return land_table(spark, source_dir, "total_catches", out_path)
 
 
 def grid_mart_snapshot(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
     """Land the gridded catch summary as a lake table partitioned by year."""
-    return land_table(spark, source_dir, "grid_catches", out_path, partition_by=("year",))
+    return land_table(spark, source_dir, "grid_catches", out_path)
+
+
+class LandedWarehouse(Warehouse):
+    """The warehouse with its facts read from landed tables, one version of each throughout.
+
+    Reports take it in place of a source folder and give the same rows; year
+    ranges read only the folders of their years.
+    """
 
+    def __init__(self, spark: SparkSession, source_dir: str, **paths: str):
+        """``paths`` names the landed tables that aren't at their default location."""
+        super().__init__(spark, source_dir)
+        self._tables = {
+            name: VersionedTable(spark, paths.get(name) or lake_path(spark, source_dir, name)) for name in schemas.FACT_TABLES
+        }
+        self._versions = {name: table.current() for name, table in self._tables.items()}
 
-def read_grid_mart(spark: SparkSession, path: str) -> DataFrame:
-    """Read a year-partitioned grid summary; year filters prune its partitions."""
-    return spark.read.schema(schemas.GRID_CATCHES).parquet(path)
+    def fact(self, name: str) -> DataFrame:
+        return self._landed(name).select(*schemas.TABLES[name].names)
+
+    def facts_between(self, name: str, start: int | None, end: int | None) -> DataFrame:
+        year = F.col("year" if name == "grid_catches" else CATCH_YEAR)
+        inside = (year >= start if start is not None else F.lit(True)) & (year <= end if end is not None else F.lit(True))
+        # Periods unknown when the facts landed may have got their year since.
+        return self._landed(name).where(inside | year.isNull()).select(*schemas.TABLES[name].names)
+
+    def _landed(self, name: str) -> DataFrame:
+        return self._tables[name].read(self._versions[name])
 
 
 MART_GRAIN = ("year", "month", "geom", "gear", "flag", "species", "species_scientific_name")
 
 
-def grid_mart_from_star(wh: Warehouse) -> DataFrame:
-    """Tonnes per cell, year, month, gear, flag and species, rebuilt from the star.
+def _located_cells(wh: Warehouse) -> DataFrame:
+    """The areas with a geometry and the hash that stands for its text."""
+    return wh.dim("areas_with_geom").where(F.col("geom").isNotNull()).withColumn("cell", F.xxhash64("geom"))
 
-    Facts in tonnes units are joined to time, geometry, gear (atlas key), flag
-    and species, and left-joined to the scientific names. Cell texts take up
-    to tens of kilobytes, so a hash stands for each text while rows are
-    summed and spread for writing; the text itself joins last, in place.
-    """
-    facts = wh.catches.where(F.col("id_catchunit").isin(1, 3))
-    areas = wh.dim("areas_with_geom").where(F.col("geom").isNotNull()).withColumn("cell", F.xxhash64("geom"))
+
+def _by_cell(wh: Warehouse, facts: DataFrame, areas: DataFrame) -> DataFrame:
+    """Tonnes and facts for each grain of the summary, cells by their hash."""
     joined = (
-        facts.join(wh.dim("time_dim"), "id_time")
+        facts.where(F.col("id_catchunit").isin(1, 3))
+        .join(wh.dim("time_dim"), "id_time")
         .join(areas.select("id_area", "cell"), "id_area")
         .join(wh.dim("gear_labels").withColumnRenamed("id_gear", "id_geargroup_atlas"), "id_geargroup_atlas")
         .join(wh.dim("flag_labels").withColumnRenamed("id_flag", "id_flag_standard"), "id_flag_standard")
@@ -108,7 +130,7 @@ def grid_mart_from_star(wh: Warehouse) -> DataFrame:
             "left",
         )
     )
-    by_cell = joined.groupBy(
+    return joined.groupBy(
         "year",
         "month",
         "cell",
@@ -117,6 +139,19 @@ def grid_mart_from_star(wh: Warehouse) -> DataFrame:
         F.col("codesource_species").alias("species"),
         F.col("scientific_name").alias("species_scientific_name"),
     ).agg(F.sum(clean_measure("v_catch")).alias("value"), F.count(F.lit(1)).alias("n_records"))
+
+
+def grid_mart_from_star(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
+    """Tonnes per cell, year, month, gear, flag and species, rebuilt from the star.
+
+    Facts in tonnes units (``facts``, by default all catches) are joined to
+    time, geometry, gear (atlas key), flag and species, and left-joined to the
+    scientific names. Cell texts take up to tens of kilobytes, so a hash
+    stands for each text while rows are summed and spread for writing; the
+    text itself joins last, in place.
+    """
+    areas = _located_cells(wh)
+    by_cell = _by_cell(wh, wh.catches if facts is None else facts, areas)
     texts = areas.select("cell", "geom").distinct()
     return spread(by_cell, ["year"]).join(texts, "cell").select(*MART_GRAIN, "value", "n_records")
 
@@ -125,4 +160,60 @@ def build_grid_mart(spark: SparkSession, source_dir: str, out_path: str | None =
     """Rebuild the gridded summary from the star and write it partitioned by year."""
     mart = grid_mart_from_star(Warehouse(spark, source_dir))
     path = out_path or lake_path(spark, source_dir, "grid_mart_rebuilt")
-    return write_table(mart, path, partition_by=("year",))
+    return write_table(mart, path, partition_by="year")
+
+
+# Until when the declarations of a grid summary were loaded.
+LOADED_BEFORE = "loaded_before"
+
+
+def start_grid_mart(wh: Warehouse, path: str, loaded_before: str) -> DataFrame:
+    """Build a grid summary that can be refreshed, from the catches loaded before a time (as written, no zone)."""
+    facts = wh.catches.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
+    return VersionedTable(wh.spark, path).write(grid_mart_from_star(wh, facts), "year", {LOADED_BEFORE: loaded_before})
+
+
+def refresh_grid_mart(wh: Warehouse, path: str, loaded_before: str | None = None) -> DataFrame:
+    """Fold the declarations loaded since the last refresh into the grid summary at ``path``.
+
+    Takes the catches loaded from the summary's mark up to ``loaded_before``,
+    by default all that are there, whatever their catch year. Only years that
+    receive some are rewritten; the new mark goes live with their rows, so a
+    repeated or restarted refresh adds nothing twice. Loads must be complete
+    before their time is passed.
+
+    Returns the revised cells: ``year``, ``geom``, ``value_before`` and
+    ``value_after`` (tonnes of the cell and year, NULL where none are known)
+    and ``new_records``.
+    """
+    table = VersionedTable(wh.spark, path)
+    old = table.current()
+    since = F.col("loaded_at") >= F.lit(old.marks[LOADED_BEFORE]).cast("timestamp_ntz")
+    facts = wh.catches.where(since)
+    if loaded_before is None:
+        # Just behind the newest load, so that the next refresh starts with later ones.
+        newest = facts.agg((F.max("loaded_at") + F.expr("INTERVAL 1 MICROSECOND")).cast("string")).first()[0]
+        loaded_before = newest or old.marks[LOADED_BEFORE]
+    facts = facts.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
+    areas = _located_cells(wh)
+    added = _by_cell(wh, facts, areas).checkpoint(eager=True)
+    years = [row.year for row in added.select("year").distinct().collect()]  # at most the years of the calendar
+    before = table.read(old)
+    known = [year for year in years if year is not None]
+    touched = before.where(F.col("year").isin(known) | (F.col("year").isNull() if None in years else F.lit(False)))
+    touched = touched.withColumn("cell", F.xxhash64("geom"))
+    grain = [column if column != "geom" else "cell" for column in MART_GRAIN]
+    if years:
+        merged = touched.drop("geom").unionByName(added).groupBy(*grain)
+        merged = merged.agg(F.sum("value").alias("value"), F.sum("n_records").alias("n_records"))
+        texts = areas.select("cell", "geom").unionByName(touched.select("cell", "geom")).distinct()
+        merged = spread(merged, ["year"]).join(texts, "cell").select(*before.columns)
+        table.write(merged, "year", {LOADED_BEFORE: loaded_before}, keep_others=True)
+    after = table.read().withColumn("cell", F.xxhash64("geom"))
+    revised = added.groupBy("year", "cell").agg(F.sum("n_records").alias("new_records"))
+    for name, rows in (("value_before", touched), ("value_after", after)):
+        values = rows.groupBy(F.col("year").alias("_year"), F.col("cell").alias("_cell")).agg(F.sum("value").alias(name))
+        same = F.col("year").eqNullSafe(F.col("_year")) & (F.col("cell") == F.col("_cell"))
+        revised = revised.join(values, same, "left").drop("_year", "_cell")
+    texts = areas.select("cell", "geom").distinct()
+    return revised.join(texts, "cell").select("year", "geom", "value_before", "value_after", "new_records")

@@ -166,9 +166,20 @@ class Warehouse:
     def fact(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
+    def facts_between(self, name: str, start: int | None, end: int | None) -> DataFrame:
+        """The facts that a report on these years needs to read; here all, since the export has no order by year."""
+        return self.fact(name)
+
     def dim(self, name: str) -> DataFrame:
         return dimension(self.spark, self.source_dir, name)
 
+    def small(self, name: str) -> bool:
+        """Whether a dimension is within the bounds of a broadcast."""
+        df = read_table(self.spark, self.source_dir, name)
+        measure_dimensions(self.spark, self.source_dir)
+        rows, size = measured_size(self.spark, df, table_path(self.source_dir, name))
+        return rows <= schemas.DIMENSION_BROADCAST_MAX_ROWS and size <= schemas.DIMENSION_BROADCAST_MAX_BYTES
+
     @property
     def catches(self) -> DataFrame:
         return self.fact("catches")
