@@ -5,26 +5,23 @@ Geometry work never touches the fact tables. It runs on the distinct cells
 summary), and the facts are then filtered with an equi semi-join on the cell
 key, which Spark plans as a hash join.
 
-Small shapes (up to ``SMALL_SHAPE_EDGES`` edges: map cells and most drawn
-areas) are checked inside their own row with array functions. Larger shapes
-are checked with equi-joins on a spatial bucket instead of cross products:
-for the validity self-join, edges of one shape are spread over the tiles
-their segments pass through (tiles about the size of a typical edge); for
-point-in-polygon tests, edges are spread over horizontal bands, since a ray
-cast along +x needs every edge straddling the point's y. Two edges that can
-meet always share a bucket, so the results are exact. Drawn regions are few
-and small, so their edges are inlined into a single map-only pass over the
+Shapes are checked with equi-joins on a spatial bucket instead of cross
+products: for the validity self-join, edges of one shape are spread over the
+tiles their segments pass through (tiles about the size of a typical edge);
+for point-in-polygon tests, edges are spread over horizontal bands, since a
+ray cast along +x needs every edge straddling the point's y. Two edges that
+can meet always share a bucket, so the results are exact. Drawn regions are
+few and small, so their edges are inlined into a single map-only pass over the
 cells; many-to-many tests (cells touching cells) use a tile join of the
 shapes' bounding boxes.
 
 Validity follows the OGC Simple Features polygon rules: closed rings of at
 least four distinct consecutive points, finite coordinates, no self-crossing
-or self-touching ring, rings of one polygon meeting at single points only,
-and never at two points of the same pair of rings (which would cut the
-interior in two), holes inside their shell and not inside each other,
-multipolygon parts with disjoint interiors. A crossing that passes exactly
-through a vertex of another ring, and interiors cut apart by a chain of three
-or more touching rings, are not detected.
+or self-touching ring, and rings that meet at single points only. Between two
+such points a ring stays on one side of any other, so a probe on each piece
+tells whether holes lie in their shell and outside each other, and parts
+outside each other. The interior is connected if rings and the points where
+they touch form no cycle.
 """
 
 from __future__ import annotations
@@ -32,7 +29,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchlens.functions.geometry import (
@@ -45,7 +42,7 @@ from catchlens.functions.geometry import (
     shape_edges,
     with_orientations,
 )
-from catchlens.functions.wkt import parse_wkt, region_wkt
+from catchlens.functions.wkt import parse_wkt
 
 # Edges per band of the point-in-polygon join: a shape of n edges gets
 # n / EDGES_PER_BAND horizontal bands.
@@ -253,12 +250,11 @@ def tiled_edges(edge_rows: DataFrame, tiles: DataFrame) -> DataFrame:
     ).drop("tile_x0", "tile_y0", "tile_w", "tile_h")
 
 
-def _edge_pair_problems(edge_rows: DataFrame) -> DataFrame:
-    """Shapes with a forbidden edge contact, or two rings touching at two points.
+def _meeting_edges(edge_rows: DataFrame) -> DataFrame:
+    """Pairs of edges of one shape that meet: both edges, whether a rule forbids it, and the point ``at``.
 
     Edge pairs are found through an equi-join on (shape, tile); a pair seen in
-    several shared tiles gives the same verdict each time, and every result
-    below is a distinct set, so repeats cost only work.
+    several shared tiles gives the same verdict each time.
     """
     te = tiled_edges(edge_rows, _tile_frame(edge_rows))
     te = te.repartition(_work_partitions(te, edge_rows.count() * 4), "gid", "tx", "ty")
@@ -272,8 +268,7 @@ def _edge_pair_problems(edge_rows: DataFrame) -> DataFrame:
     )
     pairs = with_orientations(pairs)
     s = Segments()
-    same_part = F.col("a_part") == F.col("b_part")
-    same_ring = same_part & (F.col("a_ring") == F.col("b_ring"))
+    same_ring = (F.col("a_part") == F.col("b_part")) & (F.col("a_ring") == F.col("b_ring"))
     follows = F.col("b_seq") == F.col("a_seq") + 1
     wraps = (F.col("a_seq") == 0) & (F.col("b_seq") == F.col("a_m") - 1)
     adjacent = same_ring & (follows | wraps)
@@ -287,278 +282,85 @@ def _edge_pair_problems(edge_rows: DataFrame) -> DataFrame:
     spike = (orient(ax, ay, sx, sy, cx, cy) == 0) & ((ax - sx) * (cx - sx) + (ay - sy) * (cy - sy) > 0)
     crossing = s.proper_cross() | s.collinear_overlap()
     bad = F.when(adjacent, spike).when(same_ring, s.touch()).otherwise(crossing)
-    flagged = pairs.select(
-        "gid",
-        "a_part",
-        "a_ring",
-        "b_ring",
-        bad.alias("bad"),
-        (same_part & ~same_ring & s.touch()).alias("ring_touch"),
-        s.contact_point().alias("at"),
-    )
-    crossings = flagged.where("bad").select("gid")
-    touches = (
-        flagged.where(F.col("ring_touch") & ~F.col("bad"))
-        .groupBy("gid", "a_part", "a_ring", "b_ring")
-        .agg(F.count_distinct("at").alias("n_points"))
-        .where(F.col("n_points") >= 2)
-        .select("gid")
-    )
-    return crossings.unionByName(touches)
-
-
-def _containment_problems(ring_rows: DataFrame, edge_rows: DataFrame, bands: DataFrame) -> DataFrame:
-    """Shapes with a hole outside its shell, nested holes, or overlapping parts."""
-    multi = ring_rows.groupBy("gid").agg(F.count(F.lit(1)).alias("n_rings")).where("n_rings > 1").select("gid")
-    v = vertices(ring_rows.join(multi, "gid", "left_semi")).join(bands, "gid")
-    v = v.select("gid", "part", "ring", "vseq", "x", "y", _band_of(F.col("y")).alias("band"))
-    e = banded_edges(edge_rows.join(multi, "gid", "left_semi"), bands).select(
-        "gid", "band", F.col("part").alias("e_part"), F.col("ring").alias("e_ring"), "x1", "y1", "x2", "y2"
-    )
-    hits = (
-        v.join(e, ["gid", "band"])
-        .where(~((F.col("part") == F.col("e_part")) & (F.col("ring") == F.col("e_ring"))))
-        .select(
-            "gid",
-            "part",
-            "ring",
-            "vseq",
-            "e_part",
-            "e_ring",
-            ray_crosses(F.col("x"), F.col("y"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")).cast("int").alias("cross"),
-            on_segment(F.col("x"), F.col("y"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")).alias("on"),
-        )
-    )
-    per_ring = hits.groupBy("gid", "part", "ring", "vseq", "e_part", "e_ring").agg(
-        F.sum("cross").alias("crossings"), F.max(F.col("on").cast("int")).alias("on")
-    )
-    inside_ring = (F.col("crossings") % 2 == 1) & (F.col("on") == 0)
-
-    # A hole vertex outside its own shell (no row means no crossing: outside).
-    holes = vertices(ring_rows.join(multi, "gid", "left_semi")).where(F.col("ring") > 0)
-    shell_status = per_ring.where((F.col("e_part") == F.col("part")) & (F.col("e_ring") == 0)).select(
-        "gid", "part", "ring", "vseq", ((F.col("crossings") % 2 == 1) | (F.col("on") == 1)).alias("in_shell")
-    )
-    hole_outside = (
-        holes.join(shell_status, ["gid", "part", "ring", "vseq"], "left")
-        .where(~F.coalesce(F.col("in_shell"), F.lit(False)))
-        .select("gid")
-    )
-    # A hole vertex strictly inside another hole of the same polygon.
-    nested = per_ring.where(
-        (F.col("e_part") == F.col("part")) & (F.col("ring") > 0) & (F.col("e_ring") > 0) & inside_ring
-    ).select("gid")
-    # A vertex of one part strictly inside another part (even-odd over its rings).
-    other_parts = (
-        per_ring.where(F.col("e_part") != F.col("part"))
-        .groupBy("gid", "part", "ring", "vseq", "e_part")
-        .agg(F.sum("crossings").alias("crossings"), F.max("on").alias("on"))
-        .where(inside_ring)
-        .select("gid")
-    )
-    return hole_outside.unionByName(nested).unionByName(other_parts)
-
-
-# Shapes with at most this many edges are checked inside their row with array
-# functions (all edge pairs, so at most about SMALL_SHAPE_EDGES**2 / 2 tests);
-# larger shapes go through the tiled edge join.
-SMALL_SHAPE_EDGES = 64
-
-
-def _edge(e: Column) -> tuple[Column, Column, Column, Column]:
-    return e["x1"], e["y1"], e["x2"], e["y2"]
-
-
-def _pair_signs(a: Column, b: Column) -> tuple[Column, Column, Column, Column]:
-    p1x, p1y, p2x, p2y = _edge(a)
-    q1x, q1y, q2x, q2y = _edge(b)
-    return (
-        F.signum(orient(p1x, p1y, p2x, p2y, q1x, q1y)),
-        F.signum(orient(p1x, p1y, p2x, p2y, q2x, q2y)),
-        F.signum(orient(q1x, q1y, q2x, q2y, p1x, p1y)),
-        F.signum(orient(q1x, q1y, q2x, q2y, p2x, p2y)),
-    )
-
-
-def _pair_is_bad(a: Column, b: Column) -> Column:
-    """Edge ``a`` (earlier in the shape) and edge ``b`` break a validity rule."""
-    o1, o2, _, _ = _pair_signs(a, b)
-    p1x, p1y, p2x, p2y = _edge(a)
-    q1x, q1y, q2x, q2y = _edge(b)
-    touch = segments_touch(p1x, p1y, p2x, p2y, q1x, q1y, q2x, q2y)
-    o3, o4 = _pair_signs(a, b)[2:]
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-    use_x = F.abs(p2x - p1x) >= F.abs(p2y - p1y)
-    pa = F.when(use_x, F.least(p1x, p2x)).otherwise(F.least(p1y, p2y))
-    pb = F.when(use_x, F.greatest(p1x, p2x)).otherwise(F.greatest(p1y, p2y))
-    qa = F.when(use_x, F.least(q1x, q2x)).otherwise(F.least(q1y, q2y))
-    qb = F.when(use_x, F.greatest(q1x, q2x)).otherwise(F.greatest(q1y, q2y))
-    overlap = (o1 == 0) & (o2 == 0) & (F.least(pb, qb) > F.greatest(pa, qa))
-    same_part = a["part"] == b["part"]
-    same_ring = same_part & (a["ring"] == b["ring"])
-    follows = b["seq"] == a["seq"] + 1
-    wraps = (a["seq"] == 0) & (b["seq"] == a["m"] - 1)
-    sx = F.when(follows, p2x).otherwise(p1x)
-    sy = F.when(follows, p2y).otherwise(p1y)
-    ax = F.when(follows, p1x).otherwise(p2x)
-    ay = F.when(follows, p1y).otherwise(p2y)
-    cx = F.when(follows, q2x).otherwise(q1x)
-    cy = F.when(follows, q2y).otherwise(q1y)
-    spike = (orient(ax, ay, sx, sy, cx, cy) == 0) & ((ax - sx) * (cx - sx) + (ay - sy) * (cy - sy) > 0)
-    return (
-        F.when(same_ring & (follows | wraps), spike)
-        .when(same_ring, touch)
-        .otherwise(proper | overlap)
-    )
-
-
-def _contact(a: Column, b: Column) -> Column:
-    """A shared point of touching, non-crossing edges: an end point lying on the other edge."""
-    p1x, p1y, p2x, p2y = _edge(a)
-    q1x, q1y, q2x, q2y = _edge(b)
-    return (
-        F.when(on_segment(q1x, q1y, p1x, p1y, p2x, p2y), F.struct(q1x.alias("x"), q1y.alias("y")))
-        .when(on_segment(q2x, q2y, p1x, p1y, p2x, p2y), F.struct(q2x.alias("x"), q2y.alias("y")))
-        .when(on_segment(p1x, p1y, q1x, q1y, q2x, q2y), F.struct(p1x.alias("x"), p1y.alias("y")))
-        .otherwise(F.struct(p2x.alias("x"), p2y.alias("y")))
-    )
-
-
-def _strictly_inside(x: Column, y: Column, edge_list: Column) -> Column:
-    on_edge = F.exists(edge_list, lambda e: on_segment(x, y, e["x1"], e["y1"], e["x2"], e["y2"]))
-    crossings = F.aggregate(
-        edge_list, F.lit(0), lambda acc, e: acc + ray_crosses(x, y, e["x1"], e["y1"], e["x2"], e["y2"]).cast("int")
-    )
-    return ~on_edge & (crossings % 2 == 1)
-
-
-def ring_list_of(shape: Column) -> Column:
-    """The rings of a shape as ``array<struct<part, ring, pts>>``, repeated points dropped."""
-    return F.flatten(
-        F.transform(
-            shape,
-            lambda p, pi: F.transform(
-                p, lambda r, ri: F.struct(pi.alias("part"), ri.alias("ring"), _dedupe(r).alias("pts"))
-            ),
-        )
-    )
+    met = pairs.select("*", bad.alias("bad"), s.contact_point().alias("at")).where(F.col("bad") | (~same_ring & s.touch()))
+    ends = [f"{side}_{name}" for side in "ab" for name in ("part", "ring", "x1", "y1", "x2", "y2")]
+    return met.select("gid", *ends, "bad", "at")
 
 
-def edge_list_from_rings(ring_list: Column) -> Column:
-    """The edges of a ring list as ``array<struct<part, ring, seq, m, x1, y1, x2, y2>>``."""
-    return F.flatten(
-        F.transform(
-            ring_list,
-            lambda rr: F.transform(
-                F.when(F.size(rr["pts"]) >= 2, F.sequence(F.lit(0), F.size(rr["pts"]) - 2)).otherwise(
-                    F.array().cast("array<int>")
-                ),
-                lambda i: F.struct(
-                    rr["part"].alias("part"),
-                    rr["ring"].alias("ring"),
-                    i.alias("seq"),
-                    (F.size(rr["pts"]) - 1).alias("m"),
-                    rr["pts"][i]["x"].alias("x1"),
-                    rr["pts"][i]["y"].alias("y1"),
-                    rr["pts"][i + 1]["x"].alias("x2"),
-                    rr["pts"][i + 1]["y"].alias("y2"),
-                ),
-            ),
-        )
-    )
-
-
-def small_shape_problem(ring_list: Column, edge_list: Column) -> Column:
-    """True when a structurally sound shape breaks a rule checked over its edge pairs.
+def _split_interiors(touching: DataFrame) -> DataFrame:
+    """Shapes with a part that touching rings cut in two.
 
-    Takes the arrays of :func:`ring_list_of` and :func:`edge_list_from_rings` as columns (so each is
-    built once per row, not once per element access). Runs inside the row
-    with array functions: every pair of edges (same rules as the tiled join),
-    ring pairs touching at two or more points, holes outside their shell or
-    inside another hole, and vertices of one part strictly inside another
-    part.
+    Rings and the points where they touch are the nodes of a graph. The rings
+    enclose a piece of the interior exactly if the graph has a cycle, that is
+    more links than nodes less components.
     """
-    n = F.size(edge_list)
-    # Indexes 0..n-2 of the edges; empty for shapes of fewer than two edges
-    # (``sequence`` would count down).
-    firsts = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>"))
-
-    def later(i: Column) -> Column:
-        return F.sequence(i + 1, n - 1)
-    bad_pair = F.exists(
-        firsts,
-        lambda i: F.exists(later(i), lambda j: _pair_is_bad(edge_list[i], edge_list[j])),
-    )
-
-    def ring_touch(i, j):
-        a, b = edge_list[i], edge_list[j]
-        p1x, p1y, p2x, p2y = _edge(a)
-        q1x, q1y, q2x, q2y = _edge(b)
-        return (a["part"] == b["part"]) & (a["ring"] != b["ring"]) & segments_touch(p1x, p1y, p2x, p2y, q1x, q1y, q2x, q2y)
-
-    touches = F.array_distinct(
-        F.flatten(
-            F.transform(
-                firsts,
-                lambda i: F.transform(
-                    F.filter(later(i), lambda j: ring_touch(i, j)),
-                    lambda j: F.struct(
-                        edge_list[i]["part"].alias("part"),
-                        F.least(edge_list[i]["ring"], edge_list[j]["ring"]).alias("ra"),
-                        F.greatest(edge_list[i]["ring"], edge_list[j]["ring"]).alias("rb"),
-                        _contact(edge_list[i], edge_list[j]).alias("at"),
-                    ),
-                ),
-            )
-        )
-    )
-    split_interior = F.exists(
-        touches,
-        lambda t: F.size(
-            F.filter(touches, lambda u: (u["part"] == t["part"]) & (u["ra"] == t["ra"]) & (u["rb"] == t["rb"]))
+    from catchlens.operators.graph import connected_components
+
+    same_part = touching.where("a_part = b_part")
+    links = None
+    for side in "ab":
+        own = same_part.select(
+            F.struct("gid", "a_part").alias("graph"),
+            F.xxhash64(F.lit("ring"), f"{side}_ring").alias("src"),
+            F.xxhash64(F.lit("point"), "at.x", "at.y").alias("dst"),
         )
-        >= 2,
+        links = own if links is None else links.unionByName(own)
+    links = links.distinct().checkpoint(eager=True)
+    nodes = links.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    forest = connected_components(nodes, links, "graph").groupBy("graph")
+    forest = forest.agg((F.count(F.lit(1)) - F.count_distinct("label")).alias("links_of_a_forest"))
+    sizes = links.groupBy("graph").agg(F.count(F.lit(1)).alias("n_links"))
+    return sizes.join(forest, "graph").where("n_links > links_of_a_forest").select("graph.gid")
+
+
+def _probes(edge_rows: DataFrame, touching: DataFrame) -> DataFrame:
+    """A point on every piece between two contacts of a ring, and one on each ring: ``gid, part, ring, x, y``."""
+    cuts = None
+    for side in "ab":
+        ends = [F.col(f"{side}_{name}").alias(name) for name in ("part", "ring", "x1", "y1", "x2", "y2")]
+        own = touching.select("gid", *ends, "at")
+        cuts = own if cuts is None else cuts.unionByName(own)
+    along = lambda p: F.struct((F.abs(p["x"] - F.col("x1")) + F.abs(p["y"] - F.col("y1"))).alias("d"), p["x"].alias("x"), p["y"].alias("y"))
+    end = lambda k: F.struct(F.col(f"x{k}").alias("x"), F.col(f"y{k}").alias("y"))
+    pieces = cuts.groupBy("gid", "part", "ring", "x1", "y1", "x2", "y2").agg(F.collect_set("at").alias("cuts"))
+    stops = F.array_sort(F.array_distinct(F.transform(F.concat("cuts", F.array(end(1), end(2))), along)))
+    pieces = pieces.withColumn("stops", stops)
+    middles = F.transform(
+        F.sequence(F.lit(0), F.size("stops") - 2),
+        lambda i: F.struct(
+            ((F.col("stops")[i]["x"] + F.col("stops")[i + 1]["x"]) / 2).alias("x"),
+            ((F.col("stops")[i]["y"] + F.col("stops")[i + 1]["y"]) / 2).alias("y"),
+        ),
     )
+    between = pieces.select("gid", "part", "ring", F.explode(middles).alias("p")).select("gid", "part", "ring", "p.x", "p.y")
+    first = edge_rows.where("seq = 0").select("gid", "part", "ring", ((F.col("x1") + F.col("x2")) / 2).alias("x"), ((F.col("y1") + F.col("y2")) / 2).alias("y"))
+    return between.unionByName(first).distinct()
 
-    def ring_edges(part, ring):
-        return F.filter(edge_list, lambda e: (e["part"] == part) & (e["ring"] == ring))
-
-    def body(rr):
-        return F.slice(rr["pts"], 1, F.size(rr["pts"]) - 1)
 
-    hole_outside = F.exists(
-        ring_list,
-        lambda rr: (rr["ring"] > 0)
-        & F.exists(
-            body(rr),
-            lambda v: ~F.exists(ring_edges(rr["part"], F.lit(0)), lambda e: on_segment(v["x"], v["y"], e["x1"], e["y1"], e["x2"], e["y2"]))
-            & ~_strictly_inside(v["x"], v["y"], ring_edges(rr["part"], F.lit(0))),
-        ),
-    )
-    nested_hole = F.exists(
-        ring_list,
-        lambda rr: (rr["ring"] > 0)
-        & F.exists(
-            ring_list,
-            lambda oo: (oo["part"] == rr["part"])
-            & (oo["ring"] > 0)
-            & (oo["ring"] != rr["ring"])
-            & F.exists(body(rr), lambda v: _strictly_inside(v["x"], v["y"], ring_edges(oo["part"], oo["ring"]))),
-        ),
+def _containment_problems(edge_rows: DataFrame, touching: DataFrame, bands: DataFrame) -> DataFrame:
+    """Shapes with a hole outside its shell, a hole in another one, or overlapping parts."""
+    probe = ["gid", "part", "ring", "x", "y"]
+    probes = _probes(edge_rows, touching).checkpoint(eager=True)
+    v = probes.join(bands, "gid").select(*probe, _band_of(F.col("y")).alias("band"))
+    e = banded_edges(edge_rows, bands).select(
+        "gid", "band", F.col("part").alias("e_part"), F.col("ring").alias("e_ring"), "x1", "y1", "x2", "y2"
     )
-    parts = F.array_distinct(F.transform(ring_list, lambda rr: rr["part"]))
-    parts_overlap = F.exists(
-        ring_list,
-        lambda rr: F.exists(
-            F.filter(parts, lambda q: q != rr["part"]),
-            lambda q: F.exists(
-                body(rr),
-                lambda v: _strictly_inside(v["x"], v["y"], F.filter(edge_list, lambda e: e["part"] == q)),
-            ),
-        ),
+    crosses = ray_crosses(F.col("x"), F.col("y"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
+    lies_on = on_segment(F.col("x"), F.col("y"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
+    per_ring = (
+        v.join(e, ["gid", "band"])
+        .where("part <> e_part OR ring <> e_ring")
+        .groupBy(*probe, "e_part", "e_ring")
+        .agg((F.count_if(crosses) % 2 == 1).alias("inside"), F.max(lies_on).alias("on"))
+        .checkpoint(eager=True)
     )
-    multi_ring = F.size(ring_list) > 1
-    return bad_pair | split_interior | (multi_ring & (hole_outside | nested_hole | parts_overlap))
+    own_shell = per_ring.where("e_part = part AND e_ring = 0 AND (inside OR on)").select(*probe)
+    hole_outside = probes.where("ring > 0").join(own_shell, probe, "left_anti")
+    nested = per_ring.where("e_part = part AND ring > 0 AND e_ring > 0 AND inside AND NOT on")
+    # Inside a part means inside its shell and none of its holes.
+    in_part = per_ring.where("e_part <> part").groupBy(*probe, "e_part")
+    in_part = in_part.agg((F.count_if("inside") % 2 == 1).alias("inside"), F.max("on").alias("on")).where("inside AND NOT on")
+    return hole_outside.select("gid").unionByName(nested.select("gid")).unionByName(in_part.select("gid"))
 
 
 def shape_table(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
@@ -582,39 +384,18 @@ def shape_table(df: DataFrame, id_col: str, wkt_col: str) -> DataFrame:
 
 
 def validity_of(shapes: DataFrame) -> DataFrame:
-    """``gid, is_valid`` for a shape table made by :func:`shape_table`.
-
-    Small shapes are checked inside their rows; only shapes with more than
-    ``SMALL_SHAPE_EDGES`` edges go through the tiled edge join, which is
-    skipped entirely when there are none.
-    """
-    sound = shapes.where("structural").select("gid", "shape", ring_list_of(F.col("shape")).alias("ring_list"))
-    # The ring and edge arrays are written out once: array lambdas that read
-    # them element by element must find them as stored values, not as
-    # expressions to rebuild on every access.
-    listed = sound.select(
-        "gid", "shape", "ring_list", edge_list_from_rings(F.col("ring_list")).alias("edge_list")
-    ).checkpoint(eager=True)
-    small = listed.where(F.size("edge_list") <= SMALL_SHAPE_EDGES).select(
-        "gid", small_shape_problem(F.col("ring_list"), F.col("edge_list")).alias("bad")
-    )
-    small_problems = small.where("bad").select("gid")
-    candidates = listed.where(F.size("edge_list") > SMALL_SHAPE_EDGES).select("gid", "shape")
-    if not candidates.limit(1).count():
-        flagged = small_problems.distinct().withColumn("problem", F.lit(True))
-        return shapes.join(flagged, "gid", "left").select(
-            "gid", (F.col("structural") & F.col("problem").isNull()).alias("is_valid")
-        )
-    ring_rows = rings(candidates).checkpoint(eager=True)
+    """``gid, is_valid`` for a shape table made by :func:`shape_table`."""
+    ring_rows = rings(shapes.where("structural").select("gid", "shape"))
     edge_rows = edges(ring_rows).checkpoint(eager=True)
-    problems = _edge_pair_problems(edge_rows)
-    # Holes and further parts only exist in shapes of two or more rings; when
-    # there are none (a grid of plain cells), the containment checks are skipped.
-    if ring_rows.where(F.col("ring") > 0).limit(1).count() or (
-        ring_rows.where(F.col("part") > 0).limit(1).count()
-    ):
-        problems = problems.unionByName(_containment_problems(ring_rows, edge_rows, _band_frame(edge_rows)))
-    problems = problems.unionByName(small_problems).distinct().withColumn("problem", F.lit(True))
+    met = _meeting_edges(edge_rows).checkpoint(eager=True)
+    problems = met.where("bad").select("gid")
+    # Only shapes of several rings can have holes and parts in the wrong place.
+    several = edge_rows.where("ring > 0 OR part > 0").select("gid").distinct().join(problems, "gid", "left_anti").checkpoint(eager=True)
+    if not several.isEmpty():
+        some_edges, touching = edge_rows.join(several, "gid", "left_semi"), met.join(several, "gid", "left_semi")
+        problems = problems.unionByName(_containment_problems(some_edges, touching, _band_frame(some_edges)))
+        problems = problems.unionByName(_split_interiors(touching))
+    problems = problems.distinct().withColumn("problem", F.lit(True))
     return shapes.join(problems, "gid", "left").select(
         "gid", (F.col("structural") & F.col("problem").isNull()).alias("is_valid")
     )
@@ -740,18 +521,6 @@ def check_region(text: str) -> str:
     return text
 
 
-def region_shapes(spark: SparkSession, regions: Sequence[str]) -> DataFrame:
-    """Drawn regions as ``gid`` (1-based position) and ``shape``."""
-    rows = [(i + 1, region_wkt(check_region(t))) for i, t in enumerate(regions)]
-    df = spark.createDataFrame(rows, "gid int, wkt string")
-    return df.select("gid", parse_wkt(F.col("wkt")).alias("shape"))
-
-
-# Regions are inlined into the cell test as literal arrays; this bounds their
-# total size so the expression stays small (larger region sets use the join).
-MAX_INLINE_REGION_EDGES = 10_000
-
-
 def _region_rings(text: str) -> list[list[tuple[float, float]]]:
     rings = []
     for part in re.split(r"\)\s*\)\s*,\s*\(\s*\(", check_region(text)):
@@ -778,10 +547,6 @@ def regions_met(shapes: DataFrame, regions: Sequence[str]) -> DataFrame:
     vertex inside the shape (even-odd over all rings, so holes are outside).
     """
     parsed = [_region_rings(t) for t in regions]
-    n_edges = sum(len(r) - 1 for rings in parsed for r in rings)
-    if n_edges > MAX_INLINE_REGION_EDGES:
-        hits = meeting_pairs(shapes, region_shapes(shapes.sparkSession, regions))
-        return hits.select("gid", F.col("rid").alias("region_id"))
     pts = F.flatten(F.flatten("shape"))
     cells = shapes.select(
         "gid",

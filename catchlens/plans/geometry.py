@@ -142,19 +142,18 @@ def hotspot_patches(
 
     rows = heatmap.grid_records(Warehouse(spark, source_dir).grid_catches, start, end)
     heat = heatmap.heatmap(rows)
-    hot = heat.where(F.col("color") >= min_color).select("year", "polygon")
+    hot = heat.where(F.col("color") >= min_color).select("year", "polygon", F.xxhash64("polygon").alias("node"))
+    hot = hot.checkpoint(eager=True)
     cells = hot.select("polygon").distinct()
     shapes = spatial.shape_table(cells, "polygon", "polygon").where(F.col("shape").isNotNull())
     left = shapes.select("gid", "shape")
     touching = spatial.meeting_pairs(left, left).where(F.col("gid") < F.col("rid"))
     links = (
-        touching.join(hot.withColumnRenamed("polygon", "gid"), "gid")
-        .join(hot.withColumnRenamed("polygon", "rid"), ["year", "rid"])
-        .select("year", F.col("gid").alias("src"), F.col("rid").alias("dst"))
-    )
-    nodes = hot.select("year", F.col("polygon").alias("node"))
-    labels = connected_components(nodes, links, group_col="year")
-    sizes = labels.groupBy("year", "label").agg(F.count(F.lit(1)).alias("patch_cells"))
-    return labels.join(sizes, ["year", "label"]).select(
-        "year", F.col("node").alias("polygon"), F.col("label").alias("patch"), "patch_cells"
+        touching.join(hot.select("year", F.col("polygon").alias("gid")), "gid")
+        .join(hot.select("year", F.col("polygon").alias("rid")), ["year", "rid"])
+        .select("year", F.xxhash64("gid").alias("src"), F.xxhash64("rid").alias("dst"))
     )
+    labels = connected_components(hot.select("year", "node"), links, group_col="year")
+    cells = hot.join(labels, ["year", "node"])
+    patches = cells.groupBy("year", "label").agg(F.min("polygon").alias("patch"), F.count(F.lit(1)).alias("patch_cells"))
+    return cells.join(patches, ["year", "label"]).select("year", "polygon", "patch", "patch_cells")

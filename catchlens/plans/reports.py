@@ -19,7 +19,8 @@ from catchlens.operators.records import DEFAULT_END, DEFAULT_START, GEAR_ATLAS,
 from catchlens.sources.tables import Warehouse
 
 
-def _wh(spark: SparkSession, source_dir: str | Warehouse) -> Warehouse:
+def warehouse(spark: SparkSession, source_dir: str | Warehouse) -> Warehouse:
+    """The tables of a source folder; a warehouse stands for itself."""
     return source_dir if isinstance(source_dir, Warehouse) else Warehouse(spark, source_dir)
 
 
@@ -28,12 +29,12 @@ def _wh(spark: SparkSession, source_dir: str | Warehouse) -> Warehouse:
 
 def catch_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled catch records on the standard gear key, no filter."""
-    return records.catch_records(_wh(spark, source_dir), gear_key=GEAR_STANDARD)
+    return records.catch_records(warehouse(spark, source_dir), gear_key=GEAR_STANDARD)
 
 
 def catch_records_with_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled catch records on the atlas gear key, with each fact's cell WKT."""
-    return records.catch_records(_wh(spark, source_dir), gear_key=GEAR_ATLAS, with_cells=True)
+    return records.catch_records(warehouse(spark, source_dir), gear_key=GEAR_ATLAS, with_cells=True)
 
 
 def _kept_records(
@@ -61,7 +62,7 @@ def filtered_records(
     regions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Catch records with cells kept by the report filters (and regions, when given)."""
-    kept = _kept_records(_wh(spark, source_dir), start, end, species_codes, regions)
+    kept = _kept_records(warehouse(spark, source_dir), start, end, species_codes, regions)
     return kept.select(*records.record_columns(with_cells=True))
 
 
@@ -71,7 +72,7 @@ def filtered_records(
 def _country_records(
     spark: SparkSession, source_dir: str, start: int, end: int, species_codes: Sequence[str] | None
 ) -> DataFrame:
-    wh = _wh(spark, source_dir)
+    wh = warehouse(spark, source_dir)
     facts = wh.facts_between("catches", start, end)
     recs = records.catch_records(wh, facts, gear_key=GEAR_STANDARD, keep=("id_catchunit",))
     return recs.where(records.report_filter(start, end, species_codes, positive_only=False))
@@ -113,7 +114,7 @@ def catch_by_country_for_species(spark: SparkSession, source_dir: str) -> DataFr
 
 def species_with_catch(spark: SparkSession, source_dir: str, end: int = DEFAULT_END) -> DataFrame:
     """Code and scientific name of every species with a positive tonnes total catch up to ``end``."""
-    wh = _wh(spark, source_dir)
+    wh = warehouse(spark, source_dir)
     caught = wh.facts_between("total_catches", None, end).where("v_catch > 0")  # reaches the scan; NaN passes and is sorted out below
     recs = records.catch_records(wh, facts=caught, gear_key=GEAR_ATLAS, keep=("id_catchunit",))
     kept = recs.where(records.report_filter(None, end))
@@ -122,7 +123,7 @@ def species_with_catch(spark: SparkSession, source_dir: str, end: int = DEFAULT_
 
 def species_in_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Species codes of the grid summary with their scientific names."""
-    return heatmap.species_in_grid(_wh(spark, source_dir).grid_catches)
+    return heatmap.species_in_grid(warehouse(spark, source_dir).grid_catches)
 
 
 # ---------------------------------------------------------------- located series and cells
@@ -150,7 +151,7 @@ def cell_record_counts(
     regions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Located records per map cell."""
-    wh = _wh(spark, source_dir)
+    wh = warehouse(spark, source_dir)
     kept = _kept_records(wh, start, end, species_codes, regions)
     return aggregates.cell_record_counts(kept, wh.dim("areas_with_geom"))
 
@@ -164,7 +165,7 @@ def cell_catch_by_year(
     regions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Located catch per year and cell, largest first within a year."""
-    wh = _wh(spark, source_dir)
+    wh = warehouse(spark, source_dir)
     kept = _kept_records(wh, start, end, species_codes, regions)
     cells = aggregates.cell_catch_by_year(kept, wh.dim("areas_with_geom"))
     return cells.orderBy("year", F.desc("catch_weight"), "polygon")
@@ -280,7 +281,7 @@ def _grid(
 ) -> DataFrame:
     from catchlens.operators.spatial import keep_rows_in_regions
 
-    rows = heatmap.grid_records(_wh(spark, source_dir).grid_catches, start, end, scientific_names)
+    rows = heatmap.grid_records(warehouse(spark, source_dir).grid_catches, start, end, scientific_names)
     if regions:
         rows = keep_rows_in_regions(rows, regions)
     return rows
@@ -389,7 +390,7 @@ def approx_distinct_cells_per_species(spark: SparkSession, source_dir: str, rsd:
 
 def star_mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly tonnes per scientific name from the star and from the grid summary, side by side."""
-    wh = _wh(spark, source_dir)
+    wh = warehouse(spark, source_dir)
     star = (
         records.catch_records(wh, gear_key=GEAR_ATLAS, with_cells=True, keep=("id_catchunit",))
         .where(records.report_filter(None, None))

@@ -102,21 +102,6 @@ def _seg_tests(e, others):
     return proper, touch, overlap
 
 
-def _contact(a, b):
-    """A shared point of two touching, non-crossing edges."""
-    p1, p2, q1, q2 = (a[4], a[5]), (a[6], a[7]), (b[4], b[5]), (b[6], b[7])
-
-    def on(s1, s2, p):
-        return _orient(s1, s2, p) == 0 and min(s1[0], s2[0]) <= p[0] <= max(s1[0], s2[0]) and min(
-            s1[1], s2[1]
-        ) <= p[1] <= max(s1[1], s2[1])
-
-    for cand, (s1, s2) in ((q1, (p1, p2)), (q2, (p1, p2)), (p1, (q1, q2))):
-        if on(s1, s2, cand):
-            return cand
-    return p2
-
-
 def locate(pt, rings):
     """'on', 'in' or 'out' for a point against rings under the even-odd rule."""
     x, y = pt
@@ -142,7 +127,6 @@ def is_valid(text) -> bool:
             if len(d) < 4 or ring[0] != ring[-1] or not all(np.isfinite(c) for p in ring for c in p):
                 return False
     e = _edges(shape)
-    touches: dict[tuple, set] = {}
     for i in range(len(e)):
         others = e[i + 1 :]
         if len(others) == 0:
@@ -167,27 +151,62 @@ def is_valid(text) -> bool:
                     return False
             elif proper[j] or overlap[j]:
                 return False
-            elif same_part:
-                key = (a[0], min(a[1], b[1]), max(a[1], b[1]))
-                touches.setdefault(key, set()).add(_contact(a, b))
-    if any(len(v) >= 2 for v in touches.values()):
-        return False
-    for pi, part in enumerate(shape):
-        shell = part[0]
-        for hi, hole in enumerate(part[1:], start=1):
-            for pt in hole[:-1]:
-                if locate(pt, [shell]) == "out":
-                    return False
-                for hj, other in enumerate(part[1:], start=1):
-                    if hj != hi and locate(pt, [other]) == "in":
-                        return False
-        for pj, other in enumerate(shape):
-            if pj == pi:
-                continue
-            for ring in part:
-                for pt in ring[:-1]:
-                    if locate(pt, other) == "in":
-                        return False
+    return sum(map(len, shape)) < 2 or _sound_surface(shape)
+
+
+def _sound_surface(shape, n=160) -> bool:
+    """Decided on a fine grid of points: none is in two parts, or in a hole but not its shell, and each part hangs together."""
+    points = np.array([p for part in shape for ring in part for p in ring])
+    low, high = points.min(axis=0), points.max(axis=0)
+    at = lambda k: low[k] + (high[k] - low[k]) * (np.arange(n) + 0.5137) / n
+    x, y = np.meshgrid(at(0), at(1))
+
+    def covered(ring):
+        inside = np.zeros(x.shape, dtype=bool)
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+            if y1 != y2:
+                inside ^= ((y1 > y) != (y2 > y)) & (x < x1 + (y - y1) * (x2 - x1) / (y2 - y1))
+        return inside
+
+    def walls(rings, across):
+        """Between which neighbours on a grid line some edge passes, however thin the hole behind it."""
+        closed = np.zeros((n, n), dtype=bool)
+        line, along = at(1 - across), at(across)
+        for ring in rings:
+            for p, q in zip(ring, ring[1:]):
+                on = np.nonzero((p[1 - across] > line) != (q[1 - across] > line))[0]
+                if len(on):
+                    place = p[across] + (line[on] - p[1 - across]) * (q[across] - p[across]) / (q[1 - across] - p[1 - across])
+                    k = np.searchsorted(along, place) - 1
+                    closed[on[k >= 0], k[k >= 0]] = True
+        return closed
+
+    taken = np.zeros(x.shape, dtype=bool)
+    for shell, *holes in shape:
+        surface = covered(shell)
+        for hole in map(covered, holes):
+            if (hole & ~surface).any():
+                return False
+            surface &= ~hole
+        if (surface & taken).any():
+            return False
+        taken |= surface
+        if not holes:
+            continue
+        beside, above = walls([shell, *holes], 0), walls([shell, *holes], 1)
+        left = set(zip(*np.nonzero(surface)))
+        reached = [left.pop()] if left else []
+        while reached:
+            i, j = reached.pop()
+            near = {(i, j + 1)} if not beside[i, j] else set()
+            near |= {(i, j - 1)} if j and not beside[i, j - 1] else set()
+            near |= {(i + 1, j)} if not above[j, i] else set()
+            near |= {(i - 1, j)} if i and not above[j, i - 1] else set()
+            near &= left
+            left -= near
+            reached += near
+        if left:
+            return False
     return True
 
 

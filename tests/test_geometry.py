@@ -34,6 +34,14 @@ VALIDITY_CASES = [
     ("overlapping parts", "MULTIPOLYGON(((0 0,0 2,2 2,2 0,0 0)),((1 1,1 3,3 3,3 1,1 1)))", False),
     ("part inside part", "MULTIPOLYGON(((0 0,0 10,10 10,10 0,0 0)),((2 2,2 3,3 3,3 2,2 2)))", False),
     ("part inside a hole", "MULTIPOLYGON(((0 0,0 10,10 10,10 0,0 0),(2 2,2 8,8 8,8 2,2 2)),((4 4,4 5,5 5,5 4,4 4)))", True),
+    ("triangle on a square's boundary", "MULTIPOLYGON(((0 0,0 4,4 4,4 0,0 0)),((0 2,2 4,4 2,0 2)))", False),
+    ("square inscribed in a diamond", "MULTIPOLYGON(((0 0,2 2,4 0,2 -2,0 0)),((1 1,3 1,3 -1,1 -1,1 1)))", False),
+    ("hole leaving its shell through a vertex", "POLYGON((0 0,0 4,2 4,2 2,4 2,4 0,0 0),(1 1,1 3,2 2,3 3,3 1,1 1))", False),
+    ("chain of holes across", "POLYGON((0 0,0 10,10 10,10 0,0 0),(0 5,3 7,5 5,0 5),(5 5,7 7,10 5,5 5))", False),
+    ("ring of four holes", "POLYGON((0 0,0 9,9 9,9 0,0 0),(2 4,4 6,3 6,2 4),(4 6,6 4,6 6,4 6),(6 4,4 2,6 2,6 4),(4 2,2 4,2 2,4 2))", False),
+    ("open chain of holes", "POLYGON((0 0,0 10,10 10,10 0,0 0),(0 5,3 7,5 5,0 5),(5 5,7 7,9 5,5 5))", True),
+    ("three holes at one point", "POLYGON((0 0,0 9,9 9,9 0,0 0),(4 4,2 5,2 4,4 4),(4 4,5 6,6 6,4 4),(4 4,4 2,5 2,4 4))", True),
+    ("parts touching at two corners", "MULTIPOLYGON(((0 0,0 3,3 3,3 2,1 2,1 1,3 1,3 0,0 0)),((3 1,4 1,4 2,3 2,3.5 1.5,3 1)))", True),
     ("not a polygon", "LINESTRING(0 0,1 1)", False),
     ("not numbers", "POLYGON((a b,c d,e f,a b))", False),
     ("missing parenthesis", "POLYGON((0 0,0 1,1 1,1 0,0 0)", False),
@@ -46,11 +54,7 @@ def test_oracle_agrees_with_hand_made_verdicts():
         assert oracle.is_valid(wkt) == expected, name
 
 
-@pytest.mark.parametrize("small_edges", [spatial.SMALL_SHAPE_EDGES, 0], ids=["in-row", "edge-join"])
-def test_validity_of_hand_made_shapes(spark, monkeypatch, small_edges):
-    # Both paths must agree: small shapes are checked in their rows, larger
-    # ones through the tiled edge join; a bound of 0 sends every shape there.
-    monkeypatch.setattr(spatial, "SMALL_SHAPE_EDGES", small_edges)
+def test_validity_of_hand_made_shapes(spark):
     rows = [(i, wkt) for i, (_, wkt, _) in enumerate(VALIDITY_CASES)]
     df = spark.createDataFrame(rows, "id long, geom string")
     got = {r.id: r.is_valid for r in spatial.validity(df, "id", "geom").collect()}
