@@ -2,13 +2,12 @@
 
 A configuration is a multiset of lengths that fits one sequence. The linear
 program asks for the least number of sequences, split over configurations,
-that covers every length as often as it occurs. One greedy pass often comes
-close. Where it doesn't, rounds of multiplicative weights go on: each adds a
-small step of the dearest configurations, which a knapsack dynamic program
-finds for every room at once, and lengths that lag behind become dearer. Any
-prices also give a lower bound, so the rounds end at a known gap. Whole
-multiples of each configuration are then taken, and best fit places the few
-pieces left over.
+that covers every length as often as it occurs. It is solved by multiplicative
+weights: each round adds a small step of the dearest configurations, which a
+knapsack dynamic program finds for every room at once, and lengths that lag
+behind become dearer. Any prices also give a lower bound, so the rounds end at
+a known gap. Whole multiples of each configuration are then taken, and best
+fit places the few pieces left over.
 
 The work depends on the capacity alone, not on how many pieces there are.
 """
@@ -19,8 +18,6 @@ from collections import Counter
 
 import numpy as np
 
-LEARNING_RATE = 4.0
-
 # The rounds end within this share of the lower bound, or after so many.
 GAP = 0.005
 ROUNDS = 600
@@ -48,31 +45,6 @@ def best_fillings(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return value, choice
 
 
-def greedy(counts: np.ndarray) -> dict[Configuration, float]:
-    """A fractional cover of ``counts`` (an entry for each length from 0) by configurations, in one pass.
-
-    The weight of a length shrinks exponentially with the share of it that is
-    covered. Fillings are priced anew whenever one of their lengths runs out.
-    """
-    capacity = len(counts) - 1
-    missing, uses, choice = counts.astype(float), Counter(), None
-    for length in np.flatnonzero(counts)[::-1].tolist():
-        while missing[length] > 0:
-            held = _filling(choice, length, capacity) if choice is not None else {0: 1}
-            if not all(missing[own] > 0 for own in held):
-                share = np.divide(missing, counts, out=np.zeros(capacity + 1), where=counts > 0)
-                weights = np.exp(-LEARNING_RATE * (1 - share) / capacity)
-                _, choice = best_fillings(np.where(share > 0, np.arange(capacity + 1) * weights, 0))
-                held = _filling(choice, length, capacity)
-            amount = min(missing[own] / times for own, times in held.items())
-            uses[tuple(sorted(held.items()))] += amount
-            for own, times in held.items():
-                missing[own] -= amount * times
-                if missing[own] <= 1e-6 * counts[own]:
-                    missing[own] = 0
-    return uses
-
-
 def _filling(choice: np.ndarray, length: int, capacity: int) -> Counter[int]:
     """``length`` with the dearest filling of the room it leaves."""
     held, room = Counter({length: 1}), capacity - length
@@ -103,8 +75,8 @@ def best_fit(left: np.ndarray) -> Counter[Configuration]:
     return Counter(tuple(sorted(held.items())) for held in (x for bins in open_bins for x in bins))
 
 
-def fractional(counts: np.ndarray, most: float) -> dict[Configuration, float]:
-    """A cover of ``counts`` within ``GAP`` of the fewest sequences; empty if ``most`` are already that few."""
+def fractional(counts: np.ndarray) -> dict[Configuration, float]:
+    """A cover of ``counts`` by fractions of configurations, if the rounds suffice within ``GAP`` of the fewest sequences."""
     capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
     covered, uses, total, bound = np.zeros(capacity + 1), Counter(), 0.0, 0.0
     for _ in range(ROUNDS):
@@ -112,8 +84,6 @@ def fractional(counts: np.ndarray, most: float) -> dict[Configuration, float]:
         prices[lengths] = lengths * np.exp(-FALL * (covered[lengths] - covered[lengths].min()))
         value, choice = best_fillings(prices)
         bound = max(bound, counts @ prices / value[capacity])
-        if most <= (1 + GAP) * bound:
-            return {}
         if 0 < total <= (1 + GAP) * bound * covered[lengths].min():
             break
         worth = prices[lengths] + value[capacity - lengths]
@@ -152,10 +122,5 @@ def configurations(counts: np.ndarray) -> Counter[Configuration]:
     if not counts.any():
         return Counter()
 
-    def packed(used: Counter[Configuration], left: np.ndarray) -> Counter[Configuration]:
-        more, left = _whole(left, greedy(left))
-        return used + more + best_fit(left)
-
-    first = packed(Counter(), counts)
-    cover = fractional(counts, first.total())
-    return min(first, packed(*_whole(counts, cover)), key=Counter.total) if cover else first
+    used, left = _whole(counts, fractional(counts))
+    return used + best_fit(left)

@@ -34,8 +34,9 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, capacity: int,
             pieces = -(-sizes // capacity)
             text = np.repeat(np.arange(len(texts)), pieces)
             piece = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            start = piece * capacity
-            length = np.minimum(sizes[text] - start, capacity)
+            short = sizes - (pieces - 1) * capacity
+            start = np.where(piece > 0, short[text] + (piece - 1) * capacity, 0)
+            length = np.where(piece > 0, capacity, short[text])
             raw, at = ids.astype("<u4").tobytes(), 4 * (first[text] + start)
             blobs = [raw[a:b] for a, b in zip(at.tolist(), (at + 4 * length).tolist(), strict=True)]
             yield pa.RecordBatch.from_pydict(
@@ -72,7 +73,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document
     before it), ``length`` and ``ids`` as little-endian unsigned 32-bit
-    integers. All pieces but the last are full. Null and empty texts hold
+    integers. All pieces but the first are full. Null and empty texts hold
     ``end_id`` alone; other columns are ignored.
     """
     cut = lambda batches: _cut(batches, tokenizer_file, capacity, end_id)

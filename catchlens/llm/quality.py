@@ -160,6 +160,13 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _some(rows: DataFrame, sample: int, seed: int) -> DataFrame:
+    """At most ``sample`` rows, chosen by the hash of ``doc_id``; tasks pass on little more than these."""
+    place = F.xxhash64("doc_id", F.lit(seed))
+    share = min(1.0, 1.2 * sample / max(1, rows.count()))
+    return rows.where(place <= int(share * (2**64 - 1)) - 2**63).orderBy(place).limit(sample)
+
+
 def scored(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """The quality of every document, as ``labels.quality`` marks it.
 
@@ -168,16 +175,16 @@ def scored(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFram
     their share among the labels there is the class prior. At most ``sample``
     labelled and ``sample`` unlabelled texts are used for fitting.
 
-    Returns for each row ``doc_id``, ``held_out``, ``score`` (0 to 1) and
-    ``predicted``, 1 from a score of 0.7. Null and empty texts are scored like
+    Returns for each row ``doc_id``, ``held_out``, ``score`` (0 to 1),
+    ``predicted``, 1 from a score of 0.7, and ``fitted``. Null and empty texts are scored like
     any other. Other columns are ignored. Without any positive nothing can be
-    learnt: all score 0.5, and ``predicted`` is null.
+    learnt: all score 0.5, ``predicted`` is 0 and ``fitted`` is false.
     """
     rows = stored(with_features(docs), "features")
     known = labels.where("quality IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = known.orderBy(F.xxhash64("doc_id")).limit(sample)
+    known = _some(known, sample, 0)
     fitting = rows.join(F.broadcast(known), "doc_id").select("quality", "features").toArrow()  # at most ``sample`` labels
-    anyone = rows.where(~held_out()).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(sample).select("features").toArrow()
+    anyone = _some(rows.where(~held_out()), sample, 1).select("features").toArrow()
     matrix = lambda table: np.array(table["features"].to_pylist(), dtype=np.float32)
     quality = np.asarray(fitting["quality"])
     positive = matrix(fitting)[quality == 1]
@@ -191,8 +198,7 @@ def scored(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFram
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64())})
 
     result = rows.mapInArrow(score, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
-    predicted = (F.col("score") >= GOOD if model else F.lit(None)).cast("int")
-    return result.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return result.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"), F.lit(model is not None).alias("fitted"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ are sorted. Equal strings end up as neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,8 @@ from catchlens.llm.rolling import Prefix, joined, mixed, slices, window_starts
 from catchlens.llm.suffixes import sorted_suffixes
 
 LENGTH = 200
-PART = 64
+# The lengths at which a window's part must be repeated before its surroundings are gathered.
+PARTS = (64, 128)
 
 # Suffixes that are sorted in one go.
 SORTED = 500_000
@@ -29,13 +31,37 @@ STRETCHES = "chunk int, part int, hashes binary, names binary, counts binary, co
 HITS = "chunk int, part int, hits binary"
 
 
+def _places(begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All starts of windows in stretches that begin at ``begin`` and hold ``counts`` of them."""
+    return np.arange(counts.sum()) + np.repeat(begin - np.cumsum(counts) + counts, counts)
+
+
+def _in_batches(data: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """The windows of some stretches, dealt by their first bytes if they are many, so that equal ones stay together."""
+    batches = 1 + int(counts.sum()) // (2 * SORTED)
+    if batches == 1:
+        yield _places(begin, counts)
+        return
+    words = np.ndarray(len(data) - 7, dtype="<u8", buffer=np.ascontiguousarray(data), strides=(1,))
+    dealt: list[list[np.ndarray]] = [[] for _ in range(batches)]
+    step = max(1, SORTED // int(counts.max()))
+    for at in range(0, len(begin), step):
+        starts = _places(begin[at : at + step], counts[at : at + step])
+        batch = mixed(words[starts].astype(np.uint64)) % np.uint64(batches)
+        order = np.argsort(batch, kind="stable")
+        for own, some in zip(dealt, np.split(starts[order].astype(np.int32), np.searchsorted(batch[order], np.arange(1, batches))), strict=True):
+            own.append(some)
+    while dealt:
+        yield np.concatenate(dealt.pop()).astype(np.int64)
+
+
 def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Drop every byte that lies in a repeated string of ``length`` bytes.
 
     Texts are taken as UTF-8. A string is repeated if it also starts anywhere
     else, in the same document or another, overlaps included; strings never
     cross documents and are judged on the input. ``length`` is a multiple of
-    eight above 64.
+    eight above 128.
 
     Returns for each row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (the removed runs) and ``kept``, the remaining bytes; a cut may split a
@@ -46,7 +72,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
     chunks = in_chunks(docs)
     parts = dealt_to(docs)
     id_type = dict(docs.dtypes)["doc_id"]
-    width = length - PART + 1
+    width = length - PARTS[-1] + 1
 
     def windows(table: pa.Table) -> list[tuple[Prefix, np.ndarray]]:
         return ((texts.bytes_prefix(), window_starts(texts.offsets, length)[0]) for texts in slices(table["text"]))
@@ -56,7 +82,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
         found = []
         for texts in slices(table["text"]):
             prefix, starts = texts.bytes_prefix(), window_starts(texts.offsets, length)[0]
-            hashes = parts_of_windows(prefix, starts, length, PART)[0]
+            hashes = parts_of_windows(prefix, starts, length, PARTS[-1])[0]
             hit = among(hashes, repeated)
             starts, hashes = starts[hit], hashes[hit]
             new = np.ones(len(starts), dtype=bool)
@@ -122,8 +148,6 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
         _, member = np.unique(hashes[index], return_inverse=True)
         open_part = np.bincount(member, ~again) > 0
         chosen = index[open_part[member]]
-        first = np.cumsum(counts) - counts
-        hits = np.repeat(again[inverse], counts)
         chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
         found = np.zeros(len(data), dtype=bool)
         # Equal strings share their part, so cuts between parts separate none.
@@ -131,15 +155,14 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
         total = np.r_[0, np.cumsum(counts[chosen])]
         cuts = cuts[np.flatnonzero(np.diff(total[np.r_[0, cuts]] // SORTED))]
         for some in np.split(chosen, cuts) if len(chosen) else []:
-            n = counts[some]
-            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            order, same = sorted_suffixes(data, np.repeat(begin[some], n) + within, length)
-            found[order[same | np.r_[same[1:], False]]] = True
+            for starts in _in_batches(data, begin[some], counts[some]):
+                order, same = sorted_suffixes(data, starts, length)
+                found[order[same | np.r_[same[1:], False]]] = True
         # What holds for a stretch holds for its copies.
-        within = np.arange(len(hits)) - np.repeat(first, counts)
-        hits |= found[np.repeat(begin[index[inverse]], counts) + within]
-        bounds = np.r_[first, len(hits)][np.cumsum([0, *map(len, each)])]
-        blobs = [np.packbits(hits[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        first, blobs = index[inverse], []
+        for a, b in pairwise(np.cumsum([0, *map(len, each)]).tolist()):
+            hits = found[_places(begin[first[a:b]], counts[a:b])] | np.repeat(again[inverse[a:b]], counts[a:b])
+            blobs.append(np.packbits(hits).tobytes())
         return pa.table({"chunk": table["chunk"], "part": table["part"], "hits": pa.array(blobs, pa.binary())})
 
     def cut(table: pa.Table, known: pa.Table) -> pa.Table:
@@ -183,7 +206,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
             )
         return pa.concat_tables(out)
 
-    known = repeated_hashes(chunks, windows, length, [PART])
+    known = repeated_hashes(chunks, windows, length, list(PARTS))
     sent = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(post, STRETCHES)
     hits = sent.groupBy("part").applyInArrow(match, HITS)
     both = known.withColumn("hits", F.lit(None).cast("binary")).unionByName(hits, allowMissingColumns=True)

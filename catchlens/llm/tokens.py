@@ -11,6 +11,7 @@ together again, because the tokenizer handles a few longer texts in less time.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -44,7 +45,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
@@ -64,6 +65,9 @@ class Encoder:
         cut = np.zeros(n + 1, dtype=bool)
         visible = ~_BLANKS[data[1:]]
         visible[texts.offsets[(texts.offsets > 0) & (texts.offsets < n)] - 1] = False  # nothing follows the end of a text
+        # A special token ends the text before it, too.
+        special = [x.start() for x in re.finditer(b"|".join(self.special), data.tobytes())] if self.special else []
+        visible[[at - 1 for at in special if at]] = False
         line_end = (data[:-1] == 0x0A) & visible
         cut[: n - 1] = ((data[:-1] == 0x20) & visible) | line_end
         cut[1:n] |= (_LETTERS[data[:-1]] & _STOPS[data[1:]]) | line_end

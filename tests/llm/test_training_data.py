@@ -14,7 +14,7 @@ import pytest
 import corpus_pipeline
 from catchlens.llm.benchmark_leaks import leaks
 from catchlens.llm.chats import rendered
-from catchlens.llm.configurations import configurations
+from catchlens.llm.configurations import configurations, fractional
 from catchlens.llm.fingerprints import fingerprinted_edits
 from catchlens.llm.guessing import guesses
 from catchlens.llm.near_duplicates import near_duplicate_groups
@@ -87,6 +87,19 @@ def test_repeated_strings(docs):
         assert row.kept == bytes(b for b, gone in zip(own, hit, strict=True) if not gone)
 
 
+def test_a_common_string_in_many_surroundings(spark, monkeypatch):
+    """One string of 150 bytes stands in many texts, and is repeated at 200 bytes in some of them only."""
+    monkeypatch.setattr("catchlens.llm.substrings.SORTED", 700)
+    rng = random.Random(8)
+    write = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    common, longer = write(150), write(60)
+    raw = [f"{write(90)}{common}{longer[: rng.choice([0, 20, 49, 50, 60])]}{write(90)}".encode() for _ in range(80)]
+    docs = spark.createDataFrame([(i, x.decode()) for i, x in enumerate(raw)], "doc_id long, text string")
+    covered = _covered(raw, 200)
+    for row in without_repeated_strings(docs).collect():
+        assert row.kept == bytes(b for b, gone in zip(raw[row.doc_id], covered[row.doc_id], strict=True) if not gone)
+
+
 def test_suffixes_are_sorted_and_equal_ones_marked():
     rng = np.random.default_rng(0)
     data = np.frombuffer(bytes(rng.integers(97, 99, 60, dtype=np.uint8)) * 9 + b"ab" * 90, np.uint8)
@@ -127,7 +140,6 @@ def test_ids_equal_the_tokenizers_own_around_blanks_and_stops(tokenizer_file):
     from tokenizers import Tokenizer
 
     rng, whole = random.Random(4), Tokenizer.from_file(tokenizer_file)
-    whole.encode_special_tokens = True
     signs = [*"  \n\n\t\r\x0b\x1c\x85\xa0\u2003aBé1'.,:!?)", "'s", "23", "<|endoftext|>", "\U0001f600"]
     texts = ["".join(rng.choices(signs, k=rng.randrange(14))) for _ in range(5000)]
     for part, ids, first in encoded(pa.array(texts), tokenizer_file, end_id=0):
@@ -179,6 +191,15 @@ def test_configurations_suit_a_few_frequent_lengths():
     assert configurations(counts).total() <= 1.005 * 1700
 
 
+def test_sequences_come_from_the_linear_program(monkeypatch):
+    counts = np.bincount(np.random.default_rng(2).integers(1, 65, 50_000), minlength=65)
+    cover = fractional(counts)
+    assert sum(cover.values()) <= 1.02 * (counts @ np.arange(65)) / 64
+    placed = []
+    monkeypatch.setattr("catchlens.llm.configurations.best_fit", lambda left: placed.append(left.sum()) or Counter())
+    assert set(configurations(counts)) <= set(cover) and placed[0] < 0.1 * counts.sum()
+
+
 def test_leaks_are_found_in_long_documents(spark):
     rng = random.Random(5)
     write = lambda n: " ".join(f"v{rng.randrange(5000)}" for _ in range(n))
