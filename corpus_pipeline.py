@@ -35,7 +35,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    return _without(docs, scored(docs, labels).where("predicted = 0"))
+    return _without(docs, scored(docs, labels).where("fitted AND predicted = 0"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
