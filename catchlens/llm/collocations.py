@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from catchlens.llm.rolling import Texts, mixed, slices
 from catchlens.llm.storage import stored
+from catchlens.sources.tables import checked_broadcast
 
 LONGEST = 3
 LEAST = 10
@@ -79,20 +80,20 @@ def _edges(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.Recor
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each slice of texts: hash, language and spelling."""
+    """The distinct words of each slice of texts: hash, language and spelling; and under no hash the number of all words."""
     for batch in batches:
         for language, seed, column in _by_language(batch):
             for texts in slices(column):
                 start, end, _, hashes = _words(texts)
-                hashes, first, times = np.unique(mixed(hashes ^ seed), return_index=True, return_counts=True)
+                hashes, first = np.unique(mixed(hashes ^ seed), return_index=True)
                 raw = _LOWER[texts.data].tobytes()
                 words = [raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "word": hashes.view(np.int64),
-                        "lang": pa.array([language] * len(words), pa.string()),
-                        "spelling": pa.array(words, pa.binary()).cast(pa.string()),
-                        "times": times,
+                        "word": pa.array([None, *hashes.view(np.int64).tolist()], pa.int64()),
+                        "lang": pa.array([language] * (len(words) + 1), pa.string()),
+                        "spelling": pa.array([b"", *words], pa.binary()).cast(pa.string()),
+                        "times": pa.array([len(start), *[0] * len(words)], pa.int64()),
                     }
                 )
 
@@ -178,9 +179,11 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, be
     scored = cuts.groupBy("phrase", "n").agg(lowest.alias("cut"))
 
     words = docs.select("lang", "text").mapInArrow(_vocabulary, "word long, lang string, spelling string, times long")
-    words = words.groupBy("word", "lang", "spelling").agg(F.sum("times").alias("times"))
-    words = stored(words, "vocabulary", compression="zstd")
-    total = words.groupBy("lang").agg(F.sum("times").alias("total"))
+    frequent = counts.where(F.size("phrase") == 1).select(F.col("phrase")[0].alias("word"), F.lit(True).alias("known"))
+    # Broadcast, frequent words spare all others the way to another task.
+    words = words.join(checked_broadcast(frequent, frequent.count()), "word", "left").where("word IS NULL OR known")
+    words = stored(words.groupBy("word", "lang", "spelling").agg(F.sum("times").alias("times")), "vocabulary", compression="zstd")
+    total = words.where("word IS NULL").select("lang", F.col("times").alias("total"))
     spelt = scored.select("phrase", "n", "cut", F.posexplode("phrase").alias("at", "word")).join(words.drop("times"), "word")
     spelling = F.array_join(F.sort_array(F.collect_list(F.struct("at", "spelling")))["spelling"], " ")
     spelt = spelt.groupBy("phrase", "lang", "n", "cut").agg(spelling.alias("text"))

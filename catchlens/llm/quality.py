@@ -164,7 +164,7 @@ def _some(rows: DataFrame, sample: int, seed: int) -> DataFrame:
     """At most ``sample`` rows, chosen by the hash of ``doc_id``; tasks pass on little more than these."""
     place = F.xxhash64("doc_id", F.lit(seed))
     share = min(1.0, 1.2 * sample / max(1, rows.count()))
-    return rows.where(place <= int(share * (2**64 - 1)) - 2**63).orderBy(place).limit(sample)
+    return rows.where(place <= min(int(share * 2**64) - 2**63, 2**63 - 1)).orderBy(place).limit(sample)
 
 
 def scored(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:

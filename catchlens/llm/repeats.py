@@ -1,8 +1,8 @@
 """Finds windows of text that occur more than once in a corpus.
 
-Documents are dealt into chunks. Each chunk posts the hashes of its windows,
-packed by hash range; whoever gathers a range tells each chunk which of its
-hashes occur again anywhere. A chunk posts a hash at most twice, however often
+Documents are dealt into chunks, and hashes into parts. Each chunk posts the
+hashes of its windows, packed by part; whoever gathers a part tells each chunk
+which of its hashes occur again anywhere. A chunk posts a hash at most twice, however often
 it holds it, so a passage that a third of all documents share costs no more
 than one row per chunk.
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchlens.llm.rolling import Prefix, joined, sliding_min
+from catchlens.llm.rolling import Prefix, joined, mixed, sliding_min
 from catchlens.llm.storage import shuffle_partitions
 
 POSTS = "chunk int, part int, hashes binary"
@@ -42,7 +42,7 @@ def levels(window: int) -> list[int]:
 
 
 def dealt_to(df: DataFrame) -> int:
-    """Into how many chunks documents are dealt, and into how many ranges their hashes."""
+    """Into how many chunks documents are dealt, and into how many parts their hashes."""
     return 2 * shuffle_partitions(df)
 
 
@@ -69,12 +69,19 @@ def parts_of_windows(prefix: Prefix, starts: np.ndarray, window: int, length: in
     return smallest[starts], parts[chosen]
 
 
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part that gathers each hash. Chosen hashes are small ones, so they are mixed anew to spread evenly."""
+    return ((mixed(hashes) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
 def packed(chunk: int, hashes: np.ndarray, parts: int) -> pa.Table:
-    """One row for each range of hashes; a hash is kept twice at most."""
+    """One row for each part that gathers hashes; a hash is kept twice at most."""
     hashes = np.sort(hashes)
     if len(hashes) > 2:
         hashes = hashes[np.r_[True, True, hashes[2:] != hashes[:-2]]]
-    part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    part = part_of(hashes, parts)
+    order = np.argsort(part, kind="stable")
+    hashes, part = hashes[order], part[order]
     found, first = np.unique(part, return_index=True)
     blobs = [x.tobytes() for x in np.split(hashes, first[1:])] if len(found) else []
     return posts([chunk] * len(found), found, blobs)
@@ -85,7 +92,7 @@ def posts(chunks: object, parts: object, blobs: list[bytes]) -> pa.Table:
 
 
 def repeated_in_part(table: pa.Table) -> pa.Table:
-    """Of one range of hashes: those posted more than once, for each chunk that has them."""
+    """Of the hashes of one part: those posted more than once, for each chunk that has them."""
     blobs = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
     hashes = joined(blobs)
     row = np.repeat(np.arange(len(blobs)), [len(x) for x in blobs])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchlens.llm.repeats import among, dealt_to, in_chunks, parts_of_windows, repeated_hashes, told
+from catchlens.llm.repeats import among, dealt_to, in_chunks, part_of, parts_of_windows, repeated_hashes, told
 from catchlens.llm.rolling import Prefix, joined, mixed, slices, window_starts
 from catchlens.llm.suffixes import sorted_suffixes
 
@@ -102,7 +102,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
         content, index, inverse, copies = np.unique(
             mixed(part) ^ joined([x[4] for x in found]), return_index=True, return_inverse=True, return_counts=True
         )
-        order = np.argsort(part[index], kind="stable")
+        order = np.argsort(mixed(part[index]), kind="stable")  # in the order of the tasks that gather them
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.arange(len(order))
         return index[order], place[inverse], copies[order], part[index[order]], content[order]
@@ -118,7 +118,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
             data, at = texts.data.tobytes(), index[own] - ends[k]
             for i, a, b in zip(own.tolist(), start[at].tolist(), (start[at] + count[at] + length - 1).tolist(), strict=True):
                 content[i] = data[a:b]
-        to = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        to = part_of(hashes, parts)
         part, first = np.unique(to, return_index=True)
         cuts = list(pairwise([*first.tolist(), len(to)]))
         binary = lambda values: pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary())
@@ -170,7 +170,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
         found = stretches(table, told(known.filter(known["hashes"].is_valid())))
         index, place, _, hashes, _ = distinct(found)
         counts = joined([x[2] for x in found], np.int64)[index]
-        to = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        to = part_of(hashes, parts)
         sizes = np.bincount(np.unique(to, return_inverse=True)[1], counts).astype(np.int64) if len(to) else []
         hits = joined(
             [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(replies["hits"].to_pylist(), sizes, strict=True)],
