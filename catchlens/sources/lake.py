@@ -115,12 +115,11 @@ def _located_cells(wh: Warehouse) -> DataFrame:
     return wh.dim("areas_with_geom").where(F.col("geom").isNotNull()).withColumn("cell", F.xxhash64("geom"))
 
 
-def _by_cell(wh: Warehouse, facts: DataFrame, areas: DataFrame) -> DataFrame:
-    """Tonnes and facts for each grain of the summary, cells by their hash."""
+def _summed(wh: Warehouse, facts: DataFrame, place: str) -> DataFrame:
+    """Tonnes and facts for each grain of the summary, by the column ``place`` of the facts."""
     joined = (
         facts.where(F.col("id_catchunit").isin(1, 3))
         .join(wh.dim("time_dim"), "id_time")
-        .join(areas.select("id_area", "cell"), "id_area")
         .join(wh.dim("gear_labels").withColumnRenamed("id_gear", "id_geargroup_atlas"), "id_geargroup_atlas")
         .join(wh.dim("flag_labels").withColumnRenamed("id_flag", "id_flag_standard"), "id_flag_standard")
         .join(wh.dim("species").withColumnRenamed("id_species", "id_species_standard"), "id_species_standard")
@@ -133,7 +132,7 @@ def _by_cell(wh: Warehouse, facts: DataFrame, areas: DataFrame) -> DataFrame:
     return joined.groupBy(
         "year",
         "month",
-        "cell",
+        place,
         F.col("codesource_gear").alias("gear"),
         F.col("codesource_flag").alias("flag"),
         F.col("codesource_species").alias("species"),
@@ -141,6 +140,10 @@ def _by_cell(wh: Warehouse, facts: DataFrame, areas: DataFrame) -> DataFrame:
     ).agg(F.sum(clean_measure("v_catch")).alias("value"), F.count(F.lit(1)).alias("n_records"))
 
 
+def _by_cell(wh: Warehouse, facts: DataFrame, areas: DataFrame) -> DataFrame:
+    return _summed(wh, facts.join(areas.select("id_area", "cell"), "id_area"), "cell")
+
+
 def grid_mart_from_star(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
     """Tonnes per cell, year, month, gear, flag and species, rebuilt from the star.
 
@@ -163,6 +166,27 @@ def build_grid_mart(spark: SparkSession, source_dir: str, out_path: str | None =
     return write_table(mart, path, partition_by="year")
 
 
+def quadrant_mart_from_star(wh: Warehouse) -> DataFrame:
+    """The gridded summary on 5-degree squares, with the catch of all areas, located or not.
+
+    The catch of an area is shared over the squares it overlaps, by surface.
+    Where that is unknown it stays under a NULL cell, so nothing gets lost.
+    Facts are summed for each area before they are shared out.
+    """
+    from catchlens.operators.quadrants import square_shares
+
+    shares = square_shares(wh.dim("areas_with_geom")).checkpoint(eager=True)
+    shared = _summed(wh, wh.catches, "id_area").join(shares, "id_area", "left")
+    shared = shared.withColumn("geom", F.col("square")).withColumn("value", F.col("value") * F.coalesce("share", F.lit(1.0)))
+    return shared.groupBy(*MART_GRAIN).agg(F.sum("value").alias("value"))
+
+
+def build_quadrant_mart(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the summary on 5-degree squares by year; ``LandedWarehouse`` reads it in place of ``grid_catches``."""
+    mart = quadrant_mart_from_star(Warehouse(spark, source_dir))
+    return write_table(spread(mart, ["year"]), out_path or lake_path(spark, source_dir, "quadrant_mart"), "year")
+
+
 # Until when the declarations of a grid summary were loaded.
 LOADED_BEFORE = "loaded_before"
 
