@@ -58,8 +58,3 @@ def wide_series_records(series: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit('{"SeasonYear":"'), F.col("year").cast("string"), F.lit('",'), body))
         .alias("json"),
     )
-
-
-def cell_count_records(cells: DataFrame) -> DataFrame:
-    """Cell record counts as ``{"polygons": ..., "freq": ...}`` (no ``polygons`` for a NULL cell)."""
-    return json_records(cells, {"polygons": F.col("polygon"), "freq": F.col("freq")})

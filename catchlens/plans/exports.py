@@ -24,10 +24,14 @@ def _write_lines(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.text(path).withColumnRenamed("value", "json")
 
 
+def write_countries(countries: DataFrame, path: str) -> DataFrame:
+    """Write country totals as JSON lines, one object per country."""
+    return _write_lines(export.country_records(countries), path)
+
+
 def country_json_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the country totals as JSON lines, one object per country."""
-    docs = export.country_records(reports.catch_by_country(spark, source_dir))
-    return _write_lines(docs, _out(spark, source_dir, "country_json", out_dir))
+    return write_countries(reports.catch_by_country(spark, source_dir), _out(spark, source_dir, "country_json", out_dir))
 
 
 def _write_document(items: DataFrame, path: str, opening: str, closing: str, between: str = "") -> None:
@@ -49,9 +53,9 @@ def _written_once(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _year_keyed(spark: SparkSession, cells: DataFrame, path: str) -> DataFrame:
-    """Write ``year, json`` rows as one document keyed by year text, years ascending, and return them."""
-    per_year = _written_once(cells)
+def write_cells(cells: DataFrame, path: str, colour: bool) -> DataFrame:
+    """Write the cells of each year, the largest catch first, as one document keyed by year text; return ``year, json``."""
+    per_year = _written_once(export.cells_by_year(cells, colour))
     entry = F.concat(F.lit('"'), F.col("year").cast("string"), F.lit('":'), F.col("json"))
     _write_document(per_year.select(F.lit(0).alias("part"), F.col("year").alias("position"), entry.alias("json")), path, "{", "}")
     return per_year
@@ -63,7 +67,7 @@ def heatmap_json_export(
     """Write the heat map as one JSON document: each year's cells, the largest catch first."""
     heat = reports.catch_heatmap(spark, source_dir, regions=regions)
     path = _out(spark, source_dir, "heatmap_in_regions_json" if regions else "heatmap_json", out_dir)
-    return _year_keyed(spark, export.cells_by_year(heat), path)
+    return write_cells(heat, path, colour=True)
 
 
 def heatmap_json_in_regions_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,8 +77,8 @@ def heatmap_json_in_regions_export(spark: SparkSession, source_dir: str, out_dir
 
 def located_cells_json_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the located catch of each year's cells as one JSON document, the largest catch first."""
-    cells = export.cells_by_year(reports.cell_catch_by_year(spark, source_dir), colour=False)
-    return _year_keyed(spark, cells, _out(spark, source_dir, "located_cells_json", out_dir))
+    cells = reports.cell_catch_by_year(spark, source_dir)
+    return write_cells(cells, _out(spark, source_dir, "located_cells_json", out_dir), colour=False)
 
 
 def species_lists_json_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,8 +102,11 @@ def species_lists_json_export(spark: SparkSession, source_dir: str, out_dir: str
     return found[0].unionByName(found[1])
 
 
-def _pair(series: DataFrame, cells: DataFrame, path: str) -> DataFrame:
+def write_chart(series: DataFrame, cells: DataFrame, path: str) -> DataFrame:
     """Write the two-part answer of a chart as one JSON pair: the series by year first, the cells second."""
+    series = export.wide_series_records(series)
+    fields = {"polygons": "polygon", "freq": "freq", "color": "color"}
+    cells = export.json_records(cells, {name: F.col(column) for name, column in fields.items() if column in cells.columns})
     years = series.select(F.lit(0).alias("part"), F.get_json_object("json", "$.SeasonYear").cast("int").alias("position"), "json")
     place = F.row_number().over(Window.orderBy("json"))  # a row for each map cell
     both = _written_once(years.unionByName(cells.select(F.lit(1).alias("part"), place.alias("position"), "json")))
@@ -110,14 +117,11 @@ def _pair(series: DataFrame, cells: DataFrame, path: str) -> DataFrame:
 
 def series_and_cells_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the located species series in wide form and the record counts of the cells."""
-    series = export.wide_series_records(reports.species_series(spark, source_dir))
-    cells = export.cell_count_records(reports.cell_record_counts(spark, source_dir))
-    return _pair(series, cells, _out(spark, source_dir, "series_and_cells", out_dir))
+    series, cells = reports.species_series(spark, source_dir), reports.cell_record_counts(spark, source_dir)
+    return write_chart(series, cells, _out(spark, source_dir, "series_and_cells", out_dir))
 
 
 def grid_series_and_cells_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the grid species series in wide form and the coloured cells."""
-    series = export.wide_series_records(reports.grid_species_series(spark, source_dir))
-    dense = reports.cell_density_classes(spark, source_dir)
-    cells = export.json_records(dense, {"polygons": F.col("polygon"), "freq": F.col("freq"), "color": F.col("color")})
-    return _pair(series, cells, _out(spark, source_dir, "grid_series_and_cells", out_dir))
+    series, cells = reports.grid_species_series(spark, source_dir), reports.cell_density_classes(spark, source_dir)
+    return write_chart(series, cells, _out(spark, source_dir, "grid_series_and_cells", out_dir))
