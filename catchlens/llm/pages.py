@@ -179,6 +179,7 @@ def main_texts(pages: DataFrame, share: float = SHARE, least: int = PAGES) -> Da
     recurring = on.where(F.col("on_pages") >= least).join(all_pages, "host").where(F.col("on_pages") >= share * F.col("all_pages"))
     # At most as many for a host as a page has elements, divided by the share.
     templates = recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    templates = stored(templates, "templates")  # its size is known then, and a small one goes to where the texts are
     template = F.coalesce("template", F.array().cast("array<long>"))
     article = lambda block: ~block["beside"] & ~F.arrays_overlap(block["inside"], F.col("template"))
     joined = parsed.join(templates, "host", "left").withColumn("template", template)

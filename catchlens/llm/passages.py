@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchlens.llm.repeats import among, in_chunks, levels, repeated_hashes, told
+from catchlens.llm.repeats import Dealing, among, levels, repeated_hashes, told
 from catchlens.llm.rolling import Prefix, slices, string_array, window_starts, word_prefix
 
 WINDOW = 35
@@ -27,7 +27,8 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     texts have no words. Rows with the same ``doc_id`` are documents of their
     own; a repeated row is a repeated text. Other columns are ignored.
     """
-    chunks = in_chunks(docs)
+    dealing = Dealing(docs)
+    chunks = dealing.chunks
     id_type = dict(docs.dtypes)["doc_id"]
 
     def windows(table: pa.Table) -> list[tuple[Prefix, np.ndarray]]:
@@ -65,7 +66,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
             )
         return pa.concat_tables(out)
 
-    known = repeated_hashes(chunks, windows, window, levels(window))
+    known = repeated_hashes(dealing, windows, window, levels(window))
     return (
         chunks.groupBy("chunk")
         .cogroup(known.groupBy("chunk"))

@@ -24,7 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchlens.llm.rolling import Prefix, joined, mixed, sliding_min
-from catchlens.llm.storage import shuffle_partitions
+
+# Text in a chunk, and text whose hashes one part gathers. Together they bound what a task holds at once.
+CHUNK_BYTES = 12_000_000
+PART_BYTES = 24_000_000
 
 POSTS = "chunk int, part int, hashes binary"
 # The shortest length at which a search starts: shorter parts are repeated by chance.
@@ -41,14 +44,14 @@ def levels(window: int) -> list[int]:
     return lengths
 
 
-def dealt_to(df: DataFrame) -> int:
-    """Into how many chunks documents are dealt, and into how many parts their hashes."""
-    return 2 * shuffle_partitions(df)
-
+class Dealing:
+    """Documents dealt into chunks, and their hashes into parts, as many of each as the amount of text asks for."""
 
-def in_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with the chunk that each document belongs to."""
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(dealt_to(docs))).cast("int").alias("chunk"))
+    def __init__(self, docs: DataFrame):
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self.n_chunks, self.parts = 1 + size // CHUNK_BYTES, 1 + size // PART_BYTES
+        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.n_chunks)).cast("int")
+        self.chunks = docs.select("doc_id", "text", chunk.alias("chunk"))
 
 
 def parts_of_windows(prefix: Prefix, starts: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,14 +123,13 @@ def among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
 
 
-def repeated_hashes(chunks: DataFrame, windows: Windows, window: int, lengths: list[int]) -> DataFrame:
+def repeated_hashes(dealing: Dealing, windows: Windows, window: int, lengths: list[int]) -> DataFrame:
     """For each chunk, the hashes at the last of ``lengths`` that occur more than once.
 
     ``windows`` gives the hash prefixes of a chunk's texts and the starts of
     their windows.
     """
-    parts = dealt_to(chunks)
-    known = None
+    chunks, parts, known = dealing.chunks, dealing.parts, None
     for part, length in pairwise([0, *lengths]):
         first, later = _posting(windows, window, part, length, parts)
         if known is None:

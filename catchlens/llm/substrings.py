@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchlens.llm.repeats import among, dealt_to, in_chunks, part_of, parts_of_windows, repeated_hashes, told
+from catchlens.llm.repeats import Dealing, among, part_of, parts_of_windows, repeated_hashes, told
 from catchlens.llm.rolling import Prefix, joined, mixed, slices, window_starts
 from catchlens.llm.suffixes import sorted_suffixes
 
@@ -69,8 +69,8 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
     ``doc_id`` are documents of their own; a repeated row is a repeated text.
     Other columns are ignored.
     """
-    chunks = in_chunks(docs)
-    parts = dealt_to(docs)
+    dealing = Dealing(docs)
+    chunks, parts = dealing.chunks, dealing.parts
     id_type = dict(docs.dtypes)["doc_id"]
     width = length - PARTS[-1] + 1
 
@@ -206,7 +206,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
             )
         return pa.concat_tables(out)
 
-    known = repeated_hashes(chunks, windows, length, list(PARTS))
+    known = repeated_hashes(dealing, windows, length, list(PARTS))
     sent = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(post, STRETCHES)
     hits = sent.groupBy("part").applyInArrow(match, HITS)
     both = known.withColumn("hits", F.lit(None).cast("binary")).unionByName(hits, allowMissingColumns=True)

@@ -52,6 +52,13 @@ def docs(spark):
     return spark.createDataFrame([(i, text, "x", 1, None) for i, text in enumerate(_texts())], SCHEMA)
 
 
+@pytest.fixture(autouse=True)
+def small_chunks(monkeypatch):
+    """Deal even the few texts of the tests into several chunks and parts."""
+    monkeypatch.setattr("catchlens.llm.repeats.CHUNK_BYTES", 9_000)
+    monkeypatch.setattr("catchlens.llm.repeats.PART_BYTES", 12_000)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
