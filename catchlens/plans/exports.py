@@ -18,7 +18,7 @@ def _out(spark: SparkSession, source_dir: str, name: str, out_dir: str | None) -
     return out_dir or work_path(spark, "exports", source_tag(source_dir), name)
 
 
-def _write_lines(df: DataFrame, path: str) -> DataFrame:
+def write_lines(df: DataFrame, path: str) -> DataFrame:
     """Write the ``json`` column as text lines (replacing earlier output) and read them back."""
     df.select("json").write.mode("overwrite").text(path)
     return df.sparkSession.read.text(path).withColumnRenamed("value", "json")
@@ -26,7 +26,7 @@ def _write_lines(df: DataFrame, path: str) -> DataFrame:
 
 def write_countries(countries: DataFrame, path: str) -> DataFrame:
     """Write country totals as JSON lines, one object per country."""
-    return _write_lines(export.country_records(countries), path)
+    return write_lines(export.country_records(countries), path)
 
 
 def country_json_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

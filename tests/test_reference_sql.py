@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from catchlens.plans import estimates, grounds, quality, reports
+from catchlens.plans import estimates, grounds, outliers, profiles, quality, reports
 from catchlens.plans.reference_sql import reference_sql
 from catchlens.sources import lake
 from catchlens.streaming import totals
@@ -57,6 +57,8 @@ JOBS = {
     "build_grid_mart": lake.build_grid_mart,
     "raise_catch_to_nominal": estimates.raise_catch_to_nominal,
     "monthly_nominal_catch": estimates.monthly_nominal_catch,
+    "species_profiles": profiles.species_profiles,
+    "suspicious_declarations": outliers.suspicious_declarations,
     "fishing_ground_shift": grounds.fishing_ground_shift,
     "streaming_catch_by_country": totals.streaming_catch_by_country,
     "streaming_country_year_upsert": totals.streaming_country_year_upsert,
