@@ -48,6 +48,23 @@ def _is_word(letters: str) -> bool:
     return len(letters) <= _LONGEST_WORD and (odd < 2 or 8 * odd <= len(letters))
 
 
+# A word in one of the usual cases, or a short number with its ending, as in 19th.
+_TOKEN = re.compile(r"([^\W\d_][^\W\d_A-Z]*|[A-Z]+)|\d{1,4}[a-z]{0,2}")
+_SIGNS = re.compile(r"[\W_]+")
+_ADDRESS = re.compile(r"https?://|www\.", re.IGNORECASE)
+
+
+def reads_as_prose(value: str) -> bool:
+    """Whether ``value`` is an address or a compound such as well-known: only words and short numbers, with signs between.
+
+    Four longer words or more are a passphrase, unless they make up an address.
+    """
+    tokens = [_TOKEN.fullmatch(token) for token in _SIGNS.split(value) if token]
+    if not all(token and (not token[1] or _is_word(token[1])) for token in tokens):
+        return False
+    return bool(_ADDRESS.match(value)) or sum(len(token[1] or "") >= 3 for token in tokens) < 4
+
+
 def guesses(value: str, enough: float = float("inf")) -> float:
     """The power of ten of the guesses that ``value`` withstands; 0 for an empty one.
 

@@ -3,6 +3,8 @@
 Fixed patterns find assignments, access keys and long hexadecimal strings.
 Looser wordings around a credential are common in prose too, so what follows
 them counts only if it would take too many guesses to be an ordinary word.
+Without a colon or equals sign in between, joined words, numbers and web
+addresses are taken for prose as well.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchlens.llm.guessing import guesses
+from catchlens.llm.guessing import guesses, reads_as_prose
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGNMENT = re.compile(
@@ -28,7 +30,7 @@ HEXADECIMAL = re.compile(r"[0-9a-f]+")
 # What follows a keyword is only looked at, since it may be the next keyword.
 CONTEXT = re.compile(
     r"""\b(?:password|passwd|passphrase|passcode|pwd|credentials?|bearer|secret|token|api[ _-]?key|private[ _-]?key)"""
-    r"""(?=["']?(?:\x20*[:=]\x20*|\x20+is:?\x20+|\x20+)["']?([^\s"'<>。，、；：！？]{8}))""",
+    r"""(?=["']?(\x20*[:=]\x20*|\x20+is:?\x20+|\x20+)["']?([^\s"'<>。，、；：！？]{8}))""",
     re.IGNORECASE | re.ASCII,
 )
 # Values that withstand this power of ten of guesses are secrets: more than two words, or eight random characters.
@@ -63,12 +65,15 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
     starts, ends = [a for a, _, _ in known], [0, *accumulate((b for _, b, _ in known), max)]
     at = end = 0
     for match in CONTEXT.finditer(text):
-        start = match.start(1)
+        start = match.start(2)
         if start < at:  # inside the value found last
             continue
         if start >= end:  # else it ends with the value before
             end = _value_end(text, start)
-        if end - start >= 8 and end > ends[bisect_right(starts, start)] and guesses(text[start:end], STRONG) >= STRONG:
+        if end - start < 8 or end <= ends[bisect_right(starts, start)]:
+            continue
+        value, marked = text[start:end], bool(set(match[1]) & {":", "="})
+        if guesses(value, STRONG) >= STRONG and (marked or not reads_as_prose(value)):
             found.append((start, end, "guess"))
             at = end
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))

@@ -249,6 +249,17 @@ def test_random_values_of_every_form_are_found():
         assert secret_spans(f"the passphrase is {word} ok") == []
 
 
+def test_prose_is_left_alone():
+    ordinary = "self-portrait well-known https://example.com/docs/intro state-of-the-art 19th-century case-sensitive (un)successful and/or-gate"
+    for word in ordinary.split():
+        assert secret_spans(f"the secret {word} of the artist; a token is {word}, too") == []
+    kept = "correct-horse-battery-staple"  # made up for the test, as are the values below
+    assert secret_spans(f"the passphrase is {kept}.") == [(18, 18 + len(kept), "guess")]
+    rng = random.Random(8)
+    values = ["".join(rng.choices("abcdefghjkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789!$%-", k=rng.randrange(10, 30))) for _ in range(1000)]
+    assert sum(bool(secret_spans(f"the password is {value} ok")) for value in values) >= 990
+
+
 def test_a_keyword_does_not_hide_the_next_one():
     text = "the secret password is Xy$9!kQz7 ok"  # made up for the test
     assert secret_spans(text) == [(23, 32, "guess")]
