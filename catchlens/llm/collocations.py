@@ -10,6 +10,10 @@ Where a single edge enters a node with all of its flow and a single one leaves
 with all of it, the wording goes on in one way only. Such unary paths are
 compacted: their inner nodes are merged into the edges around them and never
 scored on their own.
+
+Words too rare for any phrase end a piece as well. They are told by counting
+all words in a table of fixed size first, where a rare word can pass for a
+frequent one if both share a place, but never the other way round.
 """
 
 from __future__ import annotations
@@ -33,6 +37,9 @@ HELD = 50
 # Parts in which the phrases of a language are ranked first.
 PARTS = 32
 
+# Words are counted in this power of two of places before phrases are.
+PLACES = 22
+
 NO_LANGUAGE = "und"
 
 _STOPS = np.zeros(256, dtype=bool)
@@ -63,29 +70,61 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.uint64, pa.Arr
         yield language.as_py(), seed, batch["text"].filter(pa.compute.equal(languages, language))
 
 
-def _edges(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """For each word the hashes of the phrase that starts there, 0 behind the end of its piece."""
+def _place(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - PLACES)).astype(np.int32)
+
+
+def _place_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, seed, column in _by_language(batch):
+            for texts in slices(column):
+                places, times = np.unique(_place(mixed(_words(texts)[3] ^ seed)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(times)], ["place", "times"])
+
+
+def frequent_places(docs: DataFrame, least: int) -> bytes:
+    """One bit for every place, set if its words occur ``least`` times or more together."""
+    counted = docs.select("lang", "text").mapInArrow(_place_counts, "place int, times long")
+    counted = counted.groupBy("place").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    frequent = np.zeros(1 << PLACES, dtype=bool)
+    frequent[counted.select("place").toArrow()["place"].to_numpy()] = True  # no more rows than places
+    return np.packbits(frequent).tobytes()
+
+
+def _bits(packed: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
+
+
+def _edges(batches: Iterator[pa.RecordBatch], longest: int, places: bytes) -> Iterator[pa.RecordBatch]:
+    """For each frequent word the hashes of the phrase that starts there, 0 from the end of its piece or a rare word on."""
+    frequent = _bits(places)
     for batch in batches:
         for _, seed, column in _by_language(batch):
             for texts in slices(column):
                 _, _, piece, hashes = _words(texts)
                 hashes, n = mixed(hashes ^ seed), len(hashes)
+                hashes[~frequent[_place(hashes)]] = 0
                 phrase = [hashes]
                 for k in range(1, min(longest, n + 1)):
-                    phrase.append(np.r_[np.where(piece[k:] == piece[:-k], hashes[k:], np.uint64(0)), np.zeros(k, np.uint64)])
+                    goes_on = (piece[k:] == piece[:-k]) & (phrase[-1][:-k] != 0)
+                    phrase.append(np.r_[np.where(goes_on, hashes[k:], np.uint64(0)), np.zeros(k, np.uint64)])
                 phrase += [np.zeros(n, np.uint64)] * (longest - len(phrase))
+                starts = hashes != 0
+                phrase = [x[starts] for x in phrase]
                 order = np.lexsort(phrase[1::-1])  # neighbours that begin alike compress well
                 phrase = [x[order] for x in phrase]
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in phrase], [f"w{k}" for k in range(longest)])
 
 
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each slice of texts: hash, language and spelling; and under no hash the number of all words."""
+def _vocabulary(batches: Iterator[pa.RecordBatch], places: bytes) -> Iterator[pa.RecordBatch]:
+    """The distinct frequent words of each slice of texts: hash, language and spelling; and under no hash the number of all words."""
+    frequent = _bits(places)
     for batch in batches:
         for language, seed, column in _by_language(batch):
             for texts in slices(column):
                 start, end, _, hashes = _words(texts)
                 hashes, first = np.unique(mixed(hashes ^ seed), return_index=True)
+                hashes, first = (x[frequent[_place(hashes)]] for x in (hashes, first))
                 raw = _LOWER[texts.data].tobytes()
                 words = [raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict(
@@ -98,14 +137,16 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
+def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, places: bytes | None = None) -> DataFrame:
     """How often every phrase of up to ``longest`` words occurs: ``phrase`` (hashes of its words) and ``n``.
 
     Phrases with fewer than ``least`` occurrences are left out of the result,
-    not out of the counts.
+    not out of the counts. ``places`` is what ``frequent_places`` returns for
+    the same ``docs`` and ``least``, if it is known already.
     """
+    places = places or frequent_places(docs, least)
     names = [f"w{k}" for k in range(longest)]
-    flow = docs.select("lang", "text").mapInArrow(lambda x: _edges(x, longest), ", ".join(f"{x} long" for x in names))
+    flow = docs.select("lang", "text").mapInArrow(lambda x: _edges(x, longest, places), ", ".join(f"{x} long" for x in names))
     flow, found = flow.groupBy(*names).agg(F.count("*").alias("n")), None
     for k in range(longest, 0, -1):
         if k < longest:
@@ -159,7 +200,8 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, be
     and ``fixed_words``: the length of the wording that always surrounds the
     phrase. Ties are ranked by count, then by the phrase's bytes.
     """
-    counts = phrase_counts(docs, longest, least)
+    places = frequent_places(docs, least)
+    counts = phrase_counts(docs, longest, least, places)
     inner, fixed = unary_paths(counts, longest)
     phrases = counts.where(F.size("phrase") > 1)
     part = lambda at: F.slice("phrase", at["from"], at["size"])
@@ -178,7 +220,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, be
     lowest = F.min(F.struct(_score(F.col("n"), F.col("n_left"), F.col("n_right")).alias("score"), "k", "n_left", "n_right"))
     scored = cuts.groupBy("phrase", "n").agg(lowest.alias("cut"))
 
-    words = docs.select("lang", "text").mapInArrow(_vocabulary, "word long, lang string, spelling string, times long")
+    words = docs.select("lang", "text").mapInArrow(lambda x: _vocabulary(x, places), "word long, lang string, spelling string, times long")
     frequent = counts.where(F.size("phrase") == 1).select(F.col("phrase")[0].alias("word"), F.lit(True).alias("known"))
     # Broadcast, frequent words spare all others the way to another task.
     words = words.join(checked_broadcast(frequent, frequent.count()), "word", "left").where("word IS NULL OR known")
