@@ -66,7 +66,8 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.uint64, pa.Arr
     languages = batch["lang"].fill_null(NO_LANGUAGE)
     for language in languages.unique():
         name = np.frombuffer(language.as_py().encode(), np.uint8)
-        seed = Texts(name, np.array([0, len(name)]), 0).bytes_prefix().spans(np.array([0]), np.array([len(name)]))[0]
+        # Mixed once more, or a word spelt like its language would get hash 0.
+        seed = mixed(Texts(name, np.array([0, len(name)]), 0).bytes_prefix().spans(np.array([0]), np.array([len(name)])))[0]
         yield language.as_py(), seed, batch["text"].filter(pa.compute.equal(languages, language))
 
 
