@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catchlens.llm.shingles import bound, shingles
-from catchlens.llm.storage import shuffle_partitions
+from catchlens.session import shuffle_partitions
 
 BINS = 128
 BIN_SHIFT = 57  # leaves the seven leading bits of a hash

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from catchlens.llm.components import components
 from catchlens.llm.rolling import Texts, joined, mixed, slices, window_starts, word_prefix
-from catchlens.llm.storage import shuffle_partitions, stored
+from catchlens.llm.storage import stored
+from catchlens.session import shuffle_partitions
 
 SHINGLE = 5
 PERCENT = 75

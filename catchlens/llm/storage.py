@@ -16,7 +16,3 @@ def stored(df: DataFrame, name: str, **options: object) -> DataFrame:
     path = fresh_work_path(df.sparkSession, name)
     df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchlens.session import shuffle_partitions
 from catchlens.sources import schemas
 from catchlens.sources.tables import Warehouse, check_every_file, clean_measure, read_table, table_path
 from catchlens.sources.versions import VersionedTable
@@ -25,6 +26,16 @@ def spread(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+def dealt_by_cell(df: DataFrame) -> DataFrame:
+    """Bring the rows of a year and ``cell`` together, and each year into few tasks: its column ``part`` numbers them.
+
+    Grouped by ``year``, ``part`` and more, the rows are summed and written
+    without another shuffle, and few files of a year repeat a cell's text.
+    """
+    tasks = max(8, shuffle_partitions(df) // 8)
+    return df.withColumn("part", F.pmod("cell", F.lit(tasks))).repartition("year", "part")
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make ``df`` the current version of the table at ``path``; return it read back.
 
@@ -115,12 +126,16 @@ def _located_cells(wh: Warehouse) -> DataFrame:
     return wh.dim("areas_with_geom").where(F.col("geom").isNotNull()).withColumn("cell", F.xxhash64("geom"))
 
 
-def _summed(wh: Warehouse, facts: DataFrame, place: str) -> DataFrame:
-    """Tonnes and facts for each grain of the summary, by the column ``place`` of the facts."""
+def _dated(wh: Warehouse, facts: DataFrame, place: str) -> DataFrame:
+    """The facts in tonnes with their year and month, and of the rest only the keys that the summary needs."""
+    dated = facts.where(F.col("id_catchunit").isin(1, 3)).join(wh.dim("time_dim"), "id_time")
+    return dated.select("year", "month", place, "id_geargroup_atlas", "id_flag_standard", "id_species_standard", "v_catch")
+
+
+def _summed(wh: Warehouse, dated: DataFrame, *place: str) -> DataFrame:
+    """Tonnes and facts for each grain of the summary, by the columns ``place`` of the facts."""
     joined = (
-        facts.where(F.col("id_catchunit").isin(1, 3))
-        .join(wh.dim("time_dim"), "id_time")
-        .join(wh.dim("gear_labels").withColumnRenamed("id_gear", "id_geargroup_atlas"), "id_geargroup_atlas")
+        dated.join(wh.dim("gear_labels").withColumnRenamed("id_gear", "id_geargroup_atlas"), "id_geargroup_atlas")
         .join(wh.dim("flag_labels").withColumnRenamed("id_flag", "id_flag_standard"), "id_flag_standard")
         .join(wh.dim("species").withColumnRenamed("id_species", "id_species_standard"), "id_species_standard")
         .join(
@@ -132,7 +147,7 @@ def _summed(wh: Warehouse, facts: DataFrame, place: str) -> DataFrame:
     return joined.groupBy(
         "year",
         "month",
-        place,
+        *place,
         F.col("codesource_gear").alias("gear"),
         F.col("codesource_flag").alias("flag"),
         F.col("codesource_species").alias("species"),
@@ -141,7 +156,12 @@ def _summed(wh: Warehouse, facts: DataFrame, place: str) -> DataFrame:
 
 
 def _by_cell(wh: Warehouse, facts: DataFrame, areas: DataFrame) -> DataFrame:
-    return _summed(wh, facts.join(areas.select("id_area", "cell"), "id_area"), "cell")
+    return _dated(wh, facts.join(areas.select("id_area", "cell"), "id_area"), "cell")
+
+
+def _in_order(by_cell: DataFrame) -> DataFrame:
+    """Rows in the order of their files, so that a writer need not sort them with their texts."""
+    return by_cell.sortWithinPartitions("year", "cell")
 
 
 def grid_mart_from_star(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
@@ -150,13 +170,14 @@ def grid_mart_from_star(wh: Warehouse, facts: DataFrame | None = None) -> DataFr
     Facts in tonnes units (``facts``, by default all catches) are joined to
     time, geometry, gear (atlas key), flag and species, and left-joined to the
     scientific names. Cell texts take up to tens of kilobytes, so a hash
-    stands for each text while rows are summed and spread for writing; the
-    text itself joins last, in place.
+    stands for each text while rows are summed and sorted for writing; the
+    text itself joins last, in place. Facts are shuffled once, before they get
+    their labels.
     """
     areas = _located_cells(wh)
-    by_cell = _by_cell(wh, wh.catches if facts is None else facts, areas)
+    by_cell = _summed(wh, dealt_by_cell(_by_cell(wh, wh.catches if facts is None else facts, areas)), "part", "cell")
     texts = areas.select("cell", "geom").distinct()
-    return spread(by_cell, ["year"]).join(texts, "cell").select(*MART_GRAIN, "value", "n_records")
+    return _in_order(by_cell).join(texts, "cell").select(*MART_GRAIN, "value", "n_records")
 
 
 def build_grid_mart(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
@@ -176,7 +197,7 @@ def quadrant_mart_from_star(wh: Warehouse) -> DataFrame:
     from catchlens.operators.quadrants import square_shares
 
     shares = square_shares(wh.dim("areas_with_geom")).checkpoint(eager=True)
-    shared = _summed(wh, wh.catches, "id_area").join(shares, "id_area", "left")
+    shared = _summed(wh, _dated(wh, wh.catches, "id_area"), "id_area").join(shares, "id_area", "left")
     shared = shared.withColumn("geom", F.col("square")).withColumn("value", F.col("value") * F.coalesce("share", F.lit(1.0)))
     return shared.groupBy(*MART_GRAIN).agg(F.sum("value").alias("value"))
 
@@ -220,7 +241,7 @@ def refresh_grid_mart(wh: Warehouse, path: str, loaded_before: str | None = None
         loaded_before = newest or old.marks[LOADED_BEFORE]
     facts = facts.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
     areas = _located_cells(wh)
-    added = _by_cell(wh, facts, areas).checkpoint(eager=True)
+    added = _summed(wh, _by_cell(wh, facts, areas), "cell").checkpoint(eager=True)
     years = [row.year for row in added.select("year").distinct().collect()]  # at most the years of the calendar
     before = table.read(old)
     known = [year for year in years if year is not None]

@@ -44,3 +44,8 @@ def test_clean_and_quarantined_rows_add_up(spark, sf0001):
     assert clean.count() + quarantined.count() == n
     reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
     assert reasons <= {"null_key", "unknown_key", "bad_weight", "unit"}
+
+
+def test_summary_shuffles_facts_once(spark, sf0001):
+    plan = lake.grid_mart_from_star(Warehouse(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(year") == 1
