@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from catchlens.session import shuffle_partitions
 from catchlens.sources import schemas
-from catchlens.sources.tables import Warehouse, check_every_file, clean_measure, read_table, table_path
+from catchlens.sources.tables import Warehouse, check_every_file, checked_broadcast, clean_measure, read_table, table_path
 from catchlens.sources.versions import VersionedTable
 
 # The folder column of landed facts: the year of their period, NULL where it is unknown.
@@ -218,6 +218,13 @@ def start_grid_mart(wh: Warehouse, path: str, loaded_before: str) -> DataFrame:
     return VersionedTable(wh.spark, path).write(grid_mart_from_star(wh, facts), "year", {LOADED_BEFORE: loaded_before})
 
 
+def _merged(summary: DataFrame, added: DataFrame) -> DataFrame:
+    """Two summaries by cell as one, ready to be written after a single shuffle."""
+    grain = ["part", *(column if column != "geom" else "cell" for column in MART_GRAIN)]
+    merged = dealt_by_cell(summary.unionByName(added)).groupBy(*grain)
+    return _in_order(merged.agg(F.sum("value").alias("value"), F.sum("n_records").alias("n_records")))
+
+
 def refresh_grid_mart(wh: Warehouse, path: str, loaded_before: str | None = None) -> DataFrame:
     """Fold the declarations loaded since the last refresh into the grid summary at ``path``.
 
@@ -247,12 +254,11 @@ def refresh_grid_mart(wh: Warehouse, path: str, loaded_before: str | None = None
     known = [year for year in years if year is not None]
     touched = before.where(F.col("year").isin(known) | (F.col("year").isNull() if None in years else F.lit(False)))
     touched = touched.withColumn("cell", F.xxhash64("geom"))
-    grain = [column if column != "geom" else "cell" for column in MART_GRAIN]
     if years:
-        merged = touched.drop("geom").unionByName(added).groupBy(*grain)
-        merged = merged.agg(F.sum("value").alias("value"), F.sum("n_records").alias("n_records"))
-        texts = areas.select("cell", "geom").unionByName(touched.select("cell", "geom")).distinct()
-        merged = spread(merged, ["year"]).join(texts, "cell").select(*before.columns)
+        texts = areas.select("cell", "geom").unionByName(touched.select("cell", "geom")).distinct().checkpoint(eager=True)
+        size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("geom")), F.lit(0))).first()
+        texts = checked_broadcast(texts, *size)  # so that the merged rows stay where they are
+        merged = _merged(touched.drop("geom"), added).join(texts, "cell").select(*before.columns)
         table.write(merged, "year", {LOADED_BEFORE: loaded_before}, keep_others=True)
     after = table.read().withColumn("cell", F.xxhash64("geom"))
     revised = added.groupBy("year", "cell").agg(F.sum("n_records").alias("new_records"))

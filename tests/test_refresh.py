@@ -47,3 +47,11 @@ def test_a_refresh_that_stops_midway_changes_nothing(spark, sf0001, tmp_path, mo
     assert table.current() == before and table.read().count() > 0
     lake.refresh_grid_mart(wh, path)
     assert table.read().count() == lake.grid_mart_from_star(wh).count()
+
+
+def test_summaries_merge_in_one_shuffle(spark):
+    row = "2000 AS year, 1 AS month, 7L AS cell, 'a' AS gear, 'b' AS flag, 'c' AS species, 'd' AS species_scientific_name"
+    old, new = (spark.sql(f"SELECT {row}, {value} AS value, 1L AS n_records") for value in ("2.5D", "4D"))
+    merged = lake._merged(old, new)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [(r.value, r.n_records) for r in merged.collect()] == [(6.5, 2)]
