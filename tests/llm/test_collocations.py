@@ -54,7 +54,7 @@ def test_phrases_equal_plain_counting(spark):
 
 def test_words_spelt_like_a_language(spark):
     texts = ["de en und fr", "und de", "fr en de de", "en fr und"]
-    rows = [(lang, text) for lang in ("de", "en", "fr", None) for text in texts for _ in range(6 + len(lang or ""))]
+    rows = [(lang, text) for lang in ("de", "en", "fr", None) for text in texts for _ in range(12 + len(lang or ""))]
     got = collocations(spark.createDataFrame(rows, "lang string, text string")).collect()
     assert sorted(tuple(r)[:8] for r in got) == _plain(rows, 10, 2000)
 
