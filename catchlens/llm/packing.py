@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from catchlens.llm.configurations import configurations
 from catchlens.llm.storage import stored
 from catchlens.llm.tokens import encoded
+from catchlens.sources.tables import checked_broadcast
 
 CAPACITY = 1024
 DOCUMENT_END = 2
@@ -98,9 +99,10 @@ def _placed(ranked: DataFrame, capacity: int) -> DataFrame:
     columns = [name for name in rows.columns if name not in ("_task", "_rank")]
     fields = ", ".join(f"`{name}` {kind}" for name, kind in rows.select(columns).dtypes)
     counts = stored(rows.groupBy("_task", "length").agg(F.count("*").alias("n")), "piece_counts")
-    histogram = np.zeros(capacity + 1, dtype=np.int64)
-    for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():  # a row for each length
+    histogram, n_counts = np.zeros(capacity + 1, dtype=np.int64), 0
+    for row in counts.groupBy("length").agg(F.sum("n").alias("n"), F.count("*").alias("tasks")).collect():  # a row for each length
         histogram[row["length"]] = row["n"]
+        n_counts += row["tasks"]
     plan = rows.sparkSession.sparkContext.broadcast(_places(histogram))  # bounded by the capacity
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +122,8 @@ def _placed(ranked: DataFrame, capacity: int) -> DataFrame:
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
     earlier = counts.select("_task", "length", F.coalesce(before, F.lit(0)).alias("_before"))
-    rows = rows.join(earlier, ["_task", "length"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
+    # Left to the planner, this join would soon send the ids of every piece to another task.
+    rows = rows.join(checked_broadcast(earlier, n_counts), ["_task", "length"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
     return rows.select(*columns, "_rank").mapInArrow(placed, f"{fields}, sequence_id long, offset long")
 
 

@@ -3,9 +3,12 @@
 A byte-level tokenizer cuts a text before every space that a visible character
 follows, between a letter and a stop, and on both sides of a line end before a
 visible character. So the pieces between such cuts can be encoded on their own. Each
-worker encodes a piece once and looks it up afterwards; most of a corpus is
-words it has met before. New pieces that start with such a space are strung
-together again, because the tokenizer handles a few longer texts in less time.
+worker looks up the pieces it has met before, which most of a corpus is, and
+encodes the others. A new piece takes the place of an older one with the same
+leading bits of its hash, so the memory stays bounded however many words there
+are, and frequent words come back at once. New pieces that start with such a
+space are strung together again, because the tokenizer handles a few longer
+texts in less time.
 """
 
 from __future__ import annotations
@@ -21,8 +24,9 @@ import pyarrow as pa
 
 from catchlens.llm.rolling import Texts, slices
 
-# Pieces that a worker remembers before it starts afresh, which bounds its memory.
-REMEMBERED = 900_000
+# A worker has this power of two of places for pieces, and starts afresh once it holds so many ids; both bound its memory.
+PLACES = 21
+REMEMBERED = 8_000_000
 
 SLICE_BYTES = 1_000_000
 
@@ -53,9 +57,11 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids = np.zeros(1 << 20, dtype=np.uint32)
-        self.bounds = np.zeros(REMEMBERED * 2, dtype=np.int64)
+        # For each place the hash of its piece, where the piece's ids begin, and how many they are: none in an empty place.
+        self.hashes = np.zeros(1 << PLACES, dtype=np.uint64)
+        self.begin = np.zeros(1 << PLACES, dtype=np.int64)
+        self.count = np.zeros(1 << PLACES, dtype=np.int64)
+        self.ids, self.held = np.zeros(1 << 20, dtype=np.uint32), 0
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and where each text's begin (one entry more than texts)."""
@@ -75,19 +81,18 @@ class Encoder:
         cut[n] = False
         start = np.flatnonzero(cut)
         end = np.r_[start[1:], n]
-        hashes, first, piece = np.unique(texts.bytes_prefix().spans(start, end), return_index=True, return_inverse=True)
-        if len(self.places) + len(hashes) > len(self.bounds) - 1 or len(self.places) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.forget()
-            self.bounds = np.zeros(max(len(self.bounds), len(hashes) + 2), dtype=np.int64)
-        keys = hashes.tolist()
-        places = list(map(self.places.get, keys))
-        new = [k for k, place in enumerate(places) if place is None]
-        if new:
-            self._remember([keys[k] for k in new], *self._encoded(data, start[first[new]], end[first[new]]))
-            places = list(map(self.places.get, keys))
-        place = np.array(places)[piece]
-        begin = self.bounds[place]
-        count = self.bounds[place + 1] - begin
+        hashes = texts.bytes_prefix().spans(start, end)
+        place = (hashes >> np.uint64(64 - PLACES)).astype(np.int64)
+        begin, count = self.begin[place], self.count[place]
+        missing = np.flatnonzero((self.hashes[place] != hashes) | (count == 0))
+        if len(missing):
+            _, first, piece = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            new = missing[first]
+            ends = self._remember(*self._encoded(data, start[new], end[new]))
+            begin[missing], count[missing] = ends[piece], np.diff(ends)[piece]
+            self.hashes[place[new]], self.begin[place[new]], self.count[place[new]] = hashes[new], begin[new], count[new]
         to = np.cumsum(count)
         ids = self.ids[np.arange(to[-1]) + np.repeat(begin - to + count, count)]
         return ids, np.r_[0, to][np.searchsorted(start, texts.offsets)]
@@ -103,14 +108,13 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(x.ids for x in encoded), dtype=np.uint32)
         return ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(end - start)) + 1
 
-    def _remember(self, keys: list[int], ids: np.ndarray, ends: np.ndarray) -> None:
-        at = len(self.places)
-        begin = self.bounds[at]
-        while begin + len(ids) > len(self.ids):
+    def _remember(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Keeps the ids of new pieces; returns where each piece's begin (one entry more than pieces)."""
+        begin, self.held = self.held, self.held + len(ids)
+        while self.held > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[begin : begin + len(ids)] = ids
-        self.bounds[at + 1 : at + 1 + len(ends)] = begin + ends
-        self.places.update(zip(keys, range(at, at + len(keys)), strict=True))
+        self.ids[begin : self.held] = ids
+        return begin + np.r_[0, ends]
 
 
 encoder = lru_cache(maxsize=1)(Encoder)

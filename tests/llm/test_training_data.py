@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ from catchlens.llm.near_duplicates import near_duplicate_groups
 from catchlens.llm.packing import packed, sequences, token_pieces
 from catchlens.llm.passages import without_repeated_passages
 from catchlens.llm.quality import scored
+from catchlens.llm.rolling import slices
 from catchlens.llm.secrets import secret_spans, with_secrets, without_secrets
 from catchlens.llm.substrings import without_repeated_strings
 from catchlens.llm.suffixes import sorted_suffixes
 from catchlens.llm.token_files import read_tokens, write_tokens
-from catchlens.llm.tokens import encoded
+from catchlens.llm.tokens import Encoder, encoded
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, chunk string, part int, length int"  # the last three clash with inner names
@@ -155,6 +157,30 @@ def test_ids_equal_the_tokenizers_own_around_blanks_and_stops(tokenizer_file):
             assert ids[first[k] : first[k + 1]].tolist() == [*own, 0]
 
 
+def test_ids_with_little_room_to_remember_pieces(tokenizer_file, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("catchlens.llm.tokens.PLACES", 4)
+    monkeypatch.setattr("catchlens.llm.tokens.REMEMBERED", 500)
+    rng, whole, own = random.Random(8), Tokenizer.from_file(tokenizer_file), Encoder(tokenizer_file)
+    for _ in range(20):
+        texts = [" ".join(f"w{rng.randrange(60)}" for _ in range(rng.randrange(30))) for _ in range(10)]
+        for part in slices(pa.array(texts)):
+            ids, first = own.encode(part)
+            assert [ids[a:b].tolist() for a, b in pairwise(first)] == [whole.encode(x, add_special_tokens=False).ids for x in texts]
+        assert len(own.hashes) == 16 and own.held < 1500
+
+
+def test_packing_leaves_pieces_in_their_tasks(spark, docs, tokenizer_file):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were very many pieces
+    try:
+        plan = packed(token_pieces(docs, tokenizer_file))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_packing_keeps_every_token(docs, tokenizer_file):
     pieces = token_pieces(docs, tokenizer_file, capacity=256)
     rows = packed(pieces, 256)
