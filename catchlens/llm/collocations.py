@@ -97,7 +97,11 @@ def _bits(packed: bytes) -> np.ndarray:
 
 
 def _edges(batches: Iterator[pa.RecordBatch], longest: int, places: bytes) -> Iterator[pa.RecordBatch]:
-    """For each frequent word the hashes of the phrase that starts there, 0 from the end of its piece or a rare word on."""
+    """The phrases that start at frequent words, and how often each does in a slice of texts.
+
+    A phrase is the hashes of its words, 0 from the end of its piece or a rare
+    word on.
+    """
     frequent = _bits(places)
     for batch in batches:
         for _, seed, column in _by_language(batch):
@@ -112,9 +116,11 @@ def _edges(batches: Iterator[pa.RecordBatch], longest: int, places: bytes) -> It
                 phrase += [np.zeros(n, np.uint64)] * (longest - len(phrase))
                 starts = hashes != 0
                 phrase = [x[starts] for x in phrase]
-                order = np.lexsort(phrase[1::-1])  # neighbours that begin alike compress well
+                order = np.lexsort(phrase[::-1])  # neighbours that begin alike compress well, too
                 phrase = [x[order] for x in phrase]
-                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in phrase], [f"w{k}" for k in range(longest)])
+                first = np.flatnonzero(np.r_[True, np.any([x[1:] != x[:-1] for x in phrase], axis=0)][: len(order)])
+                columns = [*(x[first].view(np.int64) for x in phrase), np.diff(np.r_[first, len(order)])]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [*(f"w{k}" for k in range(longest)), "n"])
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch], places: bytes) -> Iterator[pa.RecordBatch]:
@@ -147,11 +153,11 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, p
     """
     places = places or frequent_places(docs, least)
     names = [f"w{k}" for k in range(longest)]
-    flow = docs.select("lang", "text").mapInArrow(lambda x: _edges(x, longest, places), ", ".join(f"{x} long" for x in names))
-    flow, found = flow.groupBy(*names).agg(F.count("*").alias("n")), None
+    flow = docs.select("lang", "text").mapInArrow(lambda x: _edges(x, longest, places), ", ".join(f"{x} long" for x in [*names, "n"]))
+    # All phrases that begin with the same two words meet in one task, so only the counts of single words travel again.
+    flow, found = flow.repartition(*names[:2]), None
     for k in range(longest, 0, -1):
-        if k < longest:
-            flow = flow.groupBy(*names[:k]).agg(F.sum("n").alias("n"))
+        flow = flow.groupBy(*names[:k]).agg(F.sum("n").alias("n"))
         own = flow.where(F.col("n") >= least).select(F.array(*names[:k]).alias("phrase"), "n")
         found = own if found is None else found.unionByName(own)
     # Phrases that run into the sink go only now: asked for earlier, each length would count the edges anew.

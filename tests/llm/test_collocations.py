@@ -66,5 +66,13 @@ def test_fixed_wordings_are_compacted(spark):
     assert {r.fixed_words for r in collocations(docs).collect() if len(r.phrase.split(" ")) == 3} == {7}
 
 
+def test_edges_are_shuffled_once(spark, monkeypatch):
+    docs = spark.createDataFrame([("en", "a b c a b c a b d")] * 12, "lang string, text string")
+    monkeypatch.setattr("catchlens.llm.collocations.stored", lambda df, name: df)
+    plan = phrase_counts(docs)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\((w0[^)]*)", plan)
+    assert {tuple(re.findall(r"w\d", x)) for x in dealt} == {("w0", "w1"), ("w0",)}
+
+
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
